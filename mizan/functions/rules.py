@@ -85,9 +85,12 @@ def rule_matches(lower_text: Column, rule: Rule) -> Column:
     return F.instr(lower_text, rule.term) > 0
 
 
-def first_match(text: Column, rules: list[Rule], default: Column | None = None) -> Column:
-    """Label of the matching rule with the smallest priority, else the default."""
-    lower = F.lower(text)
+def first_match(text: Column, rules: list[Rule], default: Column | None = None, lowered: bool = False) -> Column:
+    """Label of the matching rule with the smallest priority, else the default.
+
+    Pass lowered=True when the text column is already lower-cased.
+    """
+    lower = text if lowered else F.lower(text)
     expr = None
     for rule in rules:
         cond = rule_matches(lower, rule)
@@ -96,18 +99,18 @@ def first_match(text: Column, rules: list[Rule], default: Column | None = None)
     return fallback if expr is None else expr.otherwise(fallback)
 
 
-def any_match(text: Column, rules: list[Rule]) -> Column:
+def any_match(text: Column, rules: list[Rule], lowered: bool = False) -> Column:
     """True when any rule matches."""
-    lower = F.lower(text)
+    lower = text if lowered else F.lower(text)
     cond = F.lit(False)
     for rule in rules:
         cond = cond | rule_matches(lower, rule)
     return cond
 
 
-def all_matches(text: Column, rules: list[Rule]) -> Column:
+def all_matches(text: Column, rules: list[Rule], lowered: bool = False) -> Column:
     """Labels of all matching rules, distinct and sorted in binary order."""
-    lower = F.lower(text)
+    lower = text if lowered else F.lower(text)
     if not rules:
         return F.array().cast("array<string>")
     hits = F.array(*[F.when(rule_matches(lower, r), F.lit(r.label)) for r in rules])

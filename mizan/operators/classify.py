@@ -6,7 +6,7 @@ whole table is classified in one narrow, shuffle-free projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet, all_matches, any_match, first_match
@@ -18,7 +18,7 @@ DEFAULT_SENIORITY = "Mid-Level"
 UNKNOWN_TITLE = "Unknown"
 
 
-def resolve_region(city: Column, description: Column, rules: RuleSet) -> Column:
+def resolve_region(city: Column, description: Column, rules: RuleSet, lowered: bool = False) -> Column:
     """Emirate and its provenance as struct(emirate, emirate_source).
 
     Steps, first success wins: region name in the city ('city_field'), free
@@ -30,11 +30,13 @@ def resolve_region(city: Column, description: Column, rules: RuleSet) -> Column:
     regions, zones = rules.rules("region"), rules.rules("zone")
     city = F.coalesce(city, F.lit(""))
     text = F.coalesce(description, F.lit(""))
+    if not lowered:
+        city, text = F.lower(city), F.lower(text)
     steps = [
-        (first_match(city, regions), "city_field"),
-        (first_match(city, zones), "freezone"),
-        (first_match(text, regions), "description"),
-        (first_match(text, zones), "description_freezone"),
+        (first_match(city, regions, lowered=True), "city_field"),
+        (first_match(city, zones, lowered=True), "freezone"),
+        (first_match(text, regions, lowered=True), "description"),
+        (first_match(text, zones, lowered=True), "description_freezone"),
     ]
     emirate = F.coalesce(*[hit for hit, _ in steps], F.lit(DEFAULT_REGION))
     source = F.coalesce(
@@ -50,7 +52,12 @@ def sector_text(title: Column, description: Column) -> Column:
 
 def classify_sector(title: Column, description: Column, rules: RuleSet) -> Column:
     """First sector whose term occurs in title + ' ' + description, else Other."""
-    return first_match(sector_text(title, description), rules.rules("sector"), F.lit(DEFAULT_SECTOR))
+    return sector_from_text(F.lower(sector_text(title, description)), rules)
+
+
+def sector_from_text(lowered_text: Column, rules: RuleSet) -> Column:
+    """Sector from an already lower-cased title + ' ' + description text."""
+    return first_match(lowered_text, rules.rules("sector"), F.lit(DEFAULT_SECTOR), lowered=True)
 
 
 def classify_seniority(title: Column, rules: RuleSet) -> Column:
@@ -66,9 +73,38 @@ def normalize_title(title: Column, rules: RuleSet) -> Column:
     return first_match(F.coalesce(t, F.lit("")), rules.rules("title"), fallback)
 
 
-def extract_skills(description: Column, rules: RuleSet) -> Column:
+def extract_skills(description: Column, rules: RuleSet, lowered: bool = False) -> Column:
     """Sorted distinct labels of all skill rules found in the text ([] for NULL)."""
-    return all_matches(F.coalesce(description, F.lit("")), rules.rules("skill"))
+    return all_matches(F.coalesce(description, F.lit("")), rules.rules("skill"), lowered=lowered)
+
+
+def classify_frame(df: DataFrame, rules: RuleSet, title: str, description: str, city: str | None = None) -> DataFrame:
+    """Add region, sector, seniority, canonical title and skills to a frame.
+
+    Each text is lower-cased once in its own projection and every rule
+    chain reads that column, so long descriptions are not re-lowered per
+    rule and each generated method stays small.
+    """
+    t, d = F.col(title), F.col(description)
+    lowered = df.withColumns(
+        {
+            "_lc_desc": F.lower(F.coalesce(d, F.lit(""))),
+            "_lc_sector": F.lower(sector_text(t, d)),
+            **({"_lc_city": F.lower(F.coalesce(F.col(city), F.lit("")))} if city else {}),
+        }
+    )
+    out = lowered.withColumns(
+        {
+            "sector": sector_from_text(F.col("_lc_sector"), rules),
+            "seniority_band": classify_seniority(t, rules),
+            "title_normalized": normalize_title(t, rules),
+            "skills": extract_skills(F.col("_lc_desc"), rules, lowered=True),
+        }
+    )
+    if city:
+        region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
+        out = out.withColumns({"emirate": region["emirate"], "emirate_source": region["emirate_source"]})
+    return out.drop("_lc_desc", "_lc_sector", "_lc_city")
 
 
 def company_markers(name: Column, rules: RuleSet) -> dict[str, Column]:

@@ -62,7 +62,8 @@ def conform_flat_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
         [F.col("landing_seq")],
     )
     city = trim_or_empty(F.col("job_city"))
-    region = resolve_region(city, F.col("job_description"), rules)
+    first = first.withColumns({"_lc_city": F.lower(city), "_lc_desc": F.lower(F.coalesce("job_description", F.lit("")))})
+    region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
     return first.select(
         F.col("job_id"),
         F.lit(FLAT_SOURCE).alias("source"),
@@ -103,7 +104,8 @@ def conform_nested_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
     )
     first = first_row_per_key(keyed, ["job_id"], [F.col("landing_seq")])
     city = F.coalesce(F.col("city_name"), F.lit(""))
-    region = resolve_region(city, F.col("description"), rules)
+    first = first.withColumns({"_lc_city": F.lower(city), "_lc_desc": F.lower(F.coalesce("description", F.lit("")))})
+    region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
     return first.select(
         F.col("job_id"),
         F.lit(NESTED_SOURCE).alias("source"),

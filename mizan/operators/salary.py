@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizan.functions.numeric import round_half_even
 from mizan.functions.similarity import ratio_parts, token_sort
 from mizan.functions.text import parse_decimal
 
@@ -68,32 +67,67 @@ def fx_rate_map(fx: DataFrame, max_rates: int = MAX_FX_RATES) -> Column:
     return F.create_map(*args)
 
 
-def _num_or_zero(text: Column) -> Column:
-    v = parse_decimal(text)
-    return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
+def normalize_salary(lo_text: Column, hi_text: Column, currency: Column, rates: Column) -> Column:
+    """Whole AED per month from a landed range (as text) and currency, or 0 when unusable.
 
+    Prefer with_monthly_salary on whole frames: it stages the parse so the
+    generated code stays small.
+    """
+    return normalize_salary_amounts(parse_decimal(lo_text), parse_decimal(hi_text), currency, rates)
 
-def normalize_salary(lo_text: Column, hi_text: Column, currency: Column, rates: Column) -> Column:
-    """Whole AED per month from a landed range and currency, or 0 when unusable.
 
-    Takes (lo + hi) / 2 if hi > 0, else lo; divides by the currency's rate
-    (units per AED); above 50,000 is read as annual and divided by 12;
-    outside 1,000..250,000, or without a usable rate, gives 0. Halves round
-    to even.
+def normalize_salary_amounts(lo_num: Column, hi_num: Column, currency: Column, rates: Column) -> Column:
+    """Whole AED per month from a parsed range and currency, or 0 when unusable.
+
+    NULL and NaN bounds count as 0. Takes (lo + hi) / 2 if hi > 0, else lo;
+    divides by the currency's rate (units per AED); above 50,000 is read as
+    annual and divided by 12; outside 1,000..250,000, or without a usable
+    rate, gives 0. Halves round to even.
     """
-    lo, hi = _num_or_zero(lo_text), _num_or_zero(hi_text)
+    lo = F.nanvl(F.coalesce(lo_num, F.lit(0.0)), F.lit(0.0))
+    hi = F.nanvl(F.coalesce(hi_num, F.lit(0.0)), F.lit(0.0))
     mid = F.when(hi > 0, (lo + hi) / 2).otherwise(lo)
     rate = F.try_element_at(rates, currency)
-    usable = rate.isNotNull() & (rate != 0) & ~F.isnan(rate)
-    v = mid / rate
+    v = F.try_divide(mid, F.when(rate != 0, rate))
     v = F.when(v > ANNUAL_CUTOFF, v / 12).otherwise(v)
-    out = F.when((v < MONTHLY_MIN) | (v > MONTHLY_MAX) | F.isnan(v), F.lit(0.0)).otherwise(F.bround(v, 0))
-    return F.when((lo == 0) & (hi == 0), F.lit(0.0)).when(usable, out).otherwise(F.lit(0.0)).cast("double")
+    return F.coalesce(
+        F.when((v >= MONTHLY_MIN) & (v <= MONTHLY_MAX), F.bround(v, 0)), F.lit(0.0)
+    ).cast("double")
+
+
+def with_monthly_salary(
+    df: DataFrame, lo: str, hi: str, currency: str, rates: Column, out: str = "salary_aed_monthly", parsed: bool = False
+) -> DataFrame:
+    """Add a whole-AED monthly salary column, parsing and converting in stages.
+
+    Each stage is its own projection, so every intermediate is computed
+    once per row and no expression repeats a nested parse.
+    """
+    staged = df.withColumns(
+        {
+            "_lo": F.col(lo) if parsed else parse_decimal(F.col(lo)),
+            "_hi": F.col(hi) if parsed else parse_decimal(F.col(hi)),
+            "_rate": F.try_element_at(rates, F.col(currency)),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "_lo": F.nanvl(F.coalesce(F.col("_lo"), F.lit(0.0)), F.lit(0.0)),
+            "_hi": F.nanvl(F.coalesce(F.col("_hi"), F.lit(0.0)), F.lit(0.0)),
+        }
+    )
+    mid = F.when(F.col("_hi") > 0, (F.col("_lo") + F.col("_hi")) / 2).otherwise(F.col("_lo"))
+    staged = staged.withColumn("_v", F.try_divide(mid, F.when(F.col("_rate") != 0, F.col("_rate"))))
+    staged = staged.withColumn("_v", F.when(F.col("_v") > ANNUAL_CUTOFF, F.col("_v") / 12).otherwise(F.col("_v")))
+    monthly = F.coalesce(
+        F.when((F.col("_v") >= MONTHLY_MIN) & (F.col("_v") <= MONTHLY_MAX), F.bround(F.col("_v"), 0)), F.lit(0.0)
+    ).cast("double")
+    return staged.withColumn(out, monthly).drop("_lo", "_hi", "_rate", "_v")
 
 
 def salary_or_zero(col: Column) -> Column:
     """Salary with NULL and NaN as 0."""
-    return F.when(col.isNull() | F.isnan(col), F.lit(0.0)).otherwise(col.cast("double"))
+    return F.nanvl(F.coalesce(col.cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
 def label_salary_source(salary: Column) -> Column:
@@ -103,7 +137,7 @@ def label_salary_source(salary: Column) -> Column:
 
 def reconcile_salary_source(salary: Column, source: Column) -> Column:
     """Rows without salary become 'missing'; salaried rows labelled 'missing' become 'imputed_unknown'."""
-    no_salary = salary.isNull() | F.isnan(salary) | (salary <= 0)
+    no_salary = ~(salary_or_zero(salary) > 0)
     return (
         F.when(no_salary, F.lit(MISSING))
         .when(source == MISSING, F.lit(IMPUTED_UNKNOWN))
