@@ -113,5 +113,8 @@ def all_matches(text: Column, rules: list[Rule], lowered: bool = False) -> Colum
     lower = text if lowered else F.lower(text)
     if not rules:
         return F.array().cast("array<string>")
-    hits = F.array(*[F.when(rule_matches(lower, r), F.lit(r.label)) for r in rules])
-    return F.array_sort(F.array_distinct(F.array_compact(hits)))
+    empty = F.array().cast("array<string>")
+    hits = F.concat(*[F.when(rule_matches(lower, r), F.array(F.lit(r.label))).otherwise(empty) for r in rules])
+    # sort_array and concat stay inside generated code; array_sort and
+    # array_compact are lambda functions that force interpreted evaluation.
+    return F.sort_array(F.array_distinct(hits))

@@ -78,33 +78,76 @@ def extract_skills(description: Column, rules: RuleSet, lowered: bool = False) -
     return all_matches(F.coalesce(description, F.lit("")), rules.rules("skill"), lowered=lowered)
 
 
-def classify_frame(df: DataFrame, rules: RuleSet, title: str, description: str, city: str | None = None) -> DataFrame:
+def classify_frame(
+    df: DataFrame, rules: RuleSet, title: str, description: str, city: str | None = None, use_scanner: bool | None = None
+) -> DataFrame:
     """Add region, sector, seniority, canonical title and skills to a frame.
 
-    Each text is lower-cased once in its own projection and every rule
-    chain reads that column, so long descriptions are not re-lowered per
-    rule and each generated method stays small.
+    The long text 'title + " " + description' is lower-cased once and
+    scanned once for sector, skill, region and zone terms (see
+    mizan.functions.scan); description-only questions count occurrences
+    after the title. Short texts (title, city) use rule expressions. Without
+    the scanner every vocabulary is matched by rule expressions over
+    pre-lowered columns.
     """
+    from mizan.functions import scan
+
+    use_scanner = scan.available() if use_scanner is None else use_scanner
     t, d = F.col(title), F.col(description)
     lowered = df.withColumns(
         {
-            "_lc_desc": F.lower(F.coalesce(d, F.lit(""))),
             "_lc_sector": F.lower(sector_text(t, d)),
+            "_desc_from": (F.length(F.lower(F.coalesce(trim_ws(t), F.lit("")))) + 1).cast("int"),
             **({"_lc_city": F.lower(F.coalesce(F.col(city), F.lit("")))} if city else {}),
         }
     )
+    if use_scanner:
+        lowered = lowered.withColumn(
+            "_scan",
+            scan.scan_labels(
+                F.col("_lc_sector"),
+                {
+                    "sector": ("first", rules.rules("sector"), False),
+                    "skills": ("all", rules.rules("skill"), True),
+                    "region": ("first", rules.rules("region"), True),
+                    "zone": ("first", rules.rules("zone"), True),
+                },
+                F.col("_desc_from"),
+            ),
+        )
+        sector = F.coalesce(F.col("_scan.sector"), F.lit(DEFAULT_SECTOR))
+        skills = F.col("_scan.skills")
+        desc_region, desc_zone = F.col("_scan.region"), F.col("_scan.zone")
+    else:
+        lowered = lowered.withColumn("_lc_desc", F.lower(F.coalesce(d, F.lit(""))))
+        sector = sector_from_text(F.col("_lc_sector"), rules)
+        skills = extract_skills(F.col("_lc_desc"), rules, lowered=True)
+        desc_region = first_match(F.col("_lc_desc"), rules.rules("region"), lowered=True)
+        desc_zone = first_match(F.col("_lc_desc"), rules.rules("zone"), lowered=True)
     out = lowered.withColumns(
         {
-            "sector": sector_from_text(F.col("_lc_sector"), rules),
+            "sector": sector,
             "seniority_band": classify_seniority(t, rules),
             "title_normalized": normalize_title(t, rules),
-            "skills": extract_skills(F.col("_lc_desc"), rules, lowered=True),
+            "skills": skills,
         }
     )
     if city:
-        region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
-        out = out.withColumns({"emirate": region["emirate"], "emirate_source": region["emirate_source"]})
-    return out.drop("_lc_desc", "_lc_sector", "_lc_city")
+        steps = [
+            (first_match(F.col("_lc_city"), rules.rules("region"), lowered=True), "city_field"),
+            (first_match(F.col("_lc_city"), rules.rules("zone"), lowered=True), "freezone"),
+            (desc_region, "description"),
+            (desc_zone, "description_freezone"),
+        ]
+        out = out.withColumns(
+            {
+                "emirate": F.coalesce(*[hit for hit, _ in steps], F.lit(DEFAULT_REGION)),
+                "emirate_source": F.coalesce(
+                    *[F.when(hit.isNotNull(), F.lit(name)) for hit, name in steps], F.lit("fallback_default")
+                ),
+            }
+        )
+    return out.drop("_lc_desc", "_lc_sector", "_lc_city", "_desc_from", "_scan")
 
 
 def company_markers(name: Column, rules: RuleSet) -> dict[str, Column]:

@@ -47,29 +47,19 @@ def posting_currency(currency: Column) -> Column:
     return F.when(F.coalesce(up, F.lit("")) == "", F.lit("USD")).otherwise(up)
 
 
-def conform_flat_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """Flat feed to the common posting shape, one row per job_id.
+def flat_shape(raw: DataFrame) -> DataFrame:
+    """Flat-feed landings in the common posting shape (one row per landing, region not yet set).
 
-    Each id keeps its row with the smallest landing_seq.
+    Text is trimmed of any white space with NULL as ''; the city is trimmed
+    too. Salaries are parsed as plain decimal numbers (anything else NULL);
+    the currency is upper-cased with NULL or '' as USD.
     """
-    first = first_row_per_key(
-        raw.select(
-            "job_id", "landing_seq", "job_title", "employer_name", "job_city", "job_description",
-            "job_employment_type", "job_is_remote", "job_min_salary", "job_max_salary",
-            "job_salary_currency", "job_posted_at_datetime_utc", "job_apply_link",
-        ),
-        ["job_id"],
-        [F.col("landing_seq")],
-    )
-    city = trim_or_empty(F.col("job_city"))
-    first = first.withColumns({"_lc_city": F.lower(city), "_lc_desc": F.lower(F.coalesce("job_description", F.lit("")))})
-    region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
-    return first.select(
+    return raw.select(
         F.col("job_id"),
         F.lit(FLAT_SOURCE).alias("source"),
         trim_or_empty(F.col("job_title")).alias("title"),
         trim_or_empty(F.col("employer_name")).alias("company"),
-        city.alias("city"),
+        trim_or_empty(F.col("job_city")).alias("city"),
         trim_or_empty(F.col("job_employment_type")).alias("employment_type"),
         F.coalesce(F.col("job_is_remote"), F.lit(False)).alias("remote"),
         F.col("job_description").alias("description"),
@@ -78,40 +68,23 @@ def conform_flat_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
         posting_currency(F.col("job_salary_currency")).alias("salary_currency"),
         F.col("job_posted_at_datetime_utc").alias("posted_at"),
         F.col("job_apply_link").alias("apply_link"),
-        region["emirate"].alias("emirate"),
-        region["emirate_source"].alias("emirate_source"),
         F.col("landing_seq"),
     )
 
 
-def conform_nested_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """Nested feed to the common posting shape, one row per prefixed job_id.
+def nested_shape(raw: DataFrame) -> DataFrame:
+    """Nested-feed landings in the common posting shape.
 
-    A NULL id gives the bare prefix, so such rows collide into one posting.
+    The id gets the prefix 'adzuna_' (a NULL id gives the bare prefix, so
+    such rows collide). Company and city come from the display names; the
+    city is not trimmed. Currency is AED and remote is false.
     """
-    keyed = raw.select(
+    return raw.select(
         F.concat(F.lit(NESTED_ID_PREFIX), F.coalesce(F.col("id"), F.lit(""))).alias("job_id"),
-        "landing_seq",
-        "title",
-        F.col("company.display_name").alias("company_name"),
-        F.col("location.display_name").alias("city_name"),
-        "description",
-        "contract_time",
-        "salary_min",
-        "salary_max",
-        "created",
-        "redirect_url",
-    )
-    first = first_row_per_key(keyed, ["job_id"], [F.col("landing_seq")])
-    city = F.coalesce(F.col("city_name"), F.lit(""))
-    first = first.withColumns({"_lc_city": F.lower(city), "_lc_desc": F.lower(F.coalesce("description", F.lit("")))})
-    region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
-    return first.select(
-        F.col("job_id"),
         F.lit(NESTED_SOURCE).alias("source"),
         trim_or_empty(F.col("title")).alias("title"),
-        trim_or_empty(F.col("company_name")).alias("company"),
-        city.alias("city"),
+        trim_or_empty(F.col("company.display_name")).alias("company"),
+        F.coalesce(F.col("location.display_name"), F.lit("")).alias("city"),
         trim_or_empty(F.col("contract_time")).alias("employment_type"),
         F.lit(False).alias("remote"),
         F.col("description"),
@@ -120,12 +93,38 @@ def conform_nested_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
         F.lit("AED").alias("salary_currency"),
         F.col("created").alias("posted_at"),
         F.col("redirect_url").alias("apply_link"),
-        region["emirate"].alias("emirate"),
-        region["emirate_source"].alias("emirate_source"),
         F.col("landing_seq"),
     )
 
 
+def with_region(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add emirate and emirate_source from the city and description columns."""
+    lowered = df.withColumns(
+        {"_lc_city": F.lower(F.col("city")), "_lc_desc": F.lower(F.coalesce(F.col("description"), F.lit("")))}
+    )
+    region = resolve_region(F.col("_lc_city"), F.col("_lc_desc"), rules, lowered=True)
+    return lowered.withColumns(
+        {"emirate": region["emirate"], "emirate_source": region["emirate_source"]}
+    ).drop("_lc_city", "_lc_desc")
+
+
+def conform_flat_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
+    """Flat feed to the common posting shape, one row per job_id.
+
+    Each id keeps its row with the smallest landing_seq. The rows are
+    narrowed to the landing order before the shuffle and the region is
+    resolved after it, on surviving rows only.
+    """
+    first = first_row_per_key(flat_shape(raw), ["job_id"], [F.col("landing_seq")])
+    return with_region(first, rules).select(*CONFORMED_COLUMNS)
+
+
+def conform_nested_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
+    """Nested feed to the common posting shape, one row per prefixed job_id."""
+    first = first_row_per_key(nested_shape(raw), ["job_id"], [F.col("landing_seq")])
+    return with_region(first, rules).select(*CONFORMED_COLUMNS)
+
+
 def source_rank(source: Column) -> Column:
     """Feed preference: flat feed first, then nested, then anything else."""
     return F.when(source == FLAT_SOURCE, 0).when(source == NESTED_SOURCE, 1).otherwise(2)

@@ -86,23 +86,28 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
-def surviving_postings(inputs: Inputs) -> tuple[DataFrame, Column]:
-    """Conformed postings kept by both de-duplications, plus the dropped count column."""
-    flat = conform.conform_flat_feed(inputs.flat, inputs.rules)
-    nested = conform.conform_nested_feed(inputs.nested, inputs.rules)
-    by_id = conform.union_dedup_by_id(flat, nested)
-    kept = conform.dedup_by_content(by_id, inputs.rules)
-    return kept, F.col("dropped_in_key")
-
-
-def classify_postings(postings: DataFrame, inputs: Inputs, as_of: Column) -> DataFrame:
-    """Sector, band, skills, monthly AED salary and posting age of each posting."""
+def surviving_postings(inputs: Inputs, as_of: Column) -> DataFrame:
+    """Both feeds classified per landing, then de-duplicated on narrow rows.
+
+    Everything that needs the long description (region, sector, skills) is
+    computed map-side on each landing, and the description is dropped before
+    the first shuffle, so the two de-duplications move only short rows. The
+    id de-duplication picks, per job_id, the flat-feed row with the smallest
+    landing order, else the nested one: the same row as conforming each feed
+    and then preferring the flat feed.
+    """
+    shaped = conform.flat_shape(inputs.flat).unionByName(conform.nested_shape(inputs.nested))
+    classified = classify.classify_frame(shaped, inputs.rules, "title", "description", "city")
     rates = salary.fx_rate_map(inputs.fx)
-    classified = classify.classify_frame(postings.drop("title_normalized"), inputs.rules, "title", "description")
-    out = salary.with_monthly_salary(
+    narrow = salary.with_monthly_salary(
         classified, "salary_min", "salary_max", "salary_currency", rates, parsed=True
-    ).withColumn("posted_at", parse_posting_time(F.col("posted_at")))
-    return out.withColumns(
+    ).drop("description")
+    by_id = conform.first_row_per_key(
+        narrow, ["job_id"], [conform.source_rank(F.col("source")), F.col("landing_seq")]
+    )
+    kept = conform.dedup_by_content(by_id)
+    posted = parse_posting_time(F.col("posted_at"))
+    return kept.withColumn("posted_at", posted).withColumns(
         {
             "skills_count": F.size("skills").cast("int"),
             "days_since_posted": salary.posting_age_days(F.col("posted_at"), as_of),
@@ -134,8 +139,7 @@ def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_
     columns; write_clean_outputs drops them.
     """
     as_of = as_of_literal(ctx.as_of_value)
-    kept, _ = surviving_postings(inputs)
-    classified = classify_postings(kept, inputs, as_of)
+    classified = surviving_postings(inputs, as_of)
     enriched, resolved = enrich_postings(classified, inputs)
     enriched = enriched.withColumn(
         "completeness_score",

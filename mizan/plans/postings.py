@@ -66,19 +66,25 @@ def conform_nested_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_id(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFrame:
-    flat = conform.conform_flat_feed(read_table(spark, data_dir, "feed_flat"), rules)
-    nested = conform.conform_nested_feed(read_table(spark, data_dir, "feed_nested"), rules)
-    return conform.union_dedup_by_id(flat, nested)
+def _narrow_by_id(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFrame:
+    """Both feeds classified per landing, description dropped, one row per job_id."""
+    shaped = conform.flat_shape(read_table(spark, data_dir, "feed_flat")).unionByName(
+        conform.nested_shape(read_table(spark, data_dir, "feed_nested"))
+    )
+    narrow = classify.classify_frame(shaped, rules, "title", "description", "city").drop("description")
+    return conform.first_row_per_key(narrow, ["job_id"], [conform.source_rank(F.col("source")), F.col("landing_seq")])
 
 
 def union_dedup_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_id(spark, data_dir, _rules(spark, data_dir)).select("job_id", "source", "landing_seq")
+    ids = conform.flat_shape(read_table(spark, data_dir, "feed_flat")).unionByName(
+        conform.nested_shape(read_table(spark, data_dir, "feed_nested"))
+    ).select("job_id", "source", "landing_seq")
+    return conform.first_row_per_key(ids, ["job_id"], [conform.source_rank(F.col("source")), F.col("landing_seq")])
 
 
 def dedup_by_content_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    return conform.dedup_by_content(_by_id(spark, data_dir, rules), rules).select("job_id", "source", "dropped_in_key")
+    kept = conform.dedup_by_content(_narrow_by_id(spark, data_dir, _rules(spark, data_dir)))
+    return kept.select("job_id", "source", "dropped_in_key")
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,11 +165,9 @@ def label_salary_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_skills_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    kept = conform.dedup_by_content(_by_id(spark, data_dir, rules), rules)
-    classified = classify.classify_frame(kept.drop("title_normalized"), rules, "title", "description")
+    kept = conform.dedup_by_content(_narrow_by_id(spark, data_dir, _rules(spark, data_dir)))
     return (
-        classified.select("job_id", "title", "company", "emirate", "sector", F.explode("skills").alias("skill"))
+        kept.select("job_id", "title", "company", "emirate", "sector", F.explode("skills").alias("skill"))
         .filter(trim_ws(F.col("skill")) != "")
         .select("job_id", "skill", "title", "company", "emirate", "sector")
     )
