@@ -136,10 +136,8 @@ def upsert_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_skill_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = RuleSet.from_table(read_table(spark, data_dir, "rule_terms"))
-    rows = _validated_flat(spark, data_dir).rows
-    incoming = rows.select(
-        "job_id", F.explode(classify.extract_skills(F.col("job_description"), rules)).alias("skill")
-    )
+    rows = classify.skills_frame(_validated_flat(spark, data_dir).rows, "job_description", rules)
+    incoming = rows.select("job_id", F.explode("skills").alias("skill"))
     existing = read_table(spark, data_dir, "job_skills").select("job_id", "skill")
     replaced = warehouse.replace_skill_tags(existing, incoming)
     path = warehouse.write_new_version(replaced, new_run_dir(spark, "job_skills"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet
 from mizan.functions.text import trim_or_empty
-from mizan.operators.classify import extract_skills
+from mizan.operators.classify import skills_frame
 from mizan.sources import schemas
 
 _BATCH = re.compile(r"^batch=(\d+)$")
@@ -92,17 +92,17 @@ def posting_state_stream(flat: DataFrame) -> DataFrame:
 
 def skill_landing_stream(flat: DataFrame, rules: RuleSet) -> DataFrame:
     """Landings mentioning each skill (copies collapsed by landing_seq)."""
-    mentions = flat.dropDuplicates(["landing_seq"]).select(
-        "landing_seq", F.explode(extract_skills(F.col("job_description"), rules)).alias("skill")
+    mentions = skills_frame(flat.dropDuplicates(["landing_seq"]), "job_description", rules).select(
+        "landing_seq", F.explode("skills").alias("skill")
     )
     return mentions.groupBy("skill").agg(F.count(F.lit(1)).alias("landings"))
 
 
 def skill_posting_stream(flat: DataFrame, rules: RuleSet) -> DataFrame:
     """Distinct postings mentioning each skill, kept distinct by stateful de-duplication."""
-    mentions = flat.select(
-        _non_blank_id().alias("job_id"), F.explode(extract_skills(F.col("job_description"), rules)).alias("skill")
-    ).filter(F.col("job_id").isNotNull())
+    mentions = skills_frame(flat.filter(_non_blank_id().isNotNull()), "job_description", rules).select(
+        "job_id", F.explode("skills").alias("skill")
+    )
     return mentions.dropDuplicates(["skill", "job_id"]).groupBy("skill").agg(F.count(F.lit(1)).alias("postings"))
 
 
