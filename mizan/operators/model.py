@@ -143,11 +143,15 @@ def fit_model(train: DataFrame, params: ModelParams = ModelParams()) -> Pipeline
     return build_pipeline(params, _max_categories(train)).fit(train)
 
 
-def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS) -> float:
-    """Mean over folds of the held-out mean absolute error; folds by job_id hash.
-
-    Folds are trained concurrently (params.cv_parallelism) as separate
-    distributed fits.
+def fit_with_cv(
+    train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS
+) -> tuple[PipelineModel, float]:
+    """Final model on all training rows plus the mean of the fold MAEs.
+
+    Folds come from a hash of job_id. The final fit and the fold fits are
+    independent distributed jobs, so they are submitted together from a
+    thread pool; each tree's small jobs then interleave instead of waiting
+    for one another.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -155,13 +159,39 @@ def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), f
     max_bins = _max_categories(data)
     evaluator = RegressionEvaluator(labelCol="salary_aed_monthly", predictionCol="prediction", metricName="mae")
 
+    def fold_mae(k: int) -> float | None:
+        fit_part = data.filter(F.col("_fold") != k)
+        held = data.filter(F.col("_fold") == k)
+        if held.isEmpty() or fit_part.isEmpty():
+            return None
+        fitted = build_pipeline(params, max_bins).fit(fit_part)
+        return float(evaluator.evaluate(fitted.transform(held)))
+
+    with ThreadPoolExecutor(max_workers=max(1, params.cv_parallelism) + 1) as pool:
+        final = pool.submit(lambda: build_pipeline(params, max_bins).fit(data))
+        maes = [m for m in pool.map(fold_mae, range(folds)) if m is not None]
+        fitted = final.result()
+    data.unpersist()
+    if not maes:
+        raise ValueError("no fold had both training and held-out rows")
+    return fitted, sum(maes) / len(maes)
+
+
+def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS) -> float:
+    """Mean over folds of the held-out mean absolute error; folds by job_id hash."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    data = train.withColumn("_fold", fold_column(F.col("job_id"), folds)).cache()
+    max_bins = _max_categories(data)
+    evaluator = RegressionEvaluator(labelCol="salary_aed_monthly", predictionCol="prediction", metricName="mae")
+
     def one(k: int) -> float | None:
         fit_part = data.filter(F.col("_fold") != k)
         held = data.filter(F.col("_fold") == k)
         if held.isEmpty() or fit_part.isEmpty():
             return None
-        model = build_pipeline(params, max_bins).fit(fit_part)
-        return float(evaluator.evaluate(model.transform(held)))
+        fitted = build_pipeline(params, max_bins).fit(fit_part)
+        return float(evaluator.evaluate(fitted.transform(held)))
 
     with ThreadPoolExecutor(max_workers=max(1, params.cv_parallelism)) as pool:
         maes = [m for m in pool.map(one, range(folds)) if m is not None]

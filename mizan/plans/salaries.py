@@ -103,8 +103,7 @@ def trained_model(
     model_path, mae_path = f"{store}/model", f"{store}/cv_mae"
     if not warehouse.path_exists(spark, f"{mae_path}/_SUCCESS"):
         train = model.training_rows(jobs).cache()
-        cv_mae = model.cross_validated_mae(train, params)
-        fitted = model.fit_model(train, params)
+        fitted, cv_mae = model.fit_with_cv(train, params)
         fitted.write().overwrite().save(model_path)
         spark.createDataFrame([(cv_mae,)], "cv_mae double").coalesce(1).write.mode("overwrite").parquet(mae_path)
         train.unpersist()
@@ -154,8 +153,7 @@ def model_stage(
         return jobs, summary
     if trained is None:
         train = model.model_features(roles).filter(F.col("role") == "train").cache()
-        cv_mae = model.cross_validated_mae(train, params)
-        fitted = None
+        fitted, cv_mae = model.fit_with_cv(train, params)
     else:
         fitted, cv_mae = trained
     summary["cv_mae"] = cv_mae
@@ -163,8 +161,6 @@ def model_stage(
     summary["model_confidence"] = confidence
     if override and cv_mae > model.OVERRIDE_MAE_CEILING:
         return jobs, summary
-    if fitted is None:
-        fitted = model.fit_model(train, params)
     preds = model.predict_targets(fitted, jobs, override)
     label = "imputed_model_override" if override else "imputed_model"
     return model.apply_predictions(jobs, preds, label, confidence), summary
