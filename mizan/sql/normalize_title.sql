@@ -16,5 +16,5 @@ SELECT l.landing_seq,
          CASE WHEN coalesce(l.t, '') = '' THEN 'Unknown'
               ELSE array_to_string(list_transform(
                      regexp_extract_all(regexp_replace(l.t, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]+', ' ', 'g'), '(\pL+|[^\pL]+)'),
-                     p -> CASE WHEN regexp_matches(p, '^\pL') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '') END) AS title_normalized
+                     lambda p: CASE WHEN regexp_matches(p, '^\pL') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '') END) AS title_normalized
 FROM l LEFT JOIN best b USING (landing_seq)
