@@ -467,25 +467,25 @@ def load_batch(
         current = read_jobs(spark, wh)
         batch_cols = [c for c in current.columns if c in mergeable.columns]
         merged = warehouse.merge_postings(current, mergeable.select(*batch_cols))
-        new_path = warehouse.write_new_version(merged, f"{wh.root}/_merged_{ctx.run_id}")
-        merged_back = spark.read.parquet(new_path)
-        mc = warehouse.merge_counts(merged_back).first()
-        warehouse.write_new_version(merged_back.drop("merge_action"), wh.jobs)
+        # One write: the new version keeps merge_action, which readers of the
+        # declared jobs schema do not see, and the counts come from its files.
+        new_path = warehouse.write_new_version(merged, wh.jobs)
+        mc = warehouse.merge_counts(spark.read.parquet(new_path)).first()
         outcome.rows_inserted, outcome.rows_updated = int(mc["inserted"]), int(mc["updated"])
 
         if tags is not None:
-            batch_ids = validated.rows.select("job_id")
+            batch_ids = staged.select("job_id")
             incoming = tags.join(batch_ids, "job_id", "left_semi")
             old = read_tags(spark, wh)
             replaced = replace_tags_scoped(old, incoming, batch_ids)
-            warehouse.write_new_version(replaced, wh.job_skills)
-            outcome.skill_tags = incoming.count()
+            tag_path = warehouse.write_new_version(replaced, wh.job_skills)
+            outcome.skill_tags = spark.read.parquet(tag_path).join(batch_ids, "job_id", "left_semi").count()
 
-        summary = validated.rows.agg(
+        summary = staged.agg(
             F.count(F.lit(1)).alias("n"),
             pct(F.count_if(F.col("salary_aed_monthly") > 0), F.count(F.lit(1))).alias("cov"),
             round_half_up(
-                exact_mean(F.col("completeness_score") if "completeness_score" in batch.columns else F.lit(None)), 1
+                exact_mean(F.col("completeness_score") if "completeness_score" in staged.columns else F.lit(None)), 1
             ).alias("comp"),
         ).first()
         outcome.jobs_total = int(summary["n"])
