@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 # The vocabulary is configuration, not data: refuse to compile more than this.
 MAX_RULES = 20_000
 
-# Letters and digits of any script; RE2 and Java regex both accept it.
-_ALNUM = r"[\pL\pN]"
-
-
 @dataclass(frozen=True)
 class Rule:
     vocabulary: str

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet
-from mizan.functions.text import parse_decimal, trim_or_empty, trim_ws
+from mizan.functions.text import parse_decimal, trim_or_empty
 from mizan.operators.classify import normalize_title, resolve_region
 
 FLAT_SOURCE = "jsearch"
@@ -166,6 +166,3 @@ def dedup_by_content(postings: DataFrame, rules: RuleSet | None = None) -> DataF
     )
     return kept.select("_row.*", "dropped_in_key")
 
-
-def job_id_is_blank(job_id: Column) -> Column:
-    return F.coalesce(trim_ws(job_id), F.lit("")) == ""

@@ -21,9 +21,6 @@ REQUIRED_POSTING_COLUMNS = (
     "job_id", "source", "title", "company", "emirate", "salary_aed_monthly", "salary_source", "posted_at",
 )
 
-ISSUE_SCHEMA = "check_name string, severity string, field_name string, issue_count bigint"
-
-
 class MissingColumnsError(ValueError):
     """A batch lacks columns the load requires."""
 
