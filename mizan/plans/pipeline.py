@@ -391,7 +391,11 @@ def finish_run(
 
 
 def validate_batch(batch: DataFrame) -> quality.Validated:
-    """Q1 on a clean batch: required columns, blank ids dropped, last row per id kept."""
+    """Validate a clean batch: required columns, blank ids dropped, last row per id kept.
+
+    Values are loaded as they are; a batch built by transform_batch has no
+    NULL salaries, and copies between stores keep every stored value.
+    """
     quality.require_columns(batch, quality.REQUIRED_POSTING_COLUMNS)
     order = "landing_seq" if "landing_seq" in batch.columns else "job_id"
     blank = F.coalesce(trim_or_empty(F.col("job_id")), F.lit("")) == ""
@@ -407,12 +411,6 @@ def validate_batch(batch: DataFrame) -> quality.Validated:
         .groupBy("job_id")
         .agg(F.max_by(F.struct(*payload), F.col(order)).alias("_r"))
         .select("job_id", "_r.*")
-        .withColumns(
-            {
-                "salary_aed_monthly": F.coalesce(F.col("salary_aed_monthly").cast("double"), F.lit(0.0)),
-                "remote": F.coalesce(F.col("remote"), F.lit(False)) if "remote" in batch.columns else F.lit(False),
-            }
-        )
     )
     return quality.Validated(kept, issues)
 
