@@ -109,7 +109,8 @@ def _max_categories(train: DataFrame) -> int:
     return max([int(v or 0) for v in row] + [1])
 
 
-def build_pipeline(params: ModelParams, max_bins: int) -> Pipeline:
+def feature_stages() -> list:
+    """Category indexers (unordered, unseen values kept) and the feature assembler."""
     indexers = [
         StringIndexer(
             inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc"
@@ -119,7 +120,11 @@ def build_pipeline(params: ModelParams, max_bins: int) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"i_{c}" for c in CATEGORY_FEATURES] + [f"f_{c}" for c in NUMERIC_FEATURES], outputCol="features"
     )
-    gbt = GBTRegressor(
+    return [*indexers, assembler]
+
+
+def booster(params: ModelParams, max_bins: int) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol="features",
         labelCol="salary_aed_monthly",
         predictionCol="prediction",
@@ -132,7 +137,10 @@ def build_pipeline(params: ModelParams, max_bins: int) -> Pipeline:
         maxBins=max(32, max_bins + 1),
         lossType="squared",
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+
+
+def build_pipeline(params: ModelParams, max_bins: int) -> Pipeline:
+    return Pipeline(stages=[*feature_stages(), booster(params, max_bins)])
 
 
 def training_rows(jobs: DataFrame) -> DataFrame:
@@ -148,33 +156,36 @@ def fit_with_cv(
 ) -> tuple[PipelineModel, float]:
     """Final model on all training rows plus the mean of the fold MAEs.
 
-    Folds come from a hash of job_id. The final fit and the fold fits are
-    independent distributed jobs, so they are submitted together from a
-    thread pool; each tree's small jobs then interleave instead of waiting
-    for one another.
+    Folds come from a hash of job_id. The category indexers are fitted once
+    on all training rows (they see category names, never salaries) and the
+    feature vectors are cached; the final fit and the fold fits are then
+    independent boosting jobs submitted together from a thread pool, so each
+    tree's small jobs interleave instead of waiting for one another.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    data = train.withColumn("_fold", fold_column(F.col("job_id"), folds)).cache()
+    data = train.withColumn("_fold", fold_column(F.col("job_id"), folds))
     max_bins = _max_categories(data)
+    prep = Pipeline(stages=feature_stages()).fit(data)
+    vectors = prep.transform(data).select("job_id", "_fold", "features", "salary_aed_monthly").cache()
     evaluator = RegressionEvaluator(labelCol="salary_aed_monthly", predictionCol="prediction", metricName="mae")
 
     def fold_mae(k: int) -> float | None:
-        fit_part = data.filter(F.col("_fold") != k)
-        held = data.filter(F.col("_fold") == k)
+        fit_part = vectors.filter(F.col("_fold") != k)
+        held = vectors.filter(F.col("_fold") == k)
         if held.isEmpty() or fit_part.isEmpty():
             return None
-        fitted = build_pipeline(params, max_bins).fit(fit_part)
+        fitted = booster(params, max_bins).fit(fit_part)
         return float(evaluator.evaluate(fitted.transform(held)))
 
     with ThreadPoolExecutor(max_workers=max(1, params.cv_parallelism) + 1) as pool:
-        final = pool.submit(lambda: build_pipeline(params, max_bins).fit(data))
+        final = pool.submit(lambda: booster(params, max_bins).fit(vectors))
         maes = [m for m in pool.map(fold_mae, range(folds)) if m is not None]
-        fitted = final.result()
-    data.unpersist()
+        final_booster = final.result()
+    vectors.unpersist()
     if not maes:
         raise ValueError("no fold had both training and held-out rows")
-    return fitted, sum(maes) / len(maes)
+    return PipelineModel(stages=[*prep.stages, final_booster]), sum(maes) / len(maes)
 
 
 def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS) -> float:
