@@ -190,26 +190,7 @@ def fit_with_cv(
 
 def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS) -> float:
     """Mean over folds of the held-out mean absolute error; folds by job_id hash."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    data = train.withColumn("_fold", fold_column(F.col("job_id"), folds)).cache()
-    max_bins = _max_categories(data)
-    evaluator = RegressionEvaluator(labelCol="salary_aed_monthly", predictionCol="prediction", metricName="mae")
-
-    def one(k: int) -> float | None:
-        fit_part = data.filter(F.col("_fold") != k)
-        held = data.filter(F.col("_fold") == k)
-        if held.isEmpty() or fit_part.isEmpty():
-            return None
-        fitted = build_pipeline(params, max_bins).fit(fit_part)
-        return float(evaluator.evaluate(fitted.transform(held)))
-
-    with ThreadPoolExecutor(max_workers=max(1, params.cv_parallelism)) as pool:
-        maes = [m for m in pool.map(one, range(folds)) if m is not None]
-    data.unpersist()
-    if not maes:
-        raise ValueError("no fold had both training and held-out rows")
-    return sum(maes) / len(maes)
+    return fit_with_cv(train, params, folds)[1]
 
 
 def confidence_from_mae(cv_mae: float) -> float:
