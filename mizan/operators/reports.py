@@ -43,31 +43,39 @@ def top_skills(job_skills: DataFrame, as_of: str | dt.datetime, limit: int = 50)
     """Most demanded skills with spread, pay, 30-day demand and trend.
 
     A tag exactly 30 days old counts in both periods; future tags count as
-    recent. The most frequent emirate comes from a (skill, emirate) count,
-    so no skill's rows are ever gathered in one place.
+    recent. The tags are pre-aggregated per (skill, emirate, sector, band),
+    a table bounded by the vocabularies, and both the per-skill figures and
+    the most frequent emirate are derived from it, so the raw tags are only
+    read by partial aggregations.
     """
     now = as_of_literal(as_of)
-    tags = _non_blank_skill(job_skills).select(
-        "skill", "emirate", "sector", "seniority_band", "salary_aed_monthly", "posted_at"
-    )
     last_start, prior_start = _days_before(now, 30), _days_before(now, 60)
-    stats = tags.groupBy("skill").agg(
-        F.count(F.lit(1)).alias("demand_count"),
+    tags = _non_blank_skill(job_skills)
+    pay = F.when(F.col("salary_aed_monthly") > 0, F.col("salary_aed_monthly").cast("decimal(28,6)"))
+    fine = tags.groupBy("skill", "emirate", "sector", "seniority_band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(pay).alias("pay_sum"),
+        F.count(pay).alias("pay_n"),
+        F.count_if(F.col("posted_at") >= last_start).alias("last_n"),
+        F.count_if((F.col("posted_at") >= prior_start) & (F.col("posted_at") <= last_start)).alias("prior_n"),
+    )
+    stats = fine.groupBy("skill").agg(
+        F.sum("n").alias("demand_count"),
         F.count_distinct("emirate").alias("emirate_spread"),
         F.count_distinct("sector").alias("sector_spread"),
         F.count_distinct("seniority_band").alias("seniority_spread"),
-        round_half_up(mean_of_positive(F.col("salary_aed_monthly"))).alias("avg_salary_aed"),
-        F.count_if(F.col("posted_at") >= last_start).alias("demand_last_30d"),
-        F.count_if((F.col("posted_at") >= prior_start) & (F.col("posted_at") <= last_start)).alias(
-            "demand_prior_30d"
-        ),
+        round_half_up(F.try_divide(F.sum("pay_sum"), F.sum("pay_n").cast("decimal(20,0)"))).alias("avg_salary_aed"),
+        F.sum("last_n").alias("demand_last_30d"),
+        F.sum("prior_n").alias("demand_prior_30d"),
     )
+    # NULL emirates get a NULL ordering value, which max_by skips.
     top_emirate = (
-        tags.filter(F.col("emirate").isNotNull())
-        .groupBy("skill", "emirate")
-        .agg(F.count(F.lit(1)).alias("n"))
+        fine.groupBy("skill", "emirate")
+        .agg(F.sum("n").alias("n"))
         .groupBy("skill")
-        .agg(F.max_by("emirate", F.struct("n", F.col("emirate"))).alias("emirate"))
+        .agg(
+            F.max_by("emirate", F.when(F.col("emirate").isNotNull(), F.struct("n", F.col("emirate")))).alias("emirate")
+        )
     )
     trend = (
         F.when(F.col("demand_last_30d") > F.col("demand_prior_30d"), "Rising")
