@@ -1,11 +1,12 @@
-"""Connected components of an edge list, by iterative minimum-label propagation.
-
-Each round sends every vertex's label across its edges and keeps the
-smallest label per vertex: two shuffles per round, partially aggregated,
-with no vertex's neighbourhood gathered in one place. Labels are
-checkpointed to the shared checkpoint folder every round, so lineage stays
-short and a lost executor recomputes one round at most. Rounds needed grow
-with the graph's diameter, not its size.
+"""Connected components of an edge list, by alternating star contractions.
+
+Each pass hooks every vertex's neighbours to the smallest vertex it can see
+(first its larger neighbours, then its smaller ones). Paths shorten
+geometrically, so a chain of n vertices settles in a number of passes that
+grows with the logarithm of n; there is no cap on passes. Minima are partially
+aggregated before the shuffle and no vertex's neighbourhood is gathered in one
+place. Every pass is checkpointed to the shared checkpoint folder, so a lost
+executor recomputes one pass at most.
 """
 
 from __future__ import annotations
@@ -15,42 +16,56 @@ from pyspark.sql import functions as F
 
 from mizan.session import checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    """Connect each vertex's larger neighbours to the smallest vertex it sees."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+    return (
+        both.filter(F.col("v") > F.col("u"))
+        .join(lowest, "u")
+        .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+    )
+
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    """Connect each vertex and its smaller neighbours to the smallest of them (u is the larger end)."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(lowest, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Identifies a set of distinct edges."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
+    return row["n"], row["h"]
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex that has an edge with the smallest vertex of its component.
 
     Returns (vertex, component). Vertex values must be comparable (strings
-    compare in binary order).
+    compare in binary order). Edges from a vertex to itself and edges with a
+    null end count for nothing.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed(
-        "a", "vertex"
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = both.join(labels, both["a"] == labels["vertex"]).select(F.col("b").alias("vertex"), "label")
-        new = (
-            labels.unionByName(sent)
-            .groupBy("vertex")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "vertex")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    a, b = F.col(src), F.col(dst)
+    current = (
+        edges.filter(a != b)
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before = _fingerprint(current)
+    while before[0]:
+        current = _hook_smaller(_hook_larger(current)).checkpoint(eager=True)
+        after = _fingerprint(current)
+        if after == before:
+            break
+        before = after
+    # Settled edges all point at the smallest vertex of their component.
+    roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(roots)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
