@@ -11,9 +11,17 @@ import numpy as np
 # The pattern that splits text into pre-tokens for byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A run this long without a break (or of nothing but white space) is one
-# pre-token, which the rank encoder merges in quadratic time.
-_LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
+_UNBROKEN = 1000
+_UNBROKEN_RUN = re.compile(rf"\S{{{_UNBROKEN}}}|\s{{{_UNBROKEN}}}")
+
+
+def _has_long_run(text: str) -> bool:
+    """Whether some run of 2,000 characters has no break, or nothing but white space.
+
+    It is one pre-token, which the rank encoder merges in quadratic time. Such a
+    run covers a whole stretch that starts at a multiple of half its length.
+    """
+    return any(_UNBROKEN_RUN.match(text, at) for at in range(0, len(text) - _UNBROKEN + 1, _UNBROKEN))
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -50,7 +58,7 @@ class BpeEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a special token's string gives its id."""
-        if _LONG_RUN.search(text):
+        if _has_long_run(text):
             return np.array(self._merges.encode(text, add_special_tokens=False).ids, dtype="<u4")
         marked = any(s in text for s in self._special)
         return self._ranks.encode_to_numpy(text, allowed_special="all" if marked else set(), disallowed_special=())
