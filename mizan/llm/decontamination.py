@@ -14,14 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mizan.llm.joins import small_side
 from mizan.session import checkpoint_dir
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Hash sets up to this many rows are sent to every executor; larger ones are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
-
 
 def words_of(text: Column) -> Column:
     """Words of a text with A-Z in lower case; null has none."""
@@ -34,11 +32,6 @@ def _stretches(words: Column, first: Column, last: Column, step: int, length: in
     return F.transform(starts, lambda at: build(at, F.slice(words, at + 1, length)))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
     """(window text, length, items): every distinct window with the ids of the items that have it."""
     items = benchmark.select(F.col(id_col).alias("item"), words_of(F.col(text_col)).alias("words")).filter(F.size("words") > 0)
@@ -115,7 +108,7 @@ def contamination(
         "row", "doc_id", "n_words", "words", "look.*"
     )
     if runs:
-        known = _small(reduce(DataFrame.union, runs).distinct().withColumn("known", F.lit(True)).checkpoint())
+        known = small_side(reduce(DataFrame.union, runs).distinct().withColumn("known", F.lit(True)).checkpoint())
         aligned = aligned.join(known, "run", "left").filter("known OR at = -1")
 
     # Windows of `length` words that contain the run which starts at `at`.
@@ -136,7 +129,7 @@ def contamination(
             )
         ).alias("seen"),
     ).select("row", "doc_id", "n_words", "length", "seen.*")
-    found = around.join(_small(windows.select("window", "items")), "window", "left")
+    found = around.join(small_side(windows.select("window", "items")), "window", "left")
     hit = F.col("items").isNotNull() & (F.col("start") >= 0)
     per_document = found.groupBy("row", "doc_id", "n_words").agg(
         F.sort_array(F.collect_set(F.when(hit, F.struct("start", "length")))).alias("spans"),

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import decontamination, packing, secrets, sharding, simhash
+from mizan.llm import (
+    decontamination,
+    packing,
+    quality_density,
+    quality_rules,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    wrappers,
+)
 
 SEQUENCE_LENGTH = 2048
 SHARDS = 16
@@ -58,3 +69,28 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    return wrappers.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats long strings found elsewhere, and a digest of the rest."""
+    return repeats.repeat_digests(repeats.remove_repeats(_table(spark, data_dir, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, rule failures and the classifier's verdict on each document."""
+    return quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, learnt from the labels outside the held-out fold."""
+    return quality_density.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of each document's toxicity."""
+    return toxicity.grade_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from mizan.llm import decontamination
+from mizan.llm import joins
 from mizan.llm.decontamination import contamination
 
 
@@ -32,7 +32,7 @@ def _plain(text, benchmark, size):
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
 @pytest.mark.parametrize("size", [13, 4])
 def test_reports_equal_brute_force(spark, monkeypatch, size, broadcast_rows):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(size)
     word = lambda: rng.choice(["the", "Of", "éa", "x", "42", "Über", "and", "q"])
     benchmark = [(i, " ".join(word() for _ in range(rng.choice([1, 2, 3, 5, 12, 14, 30])))) for i in range(2, 14)]
