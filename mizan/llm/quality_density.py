@@ -149,6 +149,32 @@ def in_fold(id_column: Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
+def _learn(measured: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> QuadraticDiscriminant | None:
+    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    known = known.filter(F.col("label").isin(0, 1) & ~in_fold(F.col("doc_id")))
+    return train(measured.join(known, "doc_id").select("x", "label").checkpoint())
+
+
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> QuadraticDiscriminant | None:
+    """The model that `score_quality` scores with; None without examples of both labels."""
+    checkpoint_dir(docs.sparkSession)
+    return _learn(statistics_table(docs, id_col, text_col), labels, id_col, label_col)
+
+
+def quality_score(text: Column, model: QuadraticDiscriminant | None) -> Column:
+    """Column: the score of a text; 0.5 without a model."""
+    if model is None:
+        return F.lit(0.5)
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([statistics_of(t) for t in texts])) if len(texts) else [], dtype=float)
+
+    return scored(text)
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -169,9 +195,7 @@ def score_quality(
     """
     checkpoint_dir(docs.sparkSession)
     measured = statistics_table(docs, id_col, text_col).checkpoint()
-    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    known = known.filter(F.col("label").isin(0, 1) & ~in_fold(F.col("doc_id")))
-    model = train(measured.join(known, "doc_id").select("x", "label").checkpoint())
+    model = _learn(measured, labels, id_col, label_col)
     score = F.lit(0.5) if model is None else _applied(model.score)
     return measured.select("doc_id", in_fold(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
