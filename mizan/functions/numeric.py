@@ -37,8 +37,3 @@ def pct(part: Column, whole: Column, digits: int = 1, half_even: bool = False) -
     """100 x part / whole, rounded; NULL when whole is 0 or NULL."""
     ratio = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
     return (F.bround if half_even else F.round)(ratio, digits).cast("double")
-
-
-def count_where(cond: Column) -> Column:
-    """Number of rows where the condition is true (NULL counts as false)."""
-    return F.count_if(F.coalesce(cond, F.lit(False)))

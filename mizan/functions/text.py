@@ -42,11 +42,6 @@ def collapse_ws(col: Column) -> Column:
     return F.regexp_replace(col, f"{WS_CLASS}+", " ")
 
 
-def is_blank(col: Column) -> Column:
-    """True when the text is NULL or only white space."""
-    return F.coalesce(trim_ws(col), F.lit("")) == F.lit("")
-
-
 def parse_decimal(col: Column) -> Column:
     """Trimmed text read as a decimal number; anything else gives NULL.
 

@@ -93,7 +93,6 @@ def classify_frame(
     from mizan.functions import scan
 
     use_scanner = scan.available() if use_scanner is None else use_scanner
-    df = spread(df)
     t, d = F.col(title), F.col(description)
     lowered = df.withColumns(
         {
@@ -151,22 +150,6 @@ def classify_frame(
     return out.drop("_lc_desc", "_lc_sector", "_lc_city", "_desc_from", "_scan")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch frame that has fewer partitions than cores before per-row text work.
-
-    A landing of a few large files arrives in few partitions; per-row
-    classification is CPU-bound, so it is worth one round-robin exchange to
-    use every core. Frames that already have enough partitions, and
-    streaming frames, are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def skills_frame(df: DataFrame, description: str, rules: RuleSet, out: str = "skills") -> DataFrame:
     """Add the sorted distinct skills found in a description column."""
     from mizan.functions import scan

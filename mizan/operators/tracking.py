@@ -1,8 +1,8 @@
-"""Posting lifecycles across landings and the skill co-occurrence network."""
+"""Postings across landings, and skills that occur together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions.text import trim_ws
@@ -29,25 +29,69 @@ def posting_lifecycle(landings_with_salary: DataFrame, jobs: DataFrame) -> DataF
     )
 
 
-def skill_links(job_skills: DataFrame, min_jobs: int = 5) -> DataFrame:
-    """Pairs of different skills carried together by at least min_jobs distinct jobs.
+def stale_postings(jobs: DataFrame, landings: DataFrame, as_of: Column, weeks: int = 4) -> DataFrame:
+    """Warehouse postings that no fetch has returned for more than `weeks` weeks before `as_of`.
 
-    Tags collapse to distinct (job, skill) first, so repeats never inflate
-    a pair and each job contributes at most one row per pair of its
-    distinct skills (bounded by the skill vocabulary).
+    `landings` holds (job_id, fetched_at) of every landed row. Postings without
+    any fetch time are left out.
     """
-    tags = (
+    latest = landings.groupBy("job_id").agg(F.max("fetched_at").alias("_landed_at"))
+    last = F.greatest("fetched_at", "last_seen_at", "_landed_at")
+    unseen = F.unix_micros(as_of) - F.unix_micros("last_fetched_at")
+    week = 7 * 24 * 3600 * 1_000_000
+    return (
+        jobs.join(latest, "job_id", "left")
+        .select("job_id", "title", "company", last.alias("last_fetched_at"))
+        .filter(unseen > weeks * week)
+        .withColumn("weeks_unseen", F.floor(unseen / week).cast("int"))
+    )
+
+
+def _distinct_skills(job_skills: DataFrame) -> DataFrame:
+    """Each job's distinct trimmed skills."""
+    return (
         job_skills.select("job_id", trim_ws(F.col("skill")).alias("skill"))
         .filter(F.col("skill").isNotNull() & (F.col("skill") != "") & F.col("job_id").isNotNull())
         .distinct()
     )
+
+
+def _pair_counts(tags: DataFrame, min_jobs: int) -> DataFrame:
+    """(skill_a, skill_b, pair_jobs) of skills that at least `min_jobs` jobs share.
+
+    Each job contributes one row per pair of its distinct skills, which the
+    skill vocabulary bounds.
+    """
     a, b = tags.alias("a"), tags.alias("b")
     return (
         a.join(b, (F.col("a.job_id") == F.col("b.job_id")) & (F.col("a.skill") < F.col("b.skill")))
-        .groupBy(F.col("a.skill").alias("src"), F.col("b.skill").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("jobs"))
-        .filter(F.col("jobs") >= min_jobs)
-        .select("src", "dst")
+        .groupBy(F.col("a.skill").alias("skill_a"), F.col("b.skill").alias("skill_b"))
+        .agg(F.count(F.lit(1)).alias("pair_jobs"))
+        .filter(F.col("pair_jobs") >= min_jobs)
+    )
+
+
+def skill_links(job_skills: DataFrame, min_jobs: int = 5) -> DataFrame:
+    """Pairs (src, dst) of different skills carried together by at least min_jobs distinct jobs."""
+    pairs = _pair_counts(_distinct_skills(job_skills), min_jobs)
+    return pairs.select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"))
+
+
+def skill_pair_lift(job_skills: DataFrame, min_jobs: int = 5) -> DataFrame:
+    """How much more often two skills share a job than independent skills would.
+
+    A lift of 1 means independent. Repeated tags count once.
+    """
+    tags = _distinct_skills(job_skills)
+    per_skill = tags.groupBy("skill").agg(F.count(F.lit(1)).alias("jobs"))
+    total = tags.agg(F.count_distinct("job_id").alias("all_jobs"))
+    lift = F.col("pair_jobs").cast("double") * F.col("all_jobs") / (F.col("jobs_a").cast("double") * F.col("jobs_b"))
+    return (
+        _pair_counts(tags, min_jobs)
+        .join(per_skill.select(F.col("skill").alias("skill_a"), F.col("jobs").alias("jobs_a")), "skill_a")
+        .join(per_skill.select(F.col("skill").alias("skill_b"), F.col("jobs").alias("jobs_b")), "skill_b")
+        .crossJoin(F.broadcast(total))  # one row
+        .select("skill_a", "skill_b", "jobs_a", "jobs_b", "pair_jobs", lift.alias("lift"))
     )
 
 

@@ -1,14 +1,19 @@
 """Warehouse tables on Parquet: staging by run, merge, tag replacement, run ledger.
 
 Parquet has no MERGE or DELETE, so every change computes the new table as
-a DataFrame and writes it as a new version folder; readers take the newest
-complete version. Nothing is ever written over its own input, so a failed
-run leaves the previous version intact and a rerun starts from it again.
+a DataFrame and writes it to a fresh folder that no earlier attempt has used.
+A table on its own is read from its newest complete version. Tables that must
+change together are published together: one small file names the folder of
+each, and readers follow the newest such file. Nothing is ever written over its
+own input, so a failed run leaves all tables as they were.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +30,8 @@ REFRESHABLE_COLUMNS = [
     "enrichment_source", "last_seen_at", "run_id", "ingestion_timestamp",
 ]
 
-_VERSION = re.compile(r"^v(\d+)$")
+_VERSION = re.compile(r"^v(\d+)(-[0-9a-f]+)?$")
+_PUBLISHED = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,17 +40,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions (with a _SUCCESS marker) of a versioned table, ascending."""
+def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folder names of the complete versions (with a _SUCCESS marker) of a table, oldest first."""
     fs, p, jvm = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.append((int(m.group(1)), name))
+    return [name for _, name in sorted(out)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,22 +59,64 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Newest complete version of a versioned table (empty if none)."""
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """Newest complete version of a table, under its own schema if none is given (empty if there is no version)."""
     versions = list_versions(spark, table_dir)
     if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/v{versions[-1]}")
+        return spark.createDataFrame([], schema or "run_id string")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_dir}/{versions[-1]}")
 
 
 def write_new_version(df: DataFrame, table_dir: str) -> str:
-    """Write df as the next version of a table and return its path."""
+    """Write df as the next version of a table and return its path.
+
+    The folder's name is unique, so what a failed attempt left behind is never in the way.
+    """
     versions = list_versions(df.sparkSession, table_dir)
-    path = f"{table_dir}/v{(versions[-1] + 1) if versions else 1}"
+    number = int(_VERSION.match(versions[-1]).group(1)) + 1 if versions else 1
+    path = f"{table_dir}/v{number}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def write_unpublished(df: DataFrame, table_dir: str) -> str:
+    """Write df to a fresh folder that readers do not see before it is published."""
+    path = f"{table_dir}/data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def published(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of each published table of a warehouse."""
+    fs, p, jvm = _fs(spark, f"{root}/{_PUBLISHED}")
+    if not fs.exists(p):
+        return {}
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+    return json.loads(spark.read.text(f"{root}/{_PUBLISHED}/{names[-1]}", wholetext=True).first()[0]) if names else {}
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Show readers new folders of one or more tables, all at once; other tables stay as they are."""
+    fs, p, jvm = _fs(spark, f"{root}/{_PUBLISHED}")
+    fs.mkdirs(p)
+    path = jvm.org.apache.hadoop.fs.Path
+    done = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")]
+    number = max((int(name.split(".")[0]) for name in done), default=0) + 1
+    written = path(p, f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, False)
+    out.write(bytearray(json.dumps(published(spark, root) | tables), "utf-8"))
+    out.close()
+    if not fs.rename(written, path(p, f"{number:010d}.json")):
+        raise RuntimeError(f"another run published to {root} at the same time")
+
+
+def read_published(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """A published table (empty if it was never published)."""
+    folder = published(spark, root).get(table)
+    return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
+
+
 def stage_rows(batch: DataFrame, run_id: str, staging_loaded_at: Column) -> DataFrame:
     """Staging rows of one run: run_id overwritten, status 'pending', load time."""
     return batch.withColumns(
@@ -75,19 +124,17 @@ def stage_rows(batch: DataFrame, run_id: str, staging_loaded_at: Column) -> Data
     )
 
 
-def write_staging(staged: DataFrame, staging_dir: str) -> None:
-    """Replace only this run's staging partition; other runs are untouched."""
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(staging_dir)
-    )
+def write_run_rows(rows: DataFrame, table_dir: str, run_id: str) -> str:
+    """Replace one run's rows, also by none; other runs are untouched.
+
+    Each run has its own folder and schema, and run_id is kept as text in the rows.
+    """
+    return write_new_version(rows, f"{table_dir}/{quote(run_id, safe='')}")
 
 
-def read_staging(spark: SparkSession, staging_dir: str, run_id: str) -> DataFrame:
-    """One run's staging rows; the run_id filter prunes to its partition."""
-    return spark.read.parquet(staging_dir).filter(F.col("run_id") == run_id)
+def read_run_rows(spark: SparkSession, table_dir: str, run_id: str, schema=None) -> DataFrame:
+    """The rows that a run wrote last."""
+    return read_latest(spark, f"{table_dir}/{quote(run_id, safe='')}", schema)
 
 
 def merge_postings(current: DataFrame, batch: DataFrame, refreshable: list[str] = REFRESHABLE_COLUMNS) -> DataFrame:
@@ -152,16 +199,6 @@ def append_ledger_event(event: DataFrame, ledger_dir: str) -> None:
     event.write.mode("append").parquet(ledger_dir)
 
 
-def current_runs(events: DataFrame) -> DataFrame:
-    """Latest event per run: the ledger as one row per run."""
-    payload = [c for c in events.columns if c not in ("run_id",)]
-    return (
-        events.groupBy("run_id")
-        .agg(F.max_by(F.struct(*payload), F.col("event_time")).alias("_e"))
-        .select("run_id", "_e.*")
-    )
-
-
 def latest_run(ledger: DataFrame) -> DataFrame:
     """The most recent run, with inserted counts falling back to the legacy column."""
     return (

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet
-from mizan.functions.text import trim_or_empty
+from mizan.functions.text import trim_or_empty, trim_ws
 from mizan.operators import classify, conform, enrich, quality, reports, salary, warehouse
 from mizan.operators.reports import as_of_literal
 from mizan.plans import pipeline
 from mizan.plans.params import REPORT_AS_OF, RUN_ID, SYNC_RUN_ID
 from mizan.session import new_run_dir
 from mizan.sources import schemas
-from mizan.sources.tables import fx_rate_table, read_table
+from mizan.sources.tables import fx_rate_table, read_table, table_path
 
 
 def _ctx(run_id: str = RUN_ID) -> pipeline.RunContext:
@@ -30,6 +30,9 @@ def _validated_flat(spark: SparkSession, data_dir: str) -> quality.Validated:
 
 
 def validate_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed postings of the flat feed; fails if its files lack a required column."""
+    # The declared schema would read a column that the files lack as NULL.
+    quality.require_columns(spark.read.parquet(table_path(data_dir, "feed_flat")), quality.REQUIRED_FLAT_COLUMNS)
     v = _validated_flat(spark, data_dir)
     return quality.coerce_landings(v.rows).select("job_id", "landing_seq", "remote", "posted_at", "salary_min_num")
 
@@ -55,7 +58,7 @@ def flat_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "source": F.lit(conform.FLAT_SOURCE),
             "title": trim_or_empty(F.col("job_title")),
-            "company": trim_or_empty(F.col("employer_name")),
+            "company": trim_ws(F.col("employer_name")),
             "_city": trim_or_empty(F.col("job_city")),
             "_currency": conform.posting_currency(F.col("job_salary_currency")),
         }
@@ -106,13 +109,11 @@ def dq_issue_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stages the validated flat feed under the run id (twice, to show a retry is safe)."""
+    """Stages the validated flat feed under the run id."""
     staging = new_run_dir(spark, "jobs_staging")
-    rows = _validated_flat(spark, data_dir).rows
-    for _ in range(2):
-        staged = warehouse.stage_rows(rows, RUN_ID, as_of_literal(REPORT_AS_OF))
-        warehouse.write_staging(staged, staging)
-    return warehouse.read_staging(spark, staging, RUN_ID).select("job_id", "run_id", "dq_status", "staging_loaded_at")
+    staged = warehouse.stage_rows(_validated_flat(spark, data_dir).rows, RUN_ID, as_of_literal(REPORT_AS_OF))
+    warehouse.write_run_rows(staged, staging, RUN_ID)
+    return warehouse.read_run_rows(spark, staging, RUN_ID).select("job_id", "run_id", "dq_status", "staging_loaded_at")
 
 
 def _upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +256,7 @@ def outcome_frame(spark: SparkSession, o: pipeline.LoadOutcome) -> DataFrame:
 def weekly_refresh(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, ctx: pipeline.RunContext) -> pipeline.LoadOutcome:
     """Transform then load one weekly run into a warehouse; failures are recorded, not raised."""
     pipeline.seed_warehouse(spark, data_dir, wh)
+    pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
     try:
         inputs = pipeline.load_inputs(spark, data_dir)
         inputs.cache = warehouse.read_latest(spark, wh.company_cache, schemas.COMPANY_CACHE)
@@ -271,7 +273,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, c
         stored = spark.read.parquet(f"{batch_dir}/postings")
         tags = spark.read.parquet(f"{batch_dir}/tags")
     except Exception as exc:  # recorded in the ledger as a failed run
-        ledger_id = pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
+        ledger_id = pipeline.ledger_id_for(spark, wh, ctx.run_id)
         failed = pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
         pipeline.finish_run(spark, wh, ledger_id, failed, ctx.as_of_value)
         return failed
@@ -306,14 +308,12 @@ def sync_tables(spark: SparkSession, data_dir: str, target: pipeline.Warehouse,
     source = read_table(spark, data_dir, "jobs").drop("fetched_at")
     if source.isEmpty():
         return None
-    empty_jobs = spark.createDataFrame([], schemas.JOBS)
-    warehouse.write_new_version(empty_jobs, target.jobs)
-    warehouse.write_new_version(spark.createDataFrame([], schemas.JOB_SKILLS), target.job_skills)
     spark.createDataFrame([], warehouse_ledger_schema()).write.mode("append").parquet(target.ledger)
     tags = read_table(spark, data_dir, "job_skills").drop("id")
     batch = source.withColumn("landing_seq", F.lit(0).cast("bigint"))
     return pipeline.load_batch(
         spark, target, batch, tags, ctx, db_target="sync", success_status="sync", failure_status="sync_failed",
+        tags_of_other_jobs=True,
     )
 
 
@@ -326,7 +326,7 @@ def warehouse_ledger_schema():
 def sync_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = pipeline.Warehouse(new_run_dir(spark, "sync_target"))
     sync_tables(spark, data_dir, target, _ctx(SYNC_RUN_ID))
-    jobs = warehouse.read_latest(spark, target.jobs, schemas.JOBS)
+    jobs = pipeline.read_jobs(spark, target)
     return jobs.select("job_id", "title", "company", "salary_aed_monthly", "salary_source", "run_id")
 
 
@@ -343,7 +343,7 @@ def rerun_load_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.load_batch(spark, wh, batch, None, ctx)
     jobs = pipeline.read_jobs(spark, wh)
     staged = (
-        warehouse.read_staging(spark, wh.staging, ctx.run_id)
+        warehouse.read_run_rows(spark, wh.staging, ctx.run_id)
         .groupBy("job_id")
         .agg(F.count(F.lit(1)).alias("staging_rows"))
     )

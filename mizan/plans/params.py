@@ -7,15 +7,6 @@ callers of the operators pass their own values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 REPORT_AS_OF = "2026-07-01 00:00:00"
 RUN_ID = "run-2026-07-01"
 SYNC_RUN_ID = "sync-2026-07-01"
-
-
-@dataclass(frozen=True)
-class RunParams:
-    run_id: str = RUN_ID
-    as_of: str = REPORT_AS_OF
-    ingestion_timestamp: str = REPORT_AS_OF

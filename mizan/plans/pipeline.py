@@ -150,13 +150,13 @@ def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_
     ).checkpoint(eager=True)
     cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills)
     filled = cascade.postings.select(
-        "job_id", F.col("salary_aed_monthly").alias("_salary"), F.col("salary_source").alias("_source")
+        F.col("job_id").alias("_id"), F.col("salary_aed_monthly").alias("_salary"), F.col("salary_source").alias("_source")
     )
     batch = (
-        enriched.join(filled, "job_id", "left")
+        enriched.join(filled, enriched["job_id"].eqNullSafe(filled["_id"]), "left")
         .withColumn("salary_aed_monthly", F.coalesce("_salary", "salary_aed_monthly"))
         .withColumn("salary_source", F.coalesce("_source", "salary_source"))
-        .drop("_salary", "_source")
+        .drop("_id", "_salary", "_source")
     )
     batch = batch.withColumns(
         {
@@ -300,21 +300,24 @@ TAG_TABLE_COLUMNS = ["id"] + TAG_COLUMNS
 
 
 def seed_warehouse(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
-    """Start a warehouse from the tables of a data folder, as version 1 of each."""
-    for name, target in (("jobs", wh.jobs), ("job_skills", wh.job_skills), ("company_cache", wh.company_cache)):
-        if not warehouse.list_versions(spark, target):
-            warehouse.write_new_version(read_table(spark, data_dir, name), target)
+    """Start a warehouse from the tables of a data folder, unless it has tables already."""
+    if not warehouse.published(spark, wh.root):
+        tables = {"jobs": wh.jobs, "job_skills": wh.job_skills}
+        written = {n: warehouse.write_unpublished(read_table(spark, data_dir, n), d) for n, d in tables.items()}
+        warehouse.publish(spark, wh.root, written)
+    if not warehouse.list_versions(spark, wh.company_cache):
+        warehouse.write_new_version(read_table(spark, data_dir, "company_cache"), wh.company_cache)
     if not warehouse.path_exists(spark, wh.ledger):
         ledger = read_table(spark, data_dir, "run_ledger").withColumn("event_time", F.coalesce("end_time", "start_time", "run_at"))
         ledger.write.mode("append").parquet(wh.ledger)
 
 
 def read_jobs(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return warehouse.read_latest(spark, wh.jobs, schemas.JOBS)
+    return warehouse.read_published(spark, wh.root, "jobs", schemas.JOBS)
 
 
 def read_tags(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return warehouse.read_latest(spark, wh.job_skills, schemas.JOB_SKILLS)
+    return warehouse.read_published(spark, wh.root, "job_skills", schemas.JOB_SKILLS)
 
 
 def read_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -350,19 +353,26 @@ def _next_ledger_id(spark: SparkSession, wh: Warehouse) -> int:
     return int(row["m"] or 0) + 1
 
 
-def _ledger_id_for(spark: SparkSession, wh: Warehouse, run_id: str) -> int:
+def ledger_id_for(spark: SparkSession, wh: Warehouse, run_id: str) -> int:
     row = spark.read.parquet(wh.ledger).filter(F.col("run_id") == run_id).agg(F.max("id").alias("m")).first()
     return int(row["m"]) if row["m"] is not None else _next_ledger_id(spark, wh)
 
 
+def _utc(text: str | None = None) -> dt.datetime:
+    """A UTC time with its zone: the given one, or now."""
+    if text is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+
+
 def start_run(spark: SparkSession, wh: Warehouse, run_id: str, start: str, db_target: str = "warehouse") -> int:
     """Record a run as running; a rerun of the same run id keeps its ledger id."""
-    ledger_id = _ledger_id_for(spark, wh, run_id)
-    ts = dt.datetime.strptime(start, "%Y-%m-%d %H:%M:%S")
+    ledger_id = ledger_id_for(spark, wh, run_id)
+    ts = _utc(start)
     warehouse.append_ledger_event(
         warehouse.ledger_event(
             spark, id=ledger_id, run_at=ts, db_target=db_target, status="running", run_id=run_id,
-            start_time=ts, event_time=dt.datetime.now(),
+            start_time=ts, event_time=_utc(),
         ),
         wh.ledger,
     )
@@ -375,7 +385,7 @@ def finish_run(
     """Close a run as success, failed, sync or sync_failed with its figures."""
     import json
 
-    ts = dt.datetime.strptime(start, "%Y-%m-%d %H:%M:%S")
+    ts = _utc(start)
     notes = json.dumps({"dq_errors": outcome.errors, "dq_warnings": outcome.warnings})
     warehouse.append_ledger_event(
         warehouse.ledger_event(
@@ -383,8 +393,8 @@ def finish_run(
             jobs_inserted=outcome.rows_inserted, skill_tags=outcome.skill_tags,
             salary_coverage=outcome.salary_coverage, avg_completeness=outcome.avg_completeness,
             status=outcome.status, notes=notes, run_id=outcome.run_id, start_time=ts,
-            end_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows_inserted=outcome.rows_inserted,
-            rows_updated=outcome.rows_updated, error_message=outcome.error_message, event_time=dt.datetime.now(),
+            end_time=_utc(), rows_inserted=outcome.rows_inserted,
+            rows_updated=outcome.rows_updated, error_message=outcome.error_message, event_time=_utc(),
         ),
         wh.ledger,
     )
@@ -425,12 +435,15 @@ def load_batch(
     success_status: str = "success",
     failure_status: str = "failed",
     stop_after_staging: bool = False,
+    tags_of_other_jobs: bool = False,
 ) -> LoadOutcome:
     """Validate, stage, check, merge, replace tags and record the run.
 
     Each step reads what the previous one wrote, so a rerun with the same
-    run id replaces that run's staging partition and issue rows instead of
-    adding to them, and merges from the newest jobs version once.
+    run id replaces that run's staging and issue rows instead of adding to them.
+    The merged postings and tags are published together at the end: a load that
+    fails at any step leaves both tables as they were. `tags_of_other_jobs` also
+    loads tags of jobs outside the batch.
     """
     start = ctx.as_of_value
     ledger_id = start_run(spark, wh, ctx.run_id, start, db_target)
@@ -439,10 +452,10 @@ def load_batch(
         run_time = as_of_literal(start)
         validated = validate_batch(batch)
         staged_rows = warehouse.stage_rows(validated.rows, ctx.run_id, run_time)
-        warehouse.write_staging(staged_rows, wh.staging)
+        warehouse.write_run_rows(staged_rows, wh.staging, ctx.run_id)
         if stop_after_staging:
             raise RuntimeError("load stopped after staging")
-        staged = warehouse.read_staging(spark, wh.staging, ctx.run_id)
+        staged = warehouse.read_run_rows(spark, wh.staging, ctx.run_id)
         stamped = quality.dq_stamp_status(staged)
         log_rows = quality.issue_log_rows(
             ctx.run_id,
@@ -452,32 +465,30 @@ def load_batch(
             quality.dq_salary_outliers(staged),
             quality.dq_duplicate_groups(staged),
         )
-        (
-            log_rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(wh.dq_log)
-        )
-        counts = quality.issue_counts(spark.read.parquet(wh.dq_log).filter(F.col("run_id") == ctx.run_id)).first()
+        warehouse.write_run_rows(log_rows, wh.dq_log, ctx.run_id)
+        counts = quality.issue_counts(warehouse.read_run_rows(spark, wh.dq_log, ctx.run_id)).first()
         outcome.errors, outcome.warnings = int(counts["error_count"]), int(counts["warning_count"])
 
         mergeable = stamped.filter(F.col("dq_status").isin("valid", "warning")).withColumn("last_seen_at", run_time)
         current = read_jobs(spark, wh)
         batch_cols = [c for c in current.columns if c in mergeable.columns]
         merged = warehouse.merge_postings(current, mergeable.select(*batch_cols))
-        # One write: the new version keeps merge_action, which readers of the
-        # declared jobs schema do not see, and the counts come from its files.
-        new_path = warehouse.write_new_version(merged, wh.jobs)
+        # One write: the new files keep merge_action, which readers of the
+        # declared jobs schema do not see, and the counts come from them.
+        new_path = warehouse.write_unpublished(merged, wh.jobs)
+        written = {"jobs": new_path}
         mc = warehouse.merge_counts(spark.read.parquet(new_path)).first()
         outcome.rows_inserted, outcome.rows_updated = int(mc["inserted"]), int(mc["updated"])
 
         if tags is not None:
             batch_ids = staged.select("job_id")
-            incoming = tags.join(batch_ids, "job_id", "left_semi")
-            old = read_tags(spark, wh)
-            replaced = replace_tags_scoped(old, incoming, batch_ids)
-            tag_path = warehouse.write_new_version(replaced, wh.job_skills)
-            outcome.skill_tags = spark.read.parquet(tag_path).join(batch_ids, "job_id", "left_semi").count()
+            if tags_of_other_jobs:
+                incoming, scope = tags, batch_ids.unionByName(tags.select("job_id"))
+            else:
+                incoming, scope = tags.join(batch_ids, "job_id", "left_semi"), batch_ids
+            replaced = replace_tags_scoped(read_tags(spark, wh), incoming, scope)
+            written["job_skills"] = warehouse.write_unpublished(replaced, wh.job_skills)
+            outcome.skill_tags = spark.read.parquet(written["job_skills"]).join(scope.distinct(), "job_id", "left_semi").count()
 
         summary = staged.agg(
             F.count(F.lit(1)).alias("n"),
@@ -489,6 +500,7 @@ def load_batch(
         outcome.jobs_total = int(summary["n"])
         outcome.salary_coverage = summary["cov"]
         outcome.avg_completeness = summary["comp"]
+        warehouse.publish(spark, wh.root, written)
         outcome.status = success_status
     except Exception as exc:  # the run is recorded as failed, then re-raised
         outcome.status = failure_status

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from mizan.operators import warehouse
+from mizan.operators import quality, warehouse
 from mizan.plans import loading, pipeline
 from mizan.plans.params import REPORT_AS_OF, RUN_ID
 from mizan.sources.tables import read_table
@@ -46,11 +47,63 @@ def test_rerun_after_stop_equals_one_clean_run(spark, sf001):
         assert rerun[job_id]["staging_rows"] == (1 if r["merge_action"] != "kept" else 0)
 
 
-def test_staging_twice_keeps_one_row_per_id(spark, sf001):
+def test_staging_keeps_one_row_per_id(spark, sf001):
     staged = loading.stage_batch_job(spark, sf001)
     assert staged.count() == staged.select("job_id").distinct().count() == loading.validate_postings_job(spark, sf001).count()
 
 
+def test_staging_again_replaces_a_runs_rows(spark):
+    """Also by none, with a run id that looks like a date, and with other columns."""
+    folder = tempfile.mkdtemp(prefix="mizan-staging-")
+    rows = spark.createDataFrame([("a", "2026-07-01"), ("b", "2026-07-01")], "job_id string, run_id string")
+    warehouse.write_run_rows(rows, folder, "2026-07-01")
+    warehouse.write_run_rows(rows.withColumn("extra", F.lit(1)), folder, "other")
+    assert warehouse.read_run_rows(spark, folder, "2026-07-01").first()["run_id"] == "2026-07-01"
+    warehouse.write_run_rows(rows.limit(0), folder, "2026-07-01")
+    assert warehouse.read_run_rows(spark, folder, "2026-07-01").count() == 0
+    assert warehouse.read_run_rows(spark, folder, "other").columns == ["job_id", "run_id", "extra"]
+
+
+@pytest.mark.parametrize("table", ["jobs", "job_skills"])
+def test_failed_write_changes_no_table_and_blocks_no_rerun(spark, sf0001, monkeypatch, table):
+    wh = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-wh-"))
+    ctx = pipeline.RunContext(run_id="2026-07-01", ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
+    pipeline.seed_warehouse(spark, sf0001, wh)
+    jobs, tags = pipeline.read_jobs(spark, wh).count(), pipeline.read_tags(spark, wh).count()
+    batch = pipeline.read_jobs(spark, wh).limit(1).withColumn("job_id", F.lit("new-1"))
+    new_tags = pipeline.read_tags(spark, wh).limit(1).drop("id").withColumn("job_id", F.lit("new-1"))
+    write = warehouse.write_unpublished
+
+    def failing(df, folder):
+        if folder.endswith(f"/{table}"):
+            df.limit(1).write.parquet(f"{folder}/data-unfinished")
+            raise OSError("disk full")
+        return write(df, folder)
+
+    monkeypatch.setattr(warehouse, "write_unpublished", failing)
+    with pytest.raises(OSError):
+        pipeline.load_batch(spark, wh, batch, new_tags, ctx)
+    assert (pipeline.read_jobs(spark, wh).count(), pipeline.read_tags(spark, wh).count()) == (jobs, tags)
+    monkeypatch.setattr(warehouse, "write_unpublished", write)
+    done = pipeline.load_batch(spark, wh, batch, new_tags, ctx)
+    assert (done.status, done.rows_inserted, done.rows_updated, done.skill_tags) == ("success", 1, 0, 1)
+    assert pipeline.read_jobs(spark, wh).count() == jobs + 1
+
+
+def test_missing_required_column_fails(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/feed_flat.parquet").drop("job_id").write.parquet(f"{tmp_path}/feed_flat.parquet")
+    with pytest.raises(quality.MissingColumnsError):
+        loading.validate_postings_job(spark, str(tmp_path))
+
+
+def test_posting_without_an_id_gets_its_peers_salary(spark, odd_dir):
+    ctx = pipeline.RunContext(run_id=RUN_ID, ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
+    batch = pipeline.transform_batch(spark, pipeline.load_inputs(spark, odd_dir), ctx).batch.checkpoint()
+    donors = batch.filter("salary_aed_monthly > 0").select("sector").distinct()
+    unfilled = batch.filter("job_id IS NULL AND salary_aed_monthly = 0").join(donors, "sector", "left_semi")
+    assert batch.filter("job_id IS NULL").count() <= 1 and unfilled.count() == 0
+
+
 def test_weekly_refresh_twice_inserts_nothing_the_second_time(spark, sf0001):
     wh = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-wh-"))
     ctx = pipeline.RunContext(run_id=RUN_ID, ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
@@ -62,7 +115,7 @@ def test_weekly_refresh_twice_inserts_nothing_the_second_time(spark, sf0001):
     assert first.skill_tags == second.skill_tags
     ledger = pipeline.read_ledger(spark, wh).filter(F.col("run_id") == RUN_ID).collect()
     assert len(ledger) == 1 and ledger[0]["status"] == "success"
-    staged = warehouse.read_staging(spark, wh.staging, RUN_ID)
+    staged = warehouse.read_run_rows(spark, wh.staging, RUN_ID)
     assert staged.count() == first.jobs_total
 
 
@@ -96,3 +149,10 @@ def test_sync_copies_every_non_blank_posting(spark, sf001):
     source = read_table(spark, sf001, "jobs").filter(F.trim(F.coalesce("job_id", F.lit(""))) != "")
     assert out.count() == source.count()
     assert out.filter(F.col("run_id") != "sync-2026-07-01").count() == 0
+
+
+def test_sync_copies_every_tag(spark, sf0001):
+    target = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-sync-"))
+    ctx = pipeline.RunContext(run_id="sync-1", ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
+    loading.sync_tables(spark, sf0001, target, ctx)
+    assert pipeline.read_tags(spark, target).count() == read_table(spark, sf0001, "job_skills").count()
