@@ -139,22 +139,14 @@ def booster(params: ModelParams, max_bins: int) -> GBTRegressor:
     )
 
 
-def build_pipeline(params: ModelParams, max_bins: int) -> Pipeline:
-    return Pipeline(stages=[*feature_stages(), booster(params, max_bins)])
-
-
 def training_rows(jobs: DataFrame) -> DataFrame:
     return model_features(row_roles(jobs)).filter(F.col("role") == "train")
 
 
-def fit_model(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
-    return build_pipeline(params, _max_categories(train)).fit(train)
-
-
 def fit_with_cv(
-    train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS
-) -> tuple[PipelineModel, float]:
-    """Final model on all training rows plus the mean of the fold MAEs.
+    train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS, final: bool = True, error: bool = True
+) -> tuple[PipelineModel | None, float | None]:
+    """Final model on all training rows and the mean of the fold MAEs, each only if asked for.
 
     Folds come from a hash of job_id. The category indexers are fitted once
     on all training rows (they see category names, never salaries) and the
@@ -179,18 +171,18 @@ def fit_with_cv(
         return float(evaluator.evaluate(fitted.transform(held)))
 
     with ThreadPoolExecutor(max_workers=max(1, params.cv_parallelism) + 1) as pool:
-        final = pool.submit(lambda: booster(params, max_bins).fit(vectors))
-        maes = [m for m in pool.map(fold_mae, range(folds)) if m is not None]
-        final_booster = final.result()
+        whole = pool.submit(lambda: booster(params, max_bins).fit(vectors)) if final else None
+        maes = [m for m in pool.map(fold_mae, range(folds if error else 0)) if m is not None]
+        fitted = PipelineModel(stages=[*prep.stages, whole.result()]) if whole else None
     vectors.unpersist()
-    if not maes:
+    if error and not maes:
         raise ValueError("no fold had both training and held-out rows")
-    return PipelineModel(stages=[*prep.stages, final_booster]), sum(maes) / len(maes)
+    return fitted, sum(maes) / len(maes) if error else None
 
 
 def cross_validated_mae(train: DataFrame, params: ModelParams = ModelParams(), folds: int = FOLDS) -> float:
     """Mean over folds of the held-out mean absolute error; folds by job_id hash."""
-    return fit_with_cv(train, params, folds)[1]
+    return fit_with_cv(train, params, folds, final=False)[1]
 
 
 def confidence_from_mae(cv_mae: float) -> float:

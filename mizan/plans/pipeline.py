@@ -141,13 +141,7 @@ def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_
     as_of = as_of_literal(ctx.as_of_value)
     classified = surviving_postings(inputs, as_of)
     enriched, resolved = enrich_postings(classified, inputs)
-    enriched = enriched.withColumn(
-        "completeness_score",
-        salary.completeness_score(
-            F.col("salary_aed_monthly"), F.col("emirate_source"), F.col("employment_type"), F.col("company"),
-            F.col("posted_at"), F.col("sector"), F.col("skills_count"),
-        ),
-    ).checkpoint(eager=True)
+    enriched = enriched.checkpoint(eager=True)
     cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills)
     filled = cascade.postings.select(
         F.col("job_id").alias("_id"), F.col("salary_aed_monthly").alias("_salary"), F.col("salary_source").alias("_source")
@@ -162,6 +156,11 @@ def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_
         {
             "salary_imputed_flag": salary.salary_imputed_flag(F.col("salary_source")),
             "confidence_score": salary.salary_confidence(F.col("salary_source")),
+            # Imputed salaries count as present.
+            "completeness_score": salary.completeness_score(
+                F.col("salary_aed_monthly"), F.col("emirate_source"), F.col("employment_type"), F.col("company"),
+                F.col("posted_at"), F.col("sector"), F.col("skills_count"),
+            ),
         }
     )
     batch = stamp_lineage(batch, ctx)

@@ -90,9 +90,13 @@ def _fingerprint(spark: SparkSession, path: str, params: model.ModelParams) -> s
 
 
 def trained_model(
-    spark: SparkSession, data_dir: str, params: model.ModelParams = model.ModelParams()
-) -> tuple[PipelineModel, float, DataFrame]:
-    """Fitted model and cross-validated MAE for a data folder's postings.
+    spark: SparkSession,
+    data_dir: str,
+    params: model.ModelParams = model.ModelParams(),
+    final: bool = True,
+    error: bool = True,
+) -> tuple[PipelineModel | None, float | None, DataFrame]:
+    """Fitted model and cross-validated MAE for a data folder's postings, each only if asked for.
 
     Both are saved under the warehouse folder keyed by a fingerprint of the
     training table and the settings; later calls reload the saved model
@@ -101,29 +105,36 @@ def trained_model(
     jobs = _jobs(spark, data_dir)
     store = f"{warehouse_dir(spark)}/salary_models/{_fingerprint(spark, data_dir.rstrip('/') + '/jobs.parquet', params)}"
     model_path, mae_path = f"{store}/model", f"{store}/cv_mae"
-    if not warehouse.path_exists(spark, f"{mae_path}/_SUCCESS"):
+    fit = final and not warehouse.path_exists(spark, f"{model_path}/stages")
+    validate = error and not warehouse.path_exists(spark, f"{mae_path}/_SUCCESS")
+    if fit or validate:
         train = model.training_rows(jobs).cache()
-        fitted, cv_mae = model.fit_with_cv(train, params)
-        fitted.write().overwrite().save(model_path)
-        spark.createDataFrame([(cv_mae,)], "cv_mae double").coalesce(1).write.mode("overwrite").parquet(mae_path)
+        fitted, cv_mae = model.fit_with_cv(train, params, final=fit, error=validate)
+        if fit:
+            fitted.write().overwrite().save(model_path)
+        if validate:
+            spark.createDataFrame([(cv_mae,)], "cv_mae double").coalesce(1).write.mode("overwrite").parquet(mae_path)
         train.unpersist()
-    cv_mae = float(spark.read.parquet(mae_path).first()["cv_mae"])
-    return PipelineModel.load(model_path), cv_mae, jobs
+    return (
+        PipelineModel.load(model_path) if final else None,
+        float(spark.read.parquet(mae_path).first()["cv_mae"]) if error else None,
+        jobs,
+    )
 
 
 def fit_salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits (or reloads) the saved model, then predicts every target posting."""
-    fitted, _, jobs = trained_model(spark, data_dir)
+    fitted, _, jobs = trained_model(spark, data_dir, error=False)
     return model.predict_targets(fitted, jobs)
 
 
 def cross_validated_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, cv_mae, _ = trained_model(spark, data_dir)
+    _, cv_mae, _ = trained_model(spark, data_dir, final=False)
     return spark.createDataFrame([(cv_mae,)], "cv_mae double")
 
 
 def feature_importances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted, _, _ = trained_model(spark, data_dir)
+    fitted, _, _ = trained_model(spark, data_dir, error=False)
     ranked = sorted(model.feature_importances(fitted), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame(
         [(name, float(imp), i + 1) for i, (name, imp) in enumerate(ranked)], "feature string, importance double, rank int"

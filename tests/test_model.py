@@ -49,21 +49,30 @@ def trained(spark, sf001):
     return salaries.trained_model(spark, sf001)
 
 
-@pytest.mark.xfail(
-    reason="the seven features carry no salary signal in the test tables, so a mean-seeking model "
-    "cannot beat the median predictor on absolute error",
-    strict=False,
-)
-def test_cv_mae_beats_the_median_predictor(spark, sf001, trained):
-    _, cv_mae, jobs = trained
-    train = model.training_rows(jobs).withColumn("_fold", model.fold_column(F.col("job_id")))
-    baseline = []
+def _median_error(train):
+    """Mean absolute error, over the model's folds, of predicting the median of the other folds."""
+    train = train.withColumn("_fold", model.fold_column(F.col("job_id"))).cache()
+    errors = []
     for k in range(model.FOLDS):
-        fit = train.filter(F.col("_fold") != k)
+        median = train.filter(F.col("_fold") != k).agg(F.percentile("salary_aed_monthly", 0.5)).first()[0]
         held = train.filter(F.col("_fold") == k)
-        med = fit.agg(F.percentile("salary_aed_monthly", 0.5)).first()[0]
-        baseline.append(held.agg(F.avg(F.abs(F.col("salary_aed_monthly") - F.lit(med)))).first()[0])
-    assert 0 < cv_mae < sum(baseline) / len(baseline)
+        errors.append(held.agg(F.avg(F.abs(F.col("salary_aed_monthly") - F.lit(median)))).first()[0])
+    return sum(errors) / len(errors)
+
+
+def test_error_stays_near_that_of_the_median(trained):
+    _, cv_mae, jobs = trained
+    assert 0 < cv_mae <= 1.3 * _median_error(model.training_rows(jobs))
+
+
+def test_model_learns_salaries_that_follow_from_the_sector(spark, sf001):
+    """On postings whose salary is set by sector for the test; fewer trees suffice for that."""
+    jobs = read_table(spark, sf001, "jobs").withColumn(
+        "salary_aed_monthly",
+        F.when(F.col("salary_aed_monthly") > 0, 5000.0 + F.pmod(F.xxhash64("sector"), F.lit(40)) * 1000.0).otherwise(0.0),
+    )
+    train = model.training_rows(jobs).cache()
+    assert model.cross_validated_mae(train, model.ModelParams(trees=60)) < 0.5 * _median_error(train)
 
 
 def test_importances_rank_seven_features(spark, sf001, trained):
