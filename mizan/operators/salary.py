@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.functions.similarity import ratio_parts, token_sort
@@ -189,6 +189,67 @@ def peer_median_fill(df: DataFrame, group_cols: list[str], label: str) -> DataFr
     return has_salary.unionByName(filled)
 
 
+def imputation_backtest(jobs: DataFrame, levels: list[tuple[str, list[str]]] = PEER_LEVELS) -> DataFrame:
+    """How far peer medians miss known salaries: one row per level, 'L1' for the narrowest.
+
+    Each plausible reported salary is hidden in turn and estimated by the exact
+    median of the other ones with equal keys. Salaries are counted per distinct
+    value before any group is sorted, and removing one value moves the median
+    only between the values around the middle, so every estimate comes from
+    those few values. Without test rows the shares and means are NULL.
+    """
+    salary = F.col("salary_aed_monthly")
+    tested = jobs.filter((F.col("salary_source") == REPORTED) & salary.between(PLAUSIBLE_MIN, PLAUSIBLE_MAX))
+    groups = [
+        F.struct(F.lit(f"L{i}").alias("level"), F.array(*cols).alias("peers")) for i, (_, cols) in enumerate(levels, 1)
+    ]
+    counted = (
+        tested.select(F.inline(F.array(*groups)), salary.alias("salary"))
+        .filter(~F.exists("peers", lambda key: key.isNull()))
+        .groupBy("level", "peers", "salary")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    group = Window.partitionBy("level", "peers")
+    ranked = counted.withColumns(
+        {
+            "upto": F.sum("n").over(group.orderBy("salary").rowsBetween(Window.unboundedPreceding, 0)),
+            "rows": F.sum("n").over(group),
+        }
+    )
+
+    def at(place: Column) -> Column:
+        """The group's salary at a place counted from 0 in ascending order."""
+        return F.max(F.when((F.col("upto") - F.col("n") <= place) & (place < F.col("upto")), F.col("salary"))).over(group)
+
+    middle = F.floor(F.col("rows") / 2)
+    odd = F.col("rows") % 2 == 1
+    around = ranked.withColumns({"below": at(middle - 1), "centre": at(middle), "above": at(middle + 1)})
+    # An even group keeps an odd number of others, whose median is the middle value on the far side.
+    estimate = (
+        F.when(~odd, F.when(F.col("salary") <= F.col("below"), F.col("centre")).otherwise(F.col("below")))
+        .when(F.col("salary") < F.col("centre"), (F.col("centre") + F.col("above")) / 2)
+        .when(F.col("salary") > F.col("centre"), (F.col("below") + F.col("centre")) / 2)
+        .otherwise((F.col("below") + F.col("above")) / 2)
+    )
+    miss = F.abs(F.bround(estimate, 0) - F.col("salary"))
+    per_level = (
+        around.filter(F.col("rows") > 1)
+        .groupBy("level")
+        .agg(
+            F.sum("n").alias("tested_rows"),
+            (F.sum(miss * F.col("n")) / F.sum("n")).alias("mae_aed"),
+            (F.sum(100 * miss / F.col("salary") * F.col("n")) / F.sum("n")).alias("mape_pct"),
+        )
+    )
+    total = tested.agg(F.count(F.lit(1)).alias("all_rows"))
+    every_level = total.select("all_rows", F.explode(F.array(*[F.lit(f"L{i}") for i in range(1, len(levels) + 1)])).alias("level"))
+    tested_rows = F.coalesce("tested_rows", F.lit(0))
+    return every_level.join(per_level, "level", "left").select(
+        "level", tested_rows.alias("tested_rows"), F.try_divide(100 * tested_rows, F.col("all_rows")).alias("coverage_pct"),
+        "mae_aed", "mape_pct",
+    )
+
+
 @dataclass
 class CascadeResult:
     postings: DataFrame

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mizan.functions.text import trim_ws
+from mizan.functions.text import collapse_ws, trim_ws
 from mizan.operators.graph import component_sizes, connected_components
 
 
@@ -47,6 +47,38 @@ def stale_postings(jobs: DataFrame, landings: DataFrame, as_of: Column, weeks: i
     )
 
 
+def vacancy_episodes(jobs: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Postings of one role joined into vacancies if at most `gap_days` days lie between them.
+
+    A posting is open from posted_at until last_seen_at. Postings that start in
+    the same stretch of `gap_days` days always belong together, so each role is
+    first reduced to one row per stretch; only those rows, bounded by the length
+    of the history, are put in order. Postings without a company or either time
+    are left out.
+    """
+    gap = gap_days * 24 * 3600 * 1_000_000
+    role = ["employer", "title_normalized", "emirate"]
+    spans = jobs.select(
+        F.lower(collapse_ws(trim_ws(F.col("company")))).alias("employer"), "title_normalized", "emirate",
+        F.unix_micros("posted_at").alias("start"), F.unix_micros(F.greatest("posted_at", "last_seen_at")).alias("end"),
+    ).filter((F.col("employer") != "") & jobs["posted_at"].isNotNull() & jobs["last_seen_at"].isNotNull())
+    stretches = spans.groupBy(*role, F.floor(F.col("start") / gap).alias("stretch")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("postings")
+    )
+    ordered = Window.partitionBy(*role).orderBy("stretch")
+    open_until = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") - open_until <= gap, 0).otherwise(1)
+    numbered = stretches.withColumn("opens", opens).withColumn("vacancy", F.sum("opens").over(ordered))
+    return (
+        numbered.groupBy(*role, "vacancy")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("postings").alias("postings"))
+        .select(
+            *role, F.timestamp_micros("start").alias("opened_at"), F.timestamp_micros("end").alias("last_open_at"), "postings",
+            F.floor((F.col("end") - F.col("start")) / (24 * 3600 * 1_000_000)).cast("int").alias("days_open"),
+        )
+    )
+
+
 def _distinct_skills(job_skills: DataFrame) -> DataFrame:
     """Each job's distinct trimmed skills."""
     return (

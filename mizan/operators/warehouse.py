@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mizan.functions.text import trim_or_empty
 from mizan.sources import schemas
 
 # Columns of a known posting that a later run may refresh; all others keep
@@ -181,6 +182,37 @@ def replace_skill_tags(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.withColumn("origin", F.lit("new")), allowMissingColumns=True)
 
 
+TAG_ATTRIBUTES = ["title", "company", "emirate", "sector", "seniority_band", "salary_aed_monthly", "salary_source", "posted_at"]
+
+
+def repair_skill_tags(job_skills: DataFrame, jobs: DataFrame, skill_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Skill tags without orphans, blanks and repeats, with one spelling and current job attributes.
+
+    `skill_terms` holds (rule_id, priority, term, label); a tag that equals a
+    term, apart from case and outer white space, takes the label of the lowest
+    priority number. Returns the tags, one per job and skill with the smallest
+    id, and a row of counts: orphaned, blank and repeated tags.
+    """
+    labels = skill_terms.groupBy("term").agg(F.min_by("label", F.struct("priority", "rule_id")).alias("label"))
+    known = jobs.select("job_id", F.lit(True).alias("known"))
+    tags = (
+        job_skills.select("id", "job_id", trim_or_empty(F.col("skill")).alias("stored"))
+        .join(known, "job_id", "left")
+        .join(labels, F.lower("stored") == F.col("term"), "left")
+        .select("id", "job_id", "known", F.coalesce("label", "stored").alias("skill"))
+    )
+    kept = tags.filter(F.col("known") & (F.col("skill") != "")).groupBy("job_id", "skill").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")
+    )
+    repaired = kept.join(jobs.select("job_id", *TAG_ATTRIBUTES), "job_id").select("id", "job_id", "skill", *TAG_ATTRIBUTES)
+    orphaned = F.col("known").isNull()
+    dropped = tags.agg(
+        F.count_if(orphaned).alias("orphaned_tags"), F.count_if(~orphaned & (F.col("skill") == "")).alias("blank_tags")
+    )
+    repeated = kept.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_tags"))
+    return repaired, dropped.crossJoin(repeated)  # one row each
+
+
 # Run ledger -----------------------------------------------------------------
 
 LEDGER_EVENT_COLUMNS = [f.name for f in schemas.RUN_LEDGER.fields] + ["event_time"]

@@ -17,7 +17,7 @@ from mizan.operators.reports import as_of_literal
 from mizan.plans import pipeline
 from mizan.plans.params import REPORT_AS_OF, RUN_ID, SYNC_RUN_ID
 from mizan.session import new_run_dir
-from mizan.sources import schemas
+from mizan.sources import landing_files, schemas
 from mizan.sources.tables import fx_rate_table, read_table, table_path
 
 
@@ -145,6 +145,25 @@ def replace_skill_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("job_id", "skill", "origin")
 
 
+def repair_skill_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the repaired tags as a new version, with a report of what was dropped, and returns them."""
+    terms = read_table(spark, data_dir, "rule_terms").filter("vocabulary = 'skill'")
+    repaired, report = warehouse.repair_skill_tags(
+        read_table(spark, data_dir, "job_skills"), read_table(spark, data_dir, "jobs"), terms
+    )
+    root = new_run_dir(spark, "repaired_tags")
+    path = warehouse.write_new_version(repaired, f"{root}/job_skills")
+    report.write.json(f"{root}/report")
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+def ingest_landing_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings of all readable landed files; the others are written to a quarantine with their reason."""
+    read = landing_files.read_landing_files(read_table(spark, data_dir, "landing_files"))
+    landing_files.rejected_files(read).write.parquet(new_run_dir(spark, "rejected_files"))
+    return landing_files.file_postings(read)
+
+
 def latest_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.latest_run(read_table(spark, data_dir, "run_ledger"))
 

@@ -34,6 +34,11 @@ def peer_median_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.postings.select("job_id", "salary_aed_monthly", "salary_source")
 
 
+def imputation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of peer-median fills on known salaries, level by level."""
+    return salary.imputation_backtest(_jobs(spark, data_dir))
+
+
 def benchmark_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = salary.peer_median_cascade(_jobs(spark, data_dir), benchmarks=None).postings
     remaining = peers.filter(~(F.col("salary_aed_monthly") > 0))

@@ -196,6 +196,15 @@ RUN_LEDGER = _schema(
     ("error_message", S),
 )
 
+LANDING_FILES = _schema(
+    ("file_id", L),
+    ("file_name", S),
+    ("feed", S),
+    ("format", S),
+    ("landed_at", TS),
+    ("body", S),
+)
+
 TABLE_SCHEMAS = {
     "feed_flat": FEED_FLAT,
     "feed_nested": FEED_NESTED,
@@ -208,6 +217,7 @@ TABLE_SCHEMAS = {
     "jobs": JOBS,
     "job_skills": JOB_SKILLS,
     "run_ledger": RUN_LEDGER,
+    "landing_files": LANDING_FILES,
 }
 
 # Columns of the clean posting batch as stored in the warehouse.
