@@ -7,14 +7,17 @@ warehouse tables, so they never write over their inputs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet
 from mizan.functions.text import trim_or_empty, trim_ws
 from mizan.operators import classify, conform, enrich, quality, reports, salary, warehouse
+from mizan.operators.model import ModelParams
 from mizan.operators.reports import as_of_literal
-from mizan.plans import pipeline
+from mizan.plans import pipeline, salaries
 from mizan.plans.params import REPORT_AS_OF, RUN_ID, SYNC_RUN_ID
 from mizan.session import new_run_dir
 from mizan.sources import landing_files, schemas
@@ -272,36 +275,87 @@ def outcome_frame(spark: SparkSession, o: pipeline.LoadOutcome) -> DataFrame:
     )
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, ctx: pipeline.RunContext) -> pipeline.LoadOutcome:
+@dataclass(frozen=True)
+class RefreshOptions:
+    """What a weekly run does besides transform and load.
+
+    `model` fills salaries that peers and benchmarks left empty; `load=False`
+    stops before the warehouse is touched, leaving the batch for inspection.
+    """
+
+    model: bool = False
+    override: bool = False
+    load: bool = True
+    params: ModelParams = ModelParams()
+
+
+def _transformed(
+    spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, ctx: pipeline.RunContext, options: RefreshOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The run's postings and tags as written, with its profile and the refreshed company cache."""
+    inputs = pipeline.load_inputs(spark, data_dir)
+    inputs.cache = warehouse.read_latest(spark, wh.company_cache, schemas.COMPANY_CACHE)
+    result = pipeline.transform_batch(spark, inputs, ctx)
+    batch_dir = f"{wh.root}/_batches/{ctx.run_id}"
+    result.batch.drop("description").write.mode("overwrite").parquet(f"{batch_dir}/postings")
+    postings = spark.read.parquet(f"{batch_dir}/postings")
+    summary = None
+    if options.model:
+        modelled, summary = salaries.model_stage(postings, options.override, options.params)
+        modelled.write.mode("overwrite").parquet(f"{batch_dir}/modelled")
+        postings = spark.read.parquet(f"{batch_dir}/modelled")
+    pipeline.explode_tags(postings).write.mode("overwrite").parquet(f"{batch_dir}/tags")
+    tags = spark.read.parquet(f"{batch_dir}/tags")
+    run_time = as_of_literal(ctx.ingestion_timestamp)
+    profile = pipeline.with_run_figures(pipeline.run_profile(postings, tags, ctx.run_id, run_time), postings, summary)
+    profile.coalesce(1).write.mode("overwrite").json(f"{wh.profiles}/run_id={ctx.run_id}")
+    warehouse.write_new_version(enrich.refresh_company_cache(inputs.cache, result.resolved_companies, run_time), wh.company_cache)
+    return postings.drop("skills"), tags
+
+
+def weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    wh: pipeline.Warehouse,
+    ctx: pipeline.RunContext,
+    options: RefreshOptions = RefreshOptions(),
+) -> pipeline.LoadOutcome:
     """Transform then load one weekly run into a warehouse; failures are recorded, not raised."""
     pipeline.seed_warehouse(spark, data_dir, wh)
-    pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
+    ledger_id = pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
     try:
-        inputs = pipeline.load_inputs(spark, data_dir)
-        inputs.cache = warehouse.read_latest(spark, wh.company_cache, schemas.COMPANY_CACHE)
-        result = pipeline.transform_batch(spark, inputs, ctx)
-        batch_dir = f"{wh.root}/_batches/{ctx.run_id}"
-        batch = result.batch.drop("skills", "description")
-        batch.write.mode("overwrite").parquet(f"{batch_dir}/postings")
-        result.tags.write.mode("overwrite").parquet(f"{batch_dir}/tags")
-        pipeline.run_profile(
-            result.batch, result.tags, ctx.run_id, as_of_literal(ctx.ingestion_timestamp)
-        ).coalesce(1).write.mode("overwrite").json(f"{wh.profiles}/run_id={ctx.run_id}")
-        cache = enrich.refresh_company_cache(inputs.cache, result.resolved_companies, as_of_literal(ctx.ingestion_timestamp))
-        warehouse.write_new_version(cache, wh.company_cache)
-        stored = spark.read.parquet(f"{batch_dir}/postings")
-        tags = spark.read.parquet(f"{batch_dir}/tags")
+        postings, tags = _transformed(spark, data_dir, wh, ctx, options)
     except Exception as exc:  # recorded in the ledger as a failed run
-        ledger_id = pipeline.ledger_id_for(spark, wh, ctx.run_id)
         failed = pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
         pipeline.finish_run(spark, wh, ledger_id, failed, ctx.as_of_value)
         return failed
+    if not options.load:
+        stopped = pipeline.LoadOutcome(ctx.run_id, "not_loaded", jobs_total=postings.count())
+        pipeline.finish_run(spark, wh, ledger_id, stopped, ctx.as_of_value)
+        return stopped
     try:
-        return pipeline.load_batch(spark, wh, stored, tags, ctx)
+        return pipeline.load_batch(spark, wh, postings, tags, ctx)
     except Exception as exc:  # load_batch has already recorded the failure
         return pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
 
 
+def register_warehouse_views(spark: SparkSession, wh: pipeline.Warehouse) -> DataFrame:
+    """Register the KPI views over the tables that a warehouse publishes now."""
+    return register_views(
+        {"jobs": pipeline.read_jobs(spark, wh), "job_skills": pipeline.read_tags(spark, wh), "run_ledger": pipeline.read_ledger(spark, wh)}
+    )
+
+
+def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run with the salary model, then the KPI views; returns the postings that reports now see."""
+    wh = pipeline.Warehouse(new_run_dir(spark, "warehouse"))
+    outcome = weekly_refresh(spark, data_dir, wh, _ctx(), RefreshOptions(model=True))
+    if outcome.status != "success":
+        raise RuntimeError(f"run {outcome.run_id} failed: {outcome.error_message}")
+    register_warehouse_views(spark, wh)
+    return spark.table("vw_jobs_detail").select("job_id", "salary_aed_monthly", "salary_source", "confidence_score", "run_id")
+
+
 def weekly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = pipeline.Warehouse(new_run_dir(spark, "warehouse"))
     return outcome_frame(spark, weekly_refresh(spark, data_dir, wh, _ctx()))

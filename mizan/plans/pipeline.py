@@ -239,6 +239,25 @@ def run_profile(jobs: DataFrame, tags: DataFrame, run_id: str, transformed_at: C
     )
 
 
+def with_run_figures(profile: DataFrame, batch: DataFrame, model: dict | None = None) -> DataFrame:
+    """A run profile with the postings that content de-duplication removed and the salary model's figures.
+
+    `model` is the summary of the model stage; without it the model was not asked for.
+    """
+    removed = batch.agg(F.coalesce(F.sum("dropped_in_key"), F.lit(0)).alias("duplicates_removed"))
+    return profile.crossJoin(removed).withColumns(model_figures(model))  # one row each
+
+
+def model_figures(model: dict | None) -> dict[str, Column]:
+    """Mode ('off', 'skipped', 'impute' or 'override'), error and confidence of a salary model stage."""
+    model = model or {"mode": "off"}
+    return {
+        "salary_model_mode": F.lit(model["mode"]),
+        "salary_model_cv_mae": F.lit(model.get("cv_mae")).cast("double"),
+        "salary_model_confidence": F.lit(model.get("model_confidence")).cast("double"),
+    }
+
+
 def write_clean_outputs(result: TransformResult, out_dir: str, ctx: RunContext) -> dict[str, str]:
     """Write the clean batch, its tags and its profile, replacing earlier outputs."""
     paths = {

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 
 from mizan.operators import model, salary, warehouse
+from mizan.operators.reports import as_of_literal
+from mizan.plans import pipeline
+from mizan.plans.params import REPORT_AS_OF, RUN_ID
 from mizan.session import new_run_dir, warehouse_dir
 from mizan.sources.tables import benchmark_table, read_table
 
@@ -164,7 +167,10 @@ def model_stage(
     roles = model.row_roles(jobs, override).cache()
     train_rows, target_rows = model.role_counts(roles)
     runs = model.model_runs(train_rows, target_rows)
-    summary = {"runs": runs, "train_rows": train_rows, "target_rows": target_rows, "cv_mae": None, "model_confidence": None}
+    summary = {
+        "runs": runs, "train_rows": train_rows, "target_rows": target_rows, "cv_mae": None, "model_confidence": None,
+        "mode": ("override" if override else "impute") if runs else "skipped",
+    }
     if not runs:
         return jobs, summary
     if trained is None:
@@ -223,5 +229,7 @@ def salary_model_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "runs boolean, train_rows bigint, target_rows bigint, imputed_rows bigint, cv_mae double, "
         "model_confidence double, salary_coverage_pct double",
     )
-    summary.write.json(f"{path}/profile")
+    tags = read_table(spark, data_dir, "job_skills")
+    profile = pipeline.run_profile(written, tags, RUN_ID, as_of_literal(REPORT_AS_OF)).withColumns(pipeline.model_figures(s))
+    profile.write.json(f"{path}/run_profile")
     return summary
