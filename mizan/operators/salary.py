@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mizan.functions.similarity import ratio_parts, token_sort
 from mizan.functions.text import parse_decimal
+from mizan.session import over_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -367,7 +368,7 @@ def benchmark_fill(
     pairs = gaps.groupBy("title_normalized", "seniority_band").agg(
         F.min_by(title_col, F.col("job_id")).alias("raw_title")
     )
-    picked = pairs.mapInPandas(
+    picked = over_all_cores(pairs, "title_normalized", "seniority_band").mapInPandas(
         _best_benchmark(bench, threshold),
         "title_normalized string, seniority_band string, bench_median double",
     ).filter(F.col("bench_median").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and runtime re-planning.
 RECOMMENDED_CONF = {
@@ -63,3 +63,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder for one run's outputs; never an existing path."""
     return f"{warehouse_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread few but costly rows over the cluster; by size alone they would share one or two tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
