@@ -1,29 +1,30 @@
 """Live views of the flat feed built with Structured Streaming.
 
-Each view is a streaming query whose state (de-duplication keys and
-aggregates) lives in a checkpointed state store, so a stopped query resumes
-where it left off without losing or double counting rows. Re-delivered
-copies are removed by stateful de-duplication on landing_seq, and results
-are written in complete mode through foreachBatch as one folder per
-micro-batch id: replaying a batch after a failure rewrites the same folder,
-so the sink is idempotent. No watermark is set because every landing
-counts, however late it arrives; state therefore grows with the distinct
-keys, which the state store keeps on disk.
+Each view is a streaming query whose state (ids already counted and
+aggregates) lives in a checkpointed state store on disk, so a stopped query
+resumes where it left off without losing or double counting rows. A micro-batch
+writes only the rows that it changed. No watermark is set because every landing
+counts, however late it arrives; state therefore grows with the distinct keys.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from mizan.functions.rules import RuleSet
 from mizan.functions.text import trim_or_empty
 from mizan.operators.classify import skills_frame
 from mizan.sources import schemas
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_GENERATION = re.compile(r"^gen=(\d+)$")
+_BATCH = T.StructField("micro_batch", T.LongType())
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _as_pattern(spark: SparkSession, path: str) -> str:
@@ -47,31 +48,59 @@ def read_flat_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(_as_pattern(spark, path))
 
 
-def run_complete(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Run a complete-mode aggregation into versioned folders; returns the started query."""
+def _generations(spark: SparkSession, out_dir: str) -> list[int]:
+    """Numbers of the result folders that hold a complete write, oldest first."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        m = _GENERATION.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def latest_result(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each key that run_updates wrote (empty before the first run)."""
+    done = _generations(spark, out_dir)
+    if not done:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, _BATCH])).parquet(f"{out_dir}/gen={done[-1]}")
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(_BATCH.name)).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*schema.names)
+
+
+def run_updates(stream: DataFrame, keys: list[str], out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start an aggregation that writes only the rows that each micro-batch changed.
+
+    `keys` are the aggregation's keys. Rows are appended with the number of
+    their micro-batch, so a replayed one adds equal rows, which latest_result
+    counts once. Each run first writes the newest row of every key to a folder of
+    its own and appends there; folders of earlier runs are no longer read.
+    """
+    spark = stream.sparkSession
+    done = _generations(spark, out_dir)
+    folder = f"{out_dir}/gen={done[-1] + 1 if done else 1}"
+    start = latest_result(spark, out_dir, stream.schema, keys).withColumn(_BATCH.name, F.lit(-1).cast("long"))
+    start.write.mode("append").parquet(folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.withColumn(_BATCH.name, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
 
-    writer = stream.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_result(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """The newest complete result written by run_complete (empty before the first batch)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            m = _BATCH.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(m.group(1)))
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{out_dir}/batch={max(ids)}")
+def state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose streaming state lives in RocksDB, not in executor memory."""
+    session = spark.newSession()
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    return session
 
 
 def _non_blank_id():
@@ -80,94 +109,67 @@ def _non_blank_id():
 
 def posting_state_stream(flat: DataFrame) -> DataFrame:
     """Latest state per job id: newest landing, its title, times seen, first and last fetch."""
-    landings = flat.dropDuplicates(["landing_seq"]).filter(_non_blank_id().isNotNull())
-    return landings.groupBy("job_id").agg(
+    landings = flat.filter(_non_blank_id().isNotNull()).select(
+        "job_id", "landing_seq", "fetched_at", trim_or_empty(F.col("job_title")).alias("title")
+    )
+    return landings.dropDuplicates(["landing_seq"]).groupBy("job_id").agg(
         F.max("landing_seq").alias("latest_landing_seq"),
-        F.max_by(trim_or_empty(F.col("job_title")), F.col("landing_seq")).alias("title"),
+        F.max_by("title", "landing_seq").alias("title"),
         F.count(F.lit(1)).alias("times_seen"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
 
 
-def skill_landing_stream(flat: DataFrame, rules: RuleSet) -> DataFrame:
-    """Landings mentioning each skill (copies collapsed by landing_seq)."""
-    mentions = skills_frame(flat.dropDuplicates(["landing_seq"]), "job_description", rules).select(
-        "landing_seq", F.explode("skills").alias("skill")
-    )
-    return mentions.groupBy("skill").agg(F.count(F.lit(1)).alias("landings"))
-
+def _landing_and_posting() -> Column:
+    """What a landing counts towards: itself, and its posting if it has an id."""
+    landing = F.struct(F.lit("landing").alias("kind"), F.col("landing_seq").cast("string").alias("id"))
+    posting = F.struct(F.lit("posting").alias("kind"), _non_blank_id().alias("id"))
+    return F.inline(F.array(landing, posting))
 
-def skill_posting_stream(flat: DataFrame, rules: RuleSet) -> DataFrame:
-    """Distinct postings mentioning each skill, kept distinct by stateful de-duplication."""
-    mentions = skills_frame(flat.filter(_non_blank_id().isNotNull()), "job_description", rules).select(
-        "job_id", F.explode("skills").alias("skill")
-    )
-    return mentions.dropDuplicates(["skill", "job_id"]).groupBy("skill").agg(F.count(F.lit(1)).alias("postings"))
 
+def skill_mention_stream(flat: DataFrame, rules: RuleSet) -> DataFrame:
+    """Distinct postings and landings mentioning each skill.
 
-def _week(col):
-    return F.date_trunc("week", col)
+    Texts are scanned where they are read; only skills and ids are shuffled.
+    """
+    found = skills_frame(flat.select("landing_seq", "job_id", "job_description"), "job_description", rules)
+    mentions = found.select("landing_seq", "job_id", F.explode("skills").alias("skill")).select("skill", _landing_and_posting())
+    counted = mentions.filter("id IS NOT NULL").dropDuplicates(["skill", "kind", "id"])
+    return counted.groupBy("skill").agg(
+        F.count_if(F.col("kind") == "posting").alias("postings"), F.count_if(F.col("kind") == "landing").alias("landings")
+    )
 
 
 def weekly_landing_stream(flat: DataFrame) -> DataFrame:
-    """Landings and landings with pay per search and fetch week."""
+    """Landings, distinct job ids and landings with pay per search and fetch week."""
     has_pay = (trim_or_empty(F.col("job_min_salary")) != "") | (trim_or_empty(F.col("job_max_salary")) != "")
-    landings = flat.dropDuplicates(["landing_seq"])
-    return landings.groupBy("search_query", _week(F.col("fetched_at")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("landings"), F.count_if(has_pay).alias("with_salary")
+    week = F.date_trunc("week", F.col("fetched_at"))
+    rows = flat.select("search_query", week.alias("week_start"), has_pay.alias("has_pay"), _landing_and_posting())
+    counted = rows.filter("id IS NOT NULL").dropDuplicates(["search_query", "week_start", "kind", "id"])
+    landing = F.col("kind") == "landing"
+    return counted.groupBy("search_query", "week_start").agg(
+        F.count_if(landing).alias("landings"), F.count_if(~landing).alias("distinct_jobs"),
+        F.count_if(landing & F.col("has_pay")).alias("with_salary"),
     )
 
 
-def weekly_job_stream(flat: DataFrame) -> DataFrame:
-    """Distinct job ids per search and fetch week."""
-    rows = flat.select(
-        "search_query", _week(F.col("fetched_at")).alias("week_start"), _non_blank_id().alias("job_id")
-    ).filter(F.col("job_id").isNotNull())
-    return rows.dropDuplicates(["search_query", "week_start", "job_id"]).groupBy("search_query", "week_start").agg(
-        F.count(F.lit(1)).alias("distinct_jobs")
-    )
-
-
-POSTING_STATE_SCHEMA = (
-    "job_id string, latest_landing_seq bigint, title string, times_seen bigint, "
-    "first_fetched_at timestamp, last_fetched_at timestamp"
-)
+def _run(
+    spark: SparkSession, source: str, view: Callable[[DataFrame], DataFrame], keys: list[str], out_dir: str, checkpoint: str
+) -> DataFrame:
+    """Consume all files landed so far, then return the view's rows."""
+    stream = view(read_flat_stream(state_on_disk(spark), source))
+    run_updates(stream, keys, out_dir, checkpoint).awaitTermination()
+    return latest_result(spark, out_dir, stream.schema, keys)
 
 
 def run_posting_state(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
-    q = run_complete(posting_state_stream(read_flat_stream(spark, source)), out_dir, checkpoint)
-    q.awaitTermination()
-    return latest_result(spark, out_dir, POSTING_STATE_SCHEMA)
+    return _run(spark, source, posting_state_stream, ["job_id"], out_dir, checkpoint)
 
 
 def run_skill_mentions(spark: SparkSession, source: str, rules: RuleSet, out_dir: str, checkpoint: str) -> DataFrame:
-    flat = read_flat_stream(spark, source)
-    q1 = run_complete(skill_landing_stream(flat, rules), f"{out_dir}/landings", f"{checkpoint}/landings")
-    q2 = run_complete(skill_posting_stream(flat, rules), f"{out_dir}/postings", f"{checkpoint}/postings")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    landings = latest_result(spark, f"{out_dir}/landings", "skill string, landings bigint")
-    postings = latest_result(spark, f"{out_dir}/postings", "skill string, postings bigint")
-    return landings.join(postings, "skill", "left").select(
-        "skill", F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings"), "landings"
-    )
+    return _run(spark, source, lambda flat: skill_mention_stream(flat, rules), ["skill"], out_dir, checkpoint)
 
 
 def run_weekly_landings(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
-    flat = read_flat_stream(spark, source)
-    q1 = run_complete(weekly_landing_stream(flat), f"{out_dir}/landings", f"{checkpoint}/landings")
-    q2 = run_complete(weekly_job_stream(flat), f"{out_dir}/jobs", f"{checkpoint}/jobs")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    landings = latest_result(
-        spark, f"{out_dir}/landings", "search_query string, week_start timestamp, landings bigint, with_salary bigint"
-    )
-    jobs = latest_result(spark, f"{out_dir}/jobs", "search_query string, week_start timestamp, distinct_jobs bigint")
-    cond = F.col("l.search_query").eqNullSafe(F.col("j.search_query")) & (F.col("l.week_start") == F.col("j.week_start"))
-    return landings.alias("l").join(jobs.alias("j"), cond, "left").select(
-        F.col("l.search_query").alias("search_query"), F.col("l.week_start").alias("week_start"),
-        F.col("l.landings").alias("landings"),
-        F.coalesce(F.col("j.distinct_jobs"), F.lit(0)).cast("bigint").alias("distinct_jobs"),
-        F.col("l.with_salary").alias("with_salary"),
-    )
+    return _run(spark, source, weekly_landing_stream, ["search_query", "week_start"], out_dir, checkpoint)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from mizan.functions.rules import RuleSet
+from mizan.functions.text import trim_or_empty
 from mizan.sources.tables import read_table
 from mizan.streaming import feeds
 from tests.compare import rows_of_spark
@@ -29,27 +30,45 @@ def test_posting_state_survives_restart_and_redelivery(spark, sf001):
     rows = flat.dropDuplicates(["landing_seq"]).filter(F.trim(F.coalesce("job_id", F.lit(""))) != "")
     want = rows.groupBy("job_id").agg(
         F.max("landing_seq").alias("latest_landing_seq"),
-        F.max_by(F.trim(F.coalesce("job_title", F.lit(""))), "landing_seq").alias("title"),
+        F.max_by(trim_or_empty(F.col("job_title")), F.col("landing_seq")).alias("title"),
         F.count(F.lit(1)).alias("times_seen"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    cols = ["job_id", "latest_landing_seq", "times_seen", "first_fetched_at", "last_fetched_at"]
-    assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
-def test_weekly_landings_split_equals_whole(spark, sf001):
+def _in_two_runs(spark, flat, run):
+    """A view's rows after a stop between two landings, the second of which repeats some rows."""
+    landing, out, ckpt = (tempfile.mkdtemp(prefix=f"mizan-{name}-") for name in ("landing", "out", "ckpt"))
+    _land(flat.filter("landing_seq % 2 = 0"), landing, "part-a")
+    run(f"{landing}/part-*", out, ckpt)
+    _land(flat.filter("landing_seq % 2 = 1 OR landing_seq % 6 = 0"), landing, "part-b")
+    return rows_of_spark(run(f"{landing}/part-*", out, ckpt))
+
+
+def test_weekly_landings_survive_restart_and_redelivery(spark, sf001):
     flat = read_table(spark, sf001, "feed_flat")
-    landing = tempfile.mkdtemp(prefix="mizan-landing-")
-    _land(flat.filter(F.col("landing_seq") % 2 == 0), landing, "part-a")
-    _land(flat.filter(F.col("landing_seq") % 2 == 1), landing, "part-b")
-    split = feeds.run_weekly_landings(
-        spark, f"{landing}/part-*", tempfile.mkdtemp(prefix="mizan-out-"), tempfile.mkdtemp(prefix="mizan-ckpt-")
+    rows = flat.dropDuplicates(["landing_seq"]).withColumns(
+        {
+            "week_start": F.date_trunc("week", "fetched_at"),
+            "id": F.when(trim_or_empty(F.col("job_id")) != "", F.col("job_id")),
+            "pay": trim_or_empty(F.concat_ws("", "job_min_salary", "job_max_salary")) != "",
+        }
     )
-    whole = feeds.run_weekly_landings(
-        spark, f"{sf001}/feed_flat.parquet", tempfile.mkdtemp(prefix="mizan-out-"), tempfile.mkdtemp(prefix="mizan-ckpt-")
+    want = rows.groupBy("search_query", "week_start").agg(F.count(F.lit(1)), F.count_distinct("id"), F.count_if("pay"))
+    got = _in_two_runs(spark, flat, lambda source, out, ckpt: feeds.run_weekly_landings(spark, source, out, ckpt))
+    assert got == rows_of_spark(want)
+
+
+def test_skill_mentions_survive_restart_and_redelivery(spark, sf0001):
+    rules = RuleSet.from_table(read_table(spark, sf0001, "rule_terms"))
+    whole = feeds.run_skill_mentions(
+        spark, f"{sf0001}/feed_flat.parquet", rules, tempfile.mkdtemp(prefix="mizan-out-"), tempfile.mkdtemp(prefix="mizan-ckpt-")
     )
-    assert rows_of_spark(split) == rows_of_spark(whole)
+    flat = read_table(spark, sf0001, "feed_flat")
+    got = _in_two_runs(spark, flat, lambda source, out, ckpt: feeds.run_skill_mentions(spark, source, rules, out, ckpt))
+    assert got == rows_of_spark(whole)
 
 
 def test_skill_mentions_count_distinct_postings(spark, sf001):
