@@ -19,7 +19,7 @@ NESTED_SOURCE = "adzuna"
 NESTED_ID_PREFIX = "adzuna_"
 
 CONFORMED_COLUMNS = [
-    "job_id", "source", "title", "company", "city", "employment_type", "remote", "description",
+    "job_id", "source", "title", "company", "city", "employment_type", "remote",
     "salary_min", "salary_max", "salary_currency", "posted_at", "apply_link", "emirate",
     "emirate_source", "landing_seq",
 ]
@@ -111,18 +111,17 @@ def with_region(df: DataFrame, rules: RuleSet) -> DataFrame:
 def conform_flat_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Flat feed to the common posting shape, one row per job_id.
 
-    Each id keeps its row with the smallest landing_seq. The rows are
-    narrowed to the landing order before the shuffle and the region is
-    resolved after it, on surviving rows only.
+    Each id keeps its row with the smallest landing_seq. The region is resolved
+    where each landing is read, so the description is never shuffled.
     """
-    first = first_row_per_key(flat_shape(raw), ["job_id"], [F.col("landing_seq")])
-    return with_region(first, rules).select(*CONFORMED_COLUMNS)
+    landings = with_region(flat_shape(raw), rules).select(*CONFORMED_COLUMNS)
+    return first_row_per_key(landings, ["job_id"], [F.col("landing_seq")])
 
 
 def conform_nested_feed(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Nested feed to the common posting shape, one row per prefixed job_id."""
-    first = first_row_per_key(nested_shape(raw), ["job_id"], [F.col("landing_seq")])
-    return with_region(first, rules).select(*CONFORMED_COLUMNS)
+    landings = with_region(nested_shape(raw), rules).select(*CONFORMED_COLUMNS)
+    return first_row_per_key(landings, ["job_id"], [F.col("landing_seq")])
 
 
 def source_rank(source: Column) -> Column:

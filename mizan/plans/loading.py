@@ -29,7 +29,7 @@ def _ctx(run_id: str = RUN_ID) -> pipeline.RunContext:
 
 
 def _validated_flat(spark: SparkSession, data_dir: str) -> quality.Validated:
-    return quality.validate_landings(read_table(spark, data_dir, "feed_flat"))
+    return quality.validate_landings(read_table(spark, data_dir, "feed_flat").drop("job_description"))
 
 
 def validate_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +54,20 @@ def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def flat_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loadable batch from flat-feed landings: validated, typed, classified, salaried."""
-    v = _validated_flat(spark, data_dir)
     rules = RuleSet.from_table(read_table(spark, data_dir, "rule_terms"))
     rates = salary.fx_rate_map(fx_rate_table(spark, read_table(spark, data_dir, "fx_rates")))
-    rows = quality.coerce_landings(v.rows).withColumns(
+    feed = read_table(spark, data_dir, "feed_flat").withColumn("_city", trim_or_empty(F.col("job_city")))
+    # Texts are scanned where they are read and dropped before validation shuffles the rows.
+    classified = classify.classify_frame(feed, rules, "job_title", "job_description", "_city").drop("job_description")
+    rows = quality.coerce_landings(quality.validate_landings(classified).rows).withColumns(
         {
             "source": F.lit(conform.FLAT_SOURCE),
             "title": trim_or_empty(F.col("job_title")),
             "company": trim_ws(F.col("employer_name")),
-            "_city": trim_or_empty(F.col("job_city")),
             "_currency": conform.posting_currency(F.col("job_salary_currency")),
         }
     )
     rows = salary.with_monthly_salary(rows, "job_min_salary", "job_max_salary", "_currency", rates)
-    rows = classify.classify_frame(rows, rules, "job_title", "job_description", "_city")
     return rows.withColumns(
         {
             "salary_source": salary.label_salary_source(F.col("salary_aed_monthly")),
@@ -140,8 +140,8 @@ def upsert_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_skill_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = RuleSet.from_table(read_table(spark, data_dir, "rule_terms"))
-    rows = classify.skills_frame(_validated_flat(spark, data_dir).rows, "job_description", rules)
-    incoming = rows.select("job_id", F.explode("skills").alias("skill"))
+    found = classify.skills_frame(read_table(spark, data_dir, "feed_flat"), "job_description", rules).drop("job_description")
+    incoming = quality.validate_landings(found).rows.select("job_id", F.explode("skills").alias("skill"))
     existing = read_table(spark, data_dir, "job_skills").select("job_id", "skill")
     replaced = warehouse.replace_skill_tags(existing, incoming)
     path = warehouse.write_new_version(replaced, new_run_dir(spark, "job_skills"))

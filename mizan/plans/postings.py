@@ -88,8 +88,10 @@ def dedup_by_content_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    landings = _landings(spark, data_dir).withColumn("_city", trim_or_empty(F.col("job_city")))
-    return classify.classify_frame(landings, _rules(spark, data_dir), "job_title", "job_description", "_city")
+    """One row per landing with its classes; texts are scanned and dropped before copies are removed."""
+    feed = read_table(spark, data_dir, "feed_flat").withColumn("_city", trim_or_empty(F.col("job_city")))
+    classified = classify.classify_frame(feed, _rules(spark, data_dir), "job_title", "job_description", "_city")
+    return conform.distinct_landings(classified.drop("job_description"))
 
 
 def resolve_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
