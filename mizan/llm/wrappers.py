@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -41,6 +42,7 @@ INLINE = frozenset(
 )
 # An opening tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDED = frozenset().union(*ENDS.values())
 SCOPES = frozenset("ul ol dl table select html body".split())
 BLOCKS = frozenset(
     "address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -53,73 +55,155 @@ SURROUNDING_WORDS = frozenset(
     "cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notification popup promo "
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Discussion of an article, however long, is not the article.
+DISCUSSION = frozenset("comment comments disqus".split())
+# Parts of a page are often named by compound ids; on other elements these are anchors made from headings.
+PARTS = frozenset("div ul ol table".split())
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+# Class names such as has-sidebar tell what an element holds, not what it is.
+STATE = re.compile("(?:has|with|without|no|is)[-_]")
+# Blocks whose class tells templates apart; on list items and paragraphs it often marks the current entry.
+CLASSED = frozenset("div section ul ol dl table".split())
 MAX_DEPTH = 150
+# Text that a page marks as its article outweighs other text when its main body is looked for.
+MARKED_WEIGHT = 10
+
+
+class Region:
+    """The text of a page, or of an element in it that seems to surround the article, without regions inside."""
+
+    __slots__ = ("chars", "element", "parent")
+
+    def __init__(self, element: Element, parent: Region | None = None):
+        self.chars = 0
+        self.element = element
+        self.parent = parent
 
 
 class Element:
-    """An element of a page: name, whether it surrounds the article, and its children and text in order."""
+    """An element of a page: name, key among its siblings, whether it surrounds the article, and its content in order."""
 
-    __slots__ = ("content", "name", "outside")
+    __slots__ = ("content", "key", "name", "outside", "region", "weight")
 
-    def __init__(self, name: str, outside: bool = False):
+    def __init__(self, name: str, key: str = "", outside: bool = False):
         self.name = name
+        self.key = key or name
         self.outside = outside
         self.content: list[Element | str] = []
+        self.region: Region | None = None
+        self.weight = 1
 
 
-def _surrounds(name: str, attributes: str) -> bool:
+def _named(attributes: str) -> list[tuple[str, str]]:
+    """(attribute, name) for each class, id and role."""
+    found = ATTRIBUTE.findall(attributes) if "=" in attributes else []
+    return [(a.lower(), n) for a, value in found for n in value.strip("\"'").lower().split()]
+
+
+def _surrounds(name: str, named: list[tuple[str, str]]) -> str:
+    """'surely' or 'maybe' if an element's name, class, id or role marks what surrounds an article; else ''."""
     if name in SURROUNDING:
-        return True
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    words = re.findall("[a-z]+", " ".join(ATTRIBUTE.findall(attributes)).lower())
-    return not SURROUNDING_WORDS.isdisjoint(words)
+        return "maybe" if name == "form" else "surely"
+    if name in ("html", "body", "article", "main") or name in HEADINGS or name in INLINE:
+        return ""
+    out = ""
+    for attribute, n in named:
+        if n in DISCUSSION:
+            return "surely"
+        if n in SURROUNDING_WORDS:
+            out = "maybe"
+        elif (attribute != "id" or name in PARTS) and not STATE.match(n):
+            if not SURROUNDING_WORDS.isdisjoint(re.findall("[a-z]+", n)):
+                out = "maybe"
+    return out
+
+
+def _key(name: str, named: list[tuple[str, str]]) -> str:
+    """Name and classes; classes with digits number single elements and are left out."""
+    if name not in CLASSED or not named:
+        return name
+    classes = {n for a, n in named if a == "class" and not re.search("[0-9]", n)}
+    return ".".join([name, *sorted(classes)])
 
 
 def parse(page: str | None) -> Element:
     """The element tree of a page; unclosed elements end where their parent or next sibling demands.
 
+    An element that seems to surround the article does not if it holds the main body of text.
     Elements nested deeper than MAX_DEPTH count as part of their ancestor there.
     """
     root = Element("page")
+    root.region = Region(root)
+    regions = [root.region]
     stack = [root]
+    # Places in the stack of elements that matter to those after them, and how many of each name are open.
+    borders: list[int] = []
+    is_open: Counter[str] = Counter()
     at = 0
     page = page or ""
+
+    def end(i: int) -> None:
+        for e in stack[i:]:
+            is_open[e.name] -= 1
+        del stack[i:]
+        while borders and borders[-1] >= i:
+            borders.pop()
+
+    def add(text: str) -> None:
+        here = stack[-1]
+        here.content.append(html.unescape(text))
+        if here.region is not None:
+            here.region.chars += here.weight * len(text.strip())
+
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            stack[-1].content.append(html.unescape(page[at : m.start()]))
+            add(page[at : m.start()])
         at = m.end()
         name = m["name"]
         if name is None:
             continue
         name = name.lower()
         if m["close"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name == name:
-                    del stack[i:]
-                    break
+            if is_open[name]:
+                end(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
             continue
         if name in ("br", "hr"):
             stack[-1].content.append("\n")
         if name in VOID:
             continue
-        if name in BLOCKS:
-            ended = {"p"} | ENDS.get(name, set())
-        else:
-            ended = ENDS.get(name, set())
-        for i in range(len(stack) - 1, 0, -1):
+        ended = ENDS.get(name, set()) | ({"p"} if name in BLOCKS else set())
+        first = None
+        for i in reversed(borders) if ended else ():
             if stack[i].name in ended:
-                del stack[i:]
-                break
-            if stack[i].name in SCOPES or stack[i].name in BLOCKS:
+                first = i
+            elif stack[i].name in SCOPES or stack[i].name in BLOCKS:
                 break
+        if first is not None:
+            end(first)
+        named = _named(m["attributes"])
+        surrounds = _surrounds(name, named)
+        parent = stack[-1]
+        element = Element(name, _key(name, named), bool(surrounds))
+        element.weight = MARKED_WEIGHT if name in ("article", "main") else parent.weight
+        # Links lead elsewhere, so their text does not tell where the article is.
+        if surrounds != "surely" and name != "a":
+            element.region = parent.region
+            if surrounds and parent.region is not None:
+                element.region = Region(element, parent.region)
+                regions.append(element.region)
         if len(stack) < MAX_DEPTH:
-            element = Element(name, _surrounds(name, m["attributes"]))
-            stack[-1].content.append(element)
+            parent.content.append(element)
+            if name in BLOCKS or name in SCOPES or name in ENDED:
+                borders.append(len(stack))
             stack.append(element)
+            is_open[name] += 1
     if at < len(page):
-        stack[-1].content.append(html.unescape(page[at:]))
+        add(page[at:])
+    body: Region | None = max(regions, key=lambda r: r.chars)
+    while body is not None:
+        body.element.outside = False
+        body = body.parent
     return root
 
 

@@ -50,3 +50,16 @@ def test_pages_of_hosts(spark):
 
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def _texts(spark, page_of, n=4):
+    rows = [(i, f"https://c.example/{i}", page_of(i)) for i in range(n)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_element_that_seems_to_surround_holds_the_article(spark):
+    inner = "<h2 id='related-work'>Related {0}</h2><p>Body {0}</p>"
+    marked = f"<div id='page' class='site has-sidebar'><article>{inner}</article><div class=sidebar>Side {{0}}</div></div>"
+    unmarked = f"<form><div class='page sidebar-left'><div>{inner}</div><div class=sidebar>Side {{0}}</div></div></form><div class=ad>Buy</div>"
+    for page in (marked, unmarked):
+        assert _texts(spark, page.format) == [f"Related {i} Body {i}" for i in range(4)]
