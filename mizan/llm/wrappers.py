@@ -281,16 +281,10 @@ def expression(wrapper: dict, name: str = "page") -> str:
     return f"<{name}>{slot}{''.join(parts)}</{name}>"
 
 
-def _mass(wrapper: dict, slots_only: bool) -> int:
-    own = wrapper["chars"] if wrapper["text"] == "*" or not slots_only else 0
-    return own + sum(_mass(w, slots_only) for w in wrapper["inside"].values())
-
-
 def content_path(wrapper: dict) -> str:
     """Path of the element that holds the article.
 
-    An article or main element if the wrapper has one; else the deepest element
-    that holds most of the text that differs between pages.
+    An article or main element if the wrapper has one; else '', the whole page.
     """
     for wanted in ("article", "main"):
         level = [([], wrapper)]
@@ -299,18 +293,7 @@ def content_path(wrapper: dict) -> str:
             if found:
                 return "/".join(min(found))
             level = [([*path, name], own) for path, w in level for name, own in w["inside"].items()]
-    slots_only = _mass(wrapper, True) > 0
-    path: list[str] = []
-    here = wrapper
-    while here["inside"]:
-        total = _mass(here, slots_only)
-        name, best = max(sorted(here["inside"].items()), key=lambda kv: _mass(kv[1], slots_only))
-        # A repeated element is a block of the article, not its container.
-        if best["many"] or name in ("p", "h1", "h2", "h3") or _mass(best, slots_only) < 0.7 * total:
-            break
-        path.append(name)
-        here = best
-    return "/".join(path)
+    return ""
 
 
 def extract(page: str | None, path: str) -> str:

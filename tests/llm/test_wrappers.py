@@ -63,3 +63,9 @@ def test_element_that_seems_to_surround_holds_the_article(spark):
     unmarked = f"<form><div class='page sidebar-left'><div>{inner}</div><div class=sidebar>Side {{0}}</div></div></form><div class=ad>Buy</div>"
     for page in (marked, unmarked):
         assert _texts(spark, page.format) == [f"Related {i} Body {i}" for i in range(4)]
+
+
+def test_title_and_intro_beside_the_body(spark):
+    page = "<div><h1>Title {0}</h1><p>Intro {0}</p><div><p>A first long paragraph of text {0}</p><p>A second long paragraph of text {0}</p></div></div>"
+    expected = "Title {0} Intro {0} A first long paragraph of text {0} A second long paragraph of text {0}"
+    assert _texts(spark, page.format) == [expected.format(i) for i in range(4)]
