@@ -5,9 +5,10 @@ expression over their elements: starting from one page, every other page of the
 host is aligned with it, and each mismatch is resolved by generalising. An
 element that some pages lack becomes optional (?), one that occurs several times
 in its parent becomes repeated (+), and text that differs becomes a slot.
-Aligning is associative, so tasks fold their own pages first and only one small
-wrapper per host leaves a task. The wrapper's slots then tell which element of
-the host's pages holds the article.
+Siblings are told apart by name and class; the texts of equal ones are kept as a
+set, so aligning is associative, tasks fold their own pages first and only one
+small wrapper per host leaves a task. Where pages do not mark their article,
+text that the wrapper holds fixed belongs to the template and the slots are the article.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 import xxhash
@@ -207,103 +207,182 @@ def parse(page: str | None) -> Element:
     return root
 
 
-def text_of(element: Element) -> str:
-    """Text of an element without what surrounds the article; white space and block borders give one space."""
-    parts: list[str] = []
+def _blocks(top: Element) -> Iterator[Element | str | None]:
+    """What `top` holds in page order, without what surrounds the article.
 
-    def collect(e: Element) -> None:
-        block = e.name not in INLINE
-        if block:
-            parts.append(" ")
-        for c in e.content:
-            if isinstance(c, str):
-                parts.append(c)
+    Gives an element where a block starts, None where it ends, and the text
+    between block borders with single spaces. Inline elements belong to the text around them.
+    """
+    parts: list[str] = []
+    waiting: list[Element | str | None] = top.content[::-1]
+    while waiting:
+        c = waiting.pop()
+        if isinstance(c, str):
+            parts.append(c)
+        elif c is not None and c.name in INLINE:
+            waiting.extend(c.content[::-1])
+        else:
+            text = " ".join("".join(parts).split())
+            parts = []
+            if text:
+                yield text
+            if c is None:
+                yield None
             elif not c.outside:
-                collect(c)
-        if block:
-            parts.append(" ")
+                yield c
+                waiting.append(None)
+                waiting.extend(c.content[::-1])
+    text = " ".join("".join(parts).split())
+    if text:
+        yield text
 
-    collect(element)
-    return " ".join("".join(parts).split())
 
+def _hash(text: str, place: int) -> int:
+    """Signed 64-bit hash of a text or key at a place, itself such a hash."""
+    value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), place & (1 << 64) - 1)
+    return value - (1 << 64) if value >> 63 else value
 
-def wrapper_of(element: Element) -> dict:
-    """A page's own wrapper: how often each element stands in its parent, its text's length and hash.
 
-    Inline elements belong to the text around them.
+def text_of(element: Element, fixed: Collection[int] = ()) -> str:
+    """Text of an element without what surrounds the article; white space and block borders give one space.
+
+    `fixed` has the template's texts as `fixed_texts` gives them, for the whole page.
     """
-    out = {"pages": 1, "many": False, "chars": 0, "text": None, "inside": {}}
-    texts: list[str] = []
-
-    def visit(e: Element, in_link: bool) -> None:
-        for c in e.content:
-            if isinstance(c, str):
-                if not in_link and not c.isspace():
-                    texts.append(c)
-            elif c.name in INLINE:
-                visit(c, in_link or c.name == "a")
-            elif not c.outside:
-                own = wrapper_of(c)
-                known = out["inside"].get(c.name)
-                if known is None:
-                    out["inside"][c.name] = own
-                else:
-                    out["inside"][c.name] = aligned(known, own) | {"pages": 1, "many": True}
-
-    visit(element, False)
-    if texts:
-        out["chars"] = sum(map(len, texts))
-        out["text"] = xxhash.xxh32_hexdigest("".join(texts).encode("utf-8", "replace"))
+    if not len(fixed):
+        return " ".join(c for c in _blocks(element) if isinstance(c, str))
+    known = set(fixed)
+    places = [0]
+    texts = []
+    for c in _blocks(element):
+        if c is None:
+            places.pop()
+        elif isinstance(c, Element):
+            places.append(_hash(c.key, places[-1]))
+        elif _hash(c, places[-1]) not in known:
+            texts.append(c)
+    return " ".join(texts)
+
+
+def wrapper_of(element: Element) -> list[dict]:
+    """A page's own wrapper: its elements, parents first, with the hashes of their texts.
+
+    Equal siblings are one repeated element.
+    """
+    nodes = [{"parent": -1, "key": element.key, "pages": int(bool(element.content)), "many": False, "texts": None}]
+    at = {}
+    places = [0]
+    # Node and number of each open element; equal numbers mean the same parent.
+    path = [(0, 0)]
+    last_parent = {}
+    page = xxhash.xxh64()
+    for count, c in enumerate(_blocks(element), 1):
+        if c is None:
+            path.pop()
+            continue
+        here, number = path[-1]
+        if isinstance(c, str):
+            text = _hash(c, places[here])
+            page.update(text.to_bytes(8, "little", signed=True))
+            nodes[here]["texts"] = nodes[here]["texts"] or {}
+            nodes[here]["texts"][text] = None
+            continue
+        node = at.setdefault((here, c.key), len(nodes))
+        if node == len(nodes):
+            nodes.append({"parent": here, "key": c.key, "pages": 1, "many": False, "texts": None})
+            places.append(_hash(c.key, places[here]))
+        elif last_parent[node] == number:
+            nodes[node]["many"] = True
+        last_parent[node] = number
+        path.append((node, count))
+    for node in nodes:
+        node["texts"] = node["texts"] and sorted(node["texts"])
+        node |= {"slot": False, "page": page.hexdigest()}
+    return nodes
+
+
+def aligned(*wrappers: list[dict]) -> list[dict]:
+    """The smallest wrapper that fits what any of the wrappers fits."""
+    out: list[dict] = []
+    at: dict[tuple[int, str], int] = {}
+    for wrapper in wrappers:
+        places: list[int] = []
+        for own in wrapper:
+            parent = places[own["parent"]] if places else -1
+            place = at.setdefault((parent, own["key"]), len(out))
+            places.append(place)
+            if place == len(out):
+                out.append(own | {"parent": parent})
+                continue
+            known = out[place]
+            known["pages"] += own["pages"]
+            known["many"] |= own["many"]
+            known["slot"] |= own["slot"] or known["texts"] != own["texts"]
+            if known["texts"] != own["texts"]:
+                known["texts"] = sorted(set(known["texts"] or ()) & set(own["texts"] or ()))
+            if known["page"] != own["page"]:
+                known["page"] = "*"
     return out
 
 
-def aligned(a: dict, b: dict) -> dict:
-    """The smallest wrapper that fits what either wrapper fits."""
-    inside = dict(a["inside"])
-    for name, own in b["inside"].items():
-        inside[name] = aligned(inside[name], own) if name in inside else own
-    return {
-        "pages": a["pages"] + b["pages"],
-        "many": a["many"] or b["many"],
-        "chars": a["chars"] + b["chars"],
-        "text": a["text"] if a["text"] == b["text"] else "*",
-        "inside": inside,
-    }
-
-
-def expression(wrapper: dict, name: str = "page") -> str:
+def expression(wrapper: list[dict]) -> str:
     """A wrapper as a regular expression over elements; # is a text slot."""
-    slot = "" if wrapper["text"] is None else "#" if wrapper["text"] == "*" else "text"
-    parts = []
-    for child, own in sorted(wrapper["inside"].items()):
-        mark = ("+" if own["many"] else "") or ("?" if own["pages"] < wrapper["pages"] else "")
-        parts.append(f"({expression(own, child)}){mark}" if mark else expression(own, child))
-    return f"<{name}>{slot}{''.join(parts)}</{name}>"
+    inside: list[list[int]] = [[] for _ in wrapper]
+    for i, node in enumerate(wrapper[1:], 1):
+        inside[node["parent"]].append(i)
+    parts: list[str] = []
+    waiting: list[int | str] = [0]
+    while waiting:
+        i = waiting.pop()
+        if isinstance(i, str):
+            parts.append(i)
+            continue
+        node = wrapper[i]
+        optional = i > 0 and node["pages"] < wrapper[node["parent"]]["pages"]
+        mark = "+" if node["many"] else "?" if optional else ""
+        slot = "#" if node["slot"] else "text" if node["texts"] else ""
+        parts.append(f"{'(' if mark else ''}<{node['key']}>{slot}")
+        waiting.append(f"</{node['key']}>{')' if mark else ''}{mark}")
+        waiting.extend(sorted(inside[i], key=lambda k: wrapper[k]["key"], reverse=True))
+    return "".join(parts)
+
+
+def content_path(wrapper: list[dict]) -> str:
+    """Path of the article element nearest to the root, or else of the main element; '' without either."""
+    depths = [0]
+    for node in wrapper[1:]:
+        depths.append(depths[node["parent"]] + 1)
+    for wanted in ("article", "main"):
+        found = [i for i, node in enumerate(wrapper) if node["key"] == wanted]
+        least = min((depths[i] for i in found), default=0)
+        paths = []
+        for i in found:
+            if depths[i] == least:
+                path = []
+                while i > 0:
+                    path.append(wrapper[i]["key"].split(".")[0])
+                    i = wrapper[i]["parent"]
+                paths.append("/".join(path[::-1]))
+        if paths:
+            return min(paths)
+    return ""
 
 
-def content_path(wrapper: dict) -> str:
-    """Path of the element that holds the article.
+def fixed_texts(wrapper: list[dict]) -> list[int]:
+    """Hashes of the texts that belong to the template, each with its place.
 
-    An article or main element if the wrapper has one; else '', the whole page.
+    These are the same on all pages that have their element. Copies of one page
+    do not tell template from article, nor do elements that most pages lack.
     """
-    for wanted in ("article", "main"):
-        level = [([], wrapper)]
-        while level:
-            found = [path for path, _ in level if path and path[-1] == wanted]
-            if found:
-                return "/".join(min(found))
-            level = [([*path, name], own) for path, w in level for name, own in w["inside"].items()]
-    return ""
+    known = [n for n in wrapper if n["texts"] and n["page"] == "*" and 2 * n["pages"] >= wrapper[0]["pages"]]
+    return [t for n in known for t in n["texts"]]
 
 
-def extract(page: str | None, path: str) -> str:
-    """Text of all elements at `path`; without any, of the whole page."""
-    root = parse(page)
+def _elements_at(root: Element, path: str) -> list[Element]:
     found = [root]
-    for name in path.split("/") if path else []:
+    for name in path.split("/"):
         inner: list[Element] = []
         for e in found:
-            waiting = list(e.content)[::-1]
+            waiting = e.content[::-1]
             while waiting:
                 c = waiting.pop()
                 if isinstance(c, str) or c.outside:
@@ -313,7 +392,23 @@ def extract(page: str | None, path: str) -> str:
                 elif c.name in INLINE:
                     waiting.extend(c.content[::-1])
         found = inner
-    return " ".join(t for t in map(text_of, found or [root]) if t)
+    return found
+
+
+def extract(page: str | None, path: str, fixed: Collection[int] = ()) -> str:
+    """Text of all elements at `path`.
+
+    A page of another template is read at its own article or main element;
+    without any, its text is all that is not `fixed`.
+    """
+    root = parse(page)
+    found = _elements_at(root, path) if path else []
+    if not found:
+        own = content_path(wrapper_of(root))
+        found = _elements_at(root, own) if own else []
+    if not found:
+        return text_of(root, fixed)
+    return " ".join(t for t in map(text_of, found) if t)
 
 
 def host_of(url: Column) -> Column:
@@ -322,33 +417,34 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, wrapper, content_path) from all pages of each host."""
+    """(host, wrapper, content_path, fixed) from all pages of each host."""
 
     def folded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, dict] = {}
+        known: dict[str, list[dict]] = {}
         for batch in batches:
-            for host, page in zip(batch["host"], batch["html"]):
-                own = wrapper_of(parse(page))
-                known[host] = aligned(known[host], own) if host in known else own
+            for host, own in batch.groupby("host")["html"]:
+                pages = (wrapper_of(parse(page)) for page in own)
+                known[host] = aligned(known.get(host, []), *pages)
         part = TaskContext.get().partitionId() % 256
         if known:
             yield pd.DataFrame({"host": list(known), "part": part, "wrapper": [json.dumps(w) for w in known.values()]})
 
-    def merged(own: pd.DataFrame) -> dict:
-        return reduce(aligned, map(json.loads, sorted(own["wrapper"])))
+    def merged(own: pd.DataFrame) -> list[dict]:
+        return aligned(*map(json.loads, own["wrapper"]))
 
     def joined(own: pd.DataFrame) -> pd.DataFrame:
         return own.head(1).assign(wrapper=json.dumps(merged(own)))
 
     def finished(own: pd.DataFrame) -> pd.DataFrame:
         wrapper = merged(own)
-        return own.head(1)[["host"]].assign(wrapper=expression(wrapper), content_path=content_path(wrapper))
+        found = {"wrapper": expression(wrapper), "content_path": content_path(wrapper), "fixed": [fixed_texts(wrapper)]}
+        return own.head(1)[["host"]].assign(**found)
 
     read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     by_task = read.mapInPandas(folded, "host string, part int, wrapper string")
     # Two steps, so that a host found by very many tasks is not merged in one go.
     by_part = by_task.groupBy("host", "part").applyInPandas(joined, "host string, part int, wrapper string")
-    return by_part.groupBy("host").applyInPandas(finished, "host string, wrapper string, content_path string")
+    return by_part.groupBy("host").applyInPandas(finished, "host string, wrapper string, content_path string, fixed array<long>")
 
 
 def extract_main_text(
@@ -359,22 +455,24 @@ def extract_main_text(
     Returns one row per input row: page_id, url and text, in which character
     references are decoded and white space and block borders are one space. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out. Null and empty pages, and pages without an article,
+    comments are left out. An article or main element is taken whole otherwise; on
+    pages with neither, text that is the same on all pages of the host is left out too.
+    Null and empty pages, and pages without an article,
     give an empty text. Pages without a host share one wrapper. Repeated rows
     each give a row. Other columns are ignored. An empty table gives no rows.
     """
     checkpoint_dir(pages.sparkSession)
-    paths = infer_wrappers(pages, url_col, html_col).select("host", "content_path").checkpoint()
+    paths = infer_wrappers(pages, url_col, html_col).select("host", "content_path", "fixed").checkpoint()
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [extract(page, path) for page, path in zip(batch["html"], batch["content_path"])]
+            texts = [extract(*row) for row in zip(batch["html"], batch["content_path"], batch["fixed"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     read = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
         host_of(F.col(url_col)).alias("host"),
     )
-    return read.join(small_side(paths), "host").select("page_id", "url", "html", "content_path").mapInPandas(
+    return read.join(small_side(paths, "fixed"), "host").select("page_id", "url", "html", "content_path", "fixed").mapInPandas(
         extracted, "page_id long, url string, text string"
     )

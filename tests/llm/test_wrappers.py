@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mizan.llm.wrappers import aligned, content_path, expression, extract, extract_main_text, parse, wrapper_of
+from mizan.llm.wrappers import aligned, content_path, expression, extract, extract_main_text, fixed_texts, parse, wrapper_of
 
 TOP = "<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body>"
 
@@ -69,3 +69,19 @@ def test_title_and_intro_beside_the_body(spark):
     page = "<div><h1>Title {0}</h1><p>Intro {0}</p><div><p>A first long paragraph of text {0}</p><p>A second long paragraph of text {0}</p></div></div>"
     expected = "Title {0} Intro {0} A first long paragraph of text {0} A second long paragraph of text {0}"
     assert _texts(spark, page.format) == [expected.format(i) for i in range(4)]
+
+
+def test_template_text_is_left_out(spark):
+    page = "<div class='top'>menu</div><div class='story'>Story {0}</div><div class='legal'>imprint</div>"
+    for p in (page, page.replace(" class", " title")):
+        assert _texts(spark, p.format) == [f"Story {i}" for i in range(4)]
+    # A page alone, or copies of one, do not tell template from article.
+    assert _texts(spark, page.format, 1) == ["menu Story 0 imprint"]
+    assert _texts(spark, lambda i: page.format(7)) == ["menu Story 7 imprint"] * 4
+
+
+def test_wrappers_do_not_depend_on_grouping():
+    pages = [wrapper_of(parse(_without_article(i) + "<table><tr><td>x" * (i % 2))) for i in range(5)]
+    one = aligned(*pages)
+    two = aligned(aligned(*pages[3:]), aligned(*pages[:3][::-1]))
+    assert expression(one) == expression(two) and sorted(fixed_texts(one)) == sorted(fixed_texts(two))
