@@ -65,7 +65,6 @@ ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s
 STATE = re.compile("(?:has|with|without|no|is)[-_]")
 # Blocks whose class tells templates apart; on list items and paragraphs it often marks the current entry.
 CLASSED = frozenset("div section ul ol dl table".split())
-MAX_DEPTH = 150
 # Text that a page marks as its article outweighs other text when its main body is looked for.
 MARKED_WEIGHT = 10
 
@@ -131,7 +130,6 @@ def parse(page: str | None) -> Element:
     """The element tree of a page; unclosed elements end where their parent or next sibling demands.
 
     An element that seems to surround the article does not if it holds the main body of text.
-    Elements nested deeper than MAX_DEPTH count as part of their ancestor there.
     """
     root = Element("page")
     root.region = Region(root)
@@ -192,12 +190,11 @@ def parse(page: str | None) -> Element:
             if surrounds and parent.region is not None:
                 element.region = Region(element, parent.region)
                 regions.append(element.region)
-        if len(stack) < MAX_DEPTH:
-            parent.content.append(element)
-            if name in BLOCKS or name in SCOPES or name in ENDED:
-                borders.append(len(stack))
-            stack.append(element)
-            is_open[name] += 1
+        parent.content.append(element)
+        if name in BLOCKS or name in SCOPES or name in ENDED:
+            borders.append(len(stack))
+        stack.append(element)
+        is_open[name] += 1
     if at < len(page):
         add(page[at:])
     body: Region | None = max(regions, key=lambda r: r.chars)

@@ -85,3 +85,9 @@ def test_wrappers_do_not_depend_on_grouping():
     one = aligned(*pages)
     two = aligned(aligned(*pages[3:]), aligned(*pages[:3][::-1]))
     assert expression(one) == expression(two) and sorted(fixed_texts(one)) == sorted(fixed_texts(two))
+
+
+def test_deeply_nested_page(spark):
+    for around in ("<article>{}</article>", "<p>{}"):
+        page = "<div>" + around.format("<div>" * 200 + "Deep {0}<form>Mail</form>" + "</div>" * 200 + "<p>After {0}</p>") + "</div>"
+        assert _texts(spark, page.format) == [f"Deep {i} After {i}" for i in range(4)]
