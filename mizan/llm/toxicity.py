@@ -8,6 +8,7 @@ all grades, with an ordered threshold below each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ def telling_features(examples: DataFrame, min_evidence: float = 25.0, min_ratio:
     """Sorted buckets that toxic examples have `min_ratio` times as often as others.
 
     `min_evidence` is the least log-likelihood ratio (twice the gain in log
-    likelihood over equal rates), which keeps chance differences out.
+    likelihood over equal rates), which keeps chance differences out. Where toxic
+    examples are too few to reach it, a fifth of them, two at least, is enough
+    for a feature that no other example has.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,6 +45,9 @@ def telling_features(examples: DataFrame, min_evidence: float = 25.0, min_ratio:
         return np.array([], dtype=np.int64)
     counts = counts.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = texts["toxic"] / (texts["toxic"] + texts["other"])
+    # Half an example less, so that rounding does not decide.
+    enough = max(2, math.ceil(texts["toxic"] / 5)) - 0.5
+    min_evidence = min(min_evidence, -2 * enough * math.log(share))
     seen = F.col("toxic") + F.col("other")
     gain = F.col("toxic") * F.log(F.col("toxic") / (seen * share)) + F.when(
         F.col("other") > 0, F.col("other") * F.log(F.col("other") / (seen * (1 - share)))

@@ -49,6 +49,17 @@ def test_made_up_rows(spark):
         assert 0 <= r.severity <= 3
 
 
+def test_few_toxic_examples(spark):
+    rng = random.Random(8)
+    words = ["zzgrmpf", "qquxorn", "wyvklpt"]
+    # Each made-up word is in 4 of 12 toxic examples.
+    texts = [_text(rng, 30, [words[i % 3]] if i < 12 or i >= 300 else []) for i in range(330)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(96)], "doc_id long, toxic int")
+    graded = grade_toxicity(docs, labels).toPandas().set_index("doc_id").toxic
+    assert graded[300:].all() and graded[96:300].mean() < 0.05
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b " * 9 + " ".join(map(str, range(60))))], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
