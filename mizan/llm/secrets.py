@@ -2,9 +2,9 @@
 
 Patterns with a telling shape (assignments to password-like names, access key
 ids, long hexadecimal strings) always count. Opaque strings without such a shape
-are only candidates: their hashes are counted by distinct owner over the whole
-corpus, and those that few owners have are reported as live-looking credentials,
-while widely copied ones are taken for published examples.
+are only candidates: their hashes are counted by distinct owner and document over
+the whole corpus, and those that few owners have in few documents are reported as
+live-looking credentials, while widely copied ones are taken for published examples.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
+# A value in more documents than this is no owner's secret, even if all are of one owner.
+FEW_DOCUMENTS = 5
+
 SPAN = "struct<kind:string,start:long,end:long,value_hash:long>"
-FOUND_SCHEMA = f"doc_id long, owner string, spans array<{SPAN}>, candidates array<{SPAN}>"
+FOUND_SCHEMA = f"doc_id long, owner string, document long, spans array<{SPAN}>, candidates array<{SPAN}>"
 
 
 def _hash(value: str) -> int:
@@ -66,6 +69,7 @@ def find_spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
 def scan_secrets(
     docs: DataFrame,
     max_owners: int = 2,
+    max_documents: int = FEW_DOCUMENTS,
     id_col: str = "doc_id",
     text_col: str = "text",
     owner_col: str = "source",
@@ -73,11 +77,12 @@ def scan_secrets(
     """Find secrets in every text.
 
     Returns one row per input row: doc_id and spans, an array of (kind, start,
-    end, owners) by start, then kind. An opaque string is reported if at most
-    `max_owners` distinct owners have it; `owners` tells for every span how many
-    owners its value has in the whole corpus. Null and empty texts have no
+    end, owners, documents) by start, then kind. An opaque string is reported if at most
+    `max_owners` distinct owners have it in at most `max_documents` distinct
+    documents; `owners` and `documents` tell for every span how many
+    its value has in the whole corpus. Equal texts of one owner are one document. Null and empty texts have no
     spans. A null owner is one owner. Repeated rows each give a row and count
-    once as owners. Other input columns are ignored. An empty table gives no rows.
+    once. Other input columns are ignored. An empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
 
@@ -88,6 +93,7 @@ def scan_secrets(
             yield pd.DataFrame({
                 "doc_id": batch["doc"],
                 "owner": batch["owner"],
+                "document": [_hash(t or "") if spans or more else 0 for t, (spans, more) in zip(batch["text"], found)],
                 "spans": [[dict(zip(names, s)) for s in spans] for spans, _ in found],
                 "candidates": [[dict(zip(names, s)) for s in more] for _, more in found],
             })
@@ -99,29 +105,31 @@ def scan_secrets(
     )
     found = (
         read.mapInPandas(scanned, FOUND_SCHEMA)
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", F.concat("spans", "candidates").alias("all"))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "document", F.concat("spans", "candidates").alias("all"))
         .checkpoint()
     )
-    each = found.select("row", "owner", F.explode("all").alias("span"))
-    # One row per value and owner first, so that a value copied everywhere is small before it meets.
+    each = found.select("row", "owner", "document", F.explode("all").alias("span"))
+    # One row per value, owner and document first, then per value and owner, so that a value copied everywhere is small before it meets.
     owners = (
-        each.select("owner", F.col("span.value_hash").alias("value_hash"))
+        each.select("owner", "document", F.col("span.value_hash").alias("value_hash"))
         .distinct()
+        .groupBy("value_hash", "owner")
+        .agg(F.count(F.lit(1)).alias("documents"))
         .groupBy("value_hash")
-        .agg(F.count(F.lit(1)).alias("owners"))
+        .agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
     )
     order = F.array_position(F.lit(KINDS), F.col("span.kind"))
     judged = (
         each.withColumn("value_hash", F.col("span.value_hash"))
         .join(owners, "value_hash")
-        .filter((F.col("span.kind") != "opaque") | (F.col("owners") <= max_owners))
-        .select("row", F.struct("span.start", order.alias("order"), "span.kind", "span.end", "owners").alias("span"))
+        .filter((F.col("span.kind") != "opaque") | ((F.col("owners") <= max_owners) & (F.col("documents") <= max_documents)))
+        .select("row", F.struct("span.start", order.alias("order"), "span.kind", "span.end", "owners", "documents").alias("span"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("span")).alias("kept"))
     )
     spans = F.transform(
-        F.coalesce("kept", F.array()), lambda s: F.struct(s["kind"], s["start"], s["end"], s["owners"])
-    ).cast("array<struct<kind:string,start:long,end:long,owners:long>>")
+        F.coalesce("kept", F.array()), lambda s: F.struct(s["kind"], s["start"], s["end"], s["owners"], s["documents"])
+    ).cast("array<struct<kind:string,start:long,end:long,owners:long,documents:long>>")
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", spans.alias("spans"))
 
 
@@ -130,7 +138,7 @@ def span_digests(scans: DataFrame) -> DataFrame:
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (of the spans of
     these three kinds as kind:start:end, comma-joined), spans (all, likewise)
-    and n_owner_specific (spans whose value one owner has).
+    and n_owner_specific (spans whose value one owner has in few documents).
     """
 
     def written(spans):
@@ -144,7 +152,7 @@ def span_digests(scans: DataFrame) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
-        F.size(F.filter("spans", lambda s: s["owners"] == 1)).cast("long").alias("n_owner_specific"),
+        F.size(F.filter("spans", lambda s: (s["owners"] == 1) & (s["documents"] <= FEW_DOCUMENTS))).cast("long").alias("n_owner_specific"),
     )
 
 
