@@ -8,12 +8,15 @@ folder with vocabulary files, which every executor must see.
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.llm import (
     decontamination,
+    divergence,
+    minmax,
     packing,
     quality_density,
     quality_rules,
@@ -27,6 +30,8 @@ from mizan.llm import (
 
 SEQUENCE_LENGTH = 2048
 SHARDS = 16
+# What `source_divergence` returns, as SQL.
+SOURCE_DIVERGENCE_SQL = resources.files(__package__).joinpath("source_divergence.sql").read_text(encoding="utf-8")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +99,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of each document's toxicity."""
     return toxicity.grade_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets each source of a language apart: distances to the other sources and its favoured terms."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with nearly the same words that each one belongs to, and which one to keep."""
+    return minmax.similar_groups(_table(spark, data_dir, "documents"))
