@@ -1,10 +1,11 @@
 """Warehouse tables on Parquet: staging by run, merge, tag replacement, run ledger.
 
-Parquet has no MERGE or DELETE, so every change computes the new table as
-a DataFrame and writes it to a fresh folder that no earlier attempt has used.
+Parquet has no MERGE or DELETE, so every change computes new rows as a
+DataFrame and writes them to a fresh folder that no earlier attempt has used.
 A table on its own is read from its newest complete version. Tables that must
-change together are published together: one small file names the folder of
-each, and readers follow the newest such file. Nothing is ever written over its
+change together are cut into parts by a hash of the job id and published
+together: one small file names the folder of each part, and readers follow the
+newest such file. A change writes only the parts that it touches. Nothing is ever written over its
 own input, so a failed run leaves all tables as they were.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,41 +83,89 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-def write_unpublished(df: DataFrame, table_dir: str) -> str:
-    """Write df to a fresh folder that readers do not see before it is published."""
+def part_of(job_id: str, parts: int) -> Column:
+    """The part of a published table that holds a job's rows."""
+    return F.pmod(F.xxhash64(job_id), F.lit(parts)).cast("int")
+
+
+def write_unpublished(rows: DataFrame, table_dir: str) -> dict[str, str]:
+    """Write rows with a `_part` column to fresh folders that readers do not see before they are published.
+
+    Returns the folder of each part that has rows.
+    """
     path = f"{table_dir}/data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    # Large parts get several files, small ones are gathered in few tasks.
+    rows.hint("rebalance", "_part").write.partitionBy("_part").mode("errorifexists").parquet(path)
+    fs, p, _ = _fs(rows.sparkSession, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return {name.removeprefix("_part="): f"{path}/{name}" for name in names if name.startswith("_part=")}
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """The folders of a table's parts; `largest_id` is that of its id column, if it has one."""
+
+    parts: int
+    folders: dict[str, str]
+    largest_id: int = 0
+
+    def read(self, spark: SparkSession, schema, only: set[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some parts."""
+        paths = [path for part, path in sorted(self.folders.items()) if only is None or part in only]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
+    def with_parts(self, rewritten: set[str], written: dict[str, str], largest_id: int = 0) -> PublishedTable:
+        """The table after some parts were written anew; those without rows go."""
+        others = {part: path for part, path in self.folders.items() if part not in rewritten}
+        return PublishedTable(self.parts, others | written, max(self.largest_id, largest_id))
 
-def published(spark: SparkSession, root: str) -> dict[str, str]:
-    """Folder of each published table of a warehouse."""
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a warehouse has published, as of its `number`-th publication."""
+
+    number: int
+    tables: dict[str, PublishedTable]
+
+
+class OverlappingPublication(Exception):
+    """Another run has published since the tables were read."""
+
+
+def published(spark: SparkSession, root: str) -> Snapshot:
+    """The newest published tables of a warehouse."""
     fs, p, jvm = _fs(spark, f"{root}/{_PUBLISHED}")
-    if not fs.exists(p):
-        return {}
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
-    return json.loads(spark.read.text(f"{root}/{_PUBLISHED}/{names[-1]}", wholetext=True).first()[0]) if names else {}
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    names = [name for name in names if name.endswith(".json")]
+    if not names:
+        return Snapshot(0, {})
+    text = spark.read.text(f"{root}/{_PUBLISHED}/{names[-1]}", wholetext=True).first()[0]
+    return Snapshot(int(names[-1].split(".")[0]), {name: PublishedTable(**t) for name, t in json.loads(text).items()})
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
-    """Show readers new folders of one or more tables, all at once; other tables stay as they are."""
+def publish(spark: SparkSession, root: str, base: Snapshot, tables: dict[str, PublishedTable]) -> None:
+    """Show readers one or more changed tables, all at once; other tables stay as they are.
+
+    `base` is what the changes were made from. Raises OverlappingPublication, and
+    publishes nothing, if that is no longer the newest.
+    """
     fs, p, jvm = _fs(spark, f"{root}/{_PUBLISHED}")
     fs.mkdirs(p)
     path = jvm.org.apache.hadoop.fs.Path
-    done = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")]
-    number = max((int(name.split(".")[0]) for name in done), default=0) + 1
+    target = path(p, f"{base.number + 1:010d}.json")
     written = path(p, f".{uuid.uuid4().hex}.tmp")
     out = fs.create(written, False)
-    out.write(bytearray(json.dumps(published(spark, root) | tables), "utf-8"))
+    out.write(bytearray(json.dumps({name: asdict(t) for name, t in (base.tables | tables).items()}), "utf-8"))
     out.close()
-    if not fs.rename(written, path(p, f"{number:010d}.json")):
-        raise RuntimeError(f"another run published to {root} at the same time")
+    # Some file systems replace the target of a rename instead of refusing.
+    if fs.exists(target) or not fs.rename(written, target):
+        fs.delete(written, False)
+        raise OverlappingPublication(f"another run has published to {root} since publication {base.number}")
 
 
 def read_published(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     """A published table (empty if it was never published)."""
-    folder = published(spark, root).get(table)
-    return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
+    return published(spark, root).tables.get(table, PublishedTable(1, {})).read(spark, schema)
 
 
 def stage_rows(batch: DataFrame, run_id: str, staging_loaded_at: Column) -> DataFrame:

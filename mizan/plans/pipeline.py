@@ -6,9 +6,9 @@ profile. load_batch validates the batch, stages it under its run id, runs
 the quality checks, merges it into the jobs table, replaces the batch's
 tags and records the run in the ledger. weekly_refresh does both.
 
-Warehouse tables live in one folder: versioned 'jobs', 'job_skills' and
-'company_cache' (each change is a new version, never written over its
-input), 'jobs_staging' partitioned by run, and append-only
+Warehouse tables live in one folder: 'jobs' and 'job_skills' in parts by job
+id, of which a run rewrites those that it touches, versioned 'company_cache'
+(nothing is ever written over its input), 'jobs_staging' partitioned by run, and append-only
 'data_quality_log', 'pipeline_runs' and 'run_profiles'.
 """
 
@@ -17,6 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -278,9 +280,14 @@ def write_clean_outputs(result: TransformResult, out_dir: str, ctx: RunContext)
 
 @dataclass
 class Warehouse:
-    """Locations of the warehouse tables under one root folder."""
+    """Locations of the warehouse tables under one root folder.
+
+    A new warehouse cuts its postings and tags into `parts`; a run rewrites only
+    those that its batch touches. Choose so many that a part takes a few tasks.
+    """
 
     root: str
+    parts: int = 16
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -319,10 +326,10 @@ TAG_TABLE_COLUMNS = ["id"] + TAG_COLUMNS
 
 def seed_warehouse(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Start a warehouse from the tables of a data folder, unless it has tables already."""
-    if not warehouse.published(spark, wh.root):
-        tables = {"jobs": wh.jobs, "job_skills": wh.job_skills}
-        written = {n: warehouse.write_unpublished(read_table(spark, data_dir, n), d) for n, d in tables.items()}
-        warehouse.publish(spark, wh.root, written)
+    base = warehouse.published(spark, wh.root)
+    if not base.tables:
+        jobs, tags = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "job_skills")
+        publish_whole(spark, wh, base, jobs, tags)
     if not warehouse.list_versions(spark, wh.company_cache):
         warehouse.write_new_version(read_table(spark, data_dir, "company_cache"), wh.company_cache)
     if not warehouse.path_exists(spark, wh.ledger):
@@ -330,6 +337,17 @@ def seed_warehouse(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
         ledger.write.mode("append").parquet(wh.ledger)
 
 
+def publish_whole(spark: SparkSession, wh: Warehouse, base: warehouse.Snapshot, jobs: DataFrame, tags: DataFrame) -> None:
+    """Write and publish both tables from nothing."""
+    parted = lambda rows: rows.withColumn("_part", warehouse.part_of("job_id", wh.parts))
+    largest = tags.agg(F.max("id").alias("m")).first()["m"] or 0
+    tables = {
+        "jobs": warehouse.PublishedTable(wh.parts, warehouse.write_unpublished(parted(jobs), wh.jobs)),
+        "job_skills": warehouse.PublishedTable(wh.parts, warehouse.write_unpublished(parted(tags), wh.job_skills), largest),
+    }
+    warehouse.publish(spark, wh.root, base, tables)
+
+
 def read_jobs(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return warehouse.read_published(spark, wh.root, "jobs", schemas.JOBS)
 
@@ -443,7 +461,78 @@ def validate_batch(batch: DataFrame) -> quality.Validated:
     return quality.Validated(kept, issues)
 
 
-def load_batch(
+@dataclass
+class PendingLoad:
+    """A staged and checked batch, merged with the tables as they were, which readers do not see yet."""
+
+    wh: Warehouse
+    ledger_id: int
+    start: str
+    db_target: str
+    success_status: str
+    outcome: LoadOutcome
+    staged: DataFrame | None = None
+    tags: DataFrame | None = None
+    tags_of_other_jobs: bool = False
+    base: warehouse.Snapshot | None = None
+    changed: dict[str, warehouse.PublishedTable] = field(default_factory=dict)
+
+
+@contextmanager
+def _failure_recorded(spark: SparkSession, load: PendingLoad, failure_status: str) -> Iterator[None]:
+    """Record a load that fails as failed, without rows, then raise its error."""
+    try:
+        yield
+    except Exception as exc:
+        load.outcome = LoadOutcome(
+            load.outcome.run_id, failure_status, error_message=f"{type(exc).__name__}: {exc}"[:1000],
+            errors=load.outcome.errors, warnings=load.outcome.warnings,
+        )
+        finish_run(spark, load.wh, load.ledger_id, load.outcome, load.start, load.db_target)
+        raise
+
+
+def _parts_of(ids: DataFrame, table: warehouse.PublishedTable) -> set[str]:
+    """The parts of a table that hold some jobs."""
+    return {str(r["part"]) for r in ids.select(warehouse.part_of("job_id", table.parts).alias("part")).distinct().collect()}
+
+
+def _merge(spark: SparkSession, load: PendingLoad) -> None:
+    """Merge a staged batch and its tags with the newest published tables, part by part."""
+    load.base = warehouse.published(spark, load.wh.root)
+    empty = warehouse.PublishedTable(load.wh.parts, {})
+    run_time = as_of_literal(load.start)
+    stamped = quality.dq_stamp_status(load.staged)
+    mergeable = stamped.filter(F.col("dq_status").isin("valid", "warning")).withColumn("last_seen_at", run_time)
+    jobs = load.base.tables.get("jobs", empty)
+    touched = _parts_of(mergeable, jobs)
+    current = jobs.read(spark, schemas.JOBS, touched)
+    merged = warehouse.merge_postings(current, mergeable.select(*[c for c in current.columns if c in mergeable.columns]))
+    # The new files keep merge_action, which readers of the declared schema do not see, and the counts come from them.
+    written = warehouse.write_unpublished(merged.withColumn("_part", warehouse.part_of("job_id", jobs.parts)), load.wh.jobs)
+    load.changed = {"jobs": jobs.with_parts(touched, written)}
+    counts = warehouse.merge_counts(load.changed["jobs"].read(spark, "merge_action string", touched)).first()
+    load.outcome.rows_inserted, load.outcome.rows_updated = int(counts["inserted"]), int(counts["updated"])
+    if load.tags is None:
+        return
+    stored = load.base.tables.get("job_skills", empty)
+    ids = load.staged.select("job_id")
+    if load.tags_of_other_jobs:
+        incoming, scope = load.tags, ids.unionByName(load.tags.select("job_id"))
+    else:
+        incoming, scope = load.tags.join(ids, "job_id", "left_semi"), ids
+    touched = _parts_of(scope, stored)
+    replaced = replace_tags_scoped(stored.read(spark, schemas.JOB_SKILLS, touched), incoming, scope, stored.largest_id)
+    written = warehouse.write_unpublished(
+        replaced.withColumn("_part", warehouse.part_of("job_id", stored.parts)), load.wh.job_skills
+    )
+    rewritten = warehouse.PublishedTable(stored.parts, written).read(spark, schemas.JOB_SKILLS)
+    figures = rewritten.join(scope.distinct(), "job_id", "left_semi").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
+    load.outcome.skill_tags = figures["n"]
+    load.changed["job_skills"] = stored.with_parts(touched, written, figures["m"] or 0)
+
+
+def begin_load(
     spark: SparkSession,
     wh: Warehouse,
     batch: DataFrame,
@@ -454,27 +543,20 @@ def load_batch(
     failure_status: str = "failed",
     stop_after_staging: bool = False,
     tags_of_other_jobs: bool = False,
-) -> LoadOutcome:
-    """Validate, stage, check, merge, replace tags and record the run.
-
-    Each step reads what the previous one wrote, so a rerun with the same
-    run id replaces that run's staging and issue rows instead of adding to them.
-    The merged postings and tags are published together at the end: a load that
-    fails at any step leaves both tables as they were. `tags_of_other_jobs` also
-    loads tags of jobs outside the batch.
-    """
+) -> PendingLoad:
+    """Validate, stage, check and merge a batch; readers see nothing of it before `finish_load`."""
     start = ctx.as_of_value
-    ledger_id = start_run(spark, wh, ctx.run_id, start, db_target)
-    outcome = LoadOutcome(ctx.run_id, failure_status)
-    try:
+    load = PendingLoad(
+        wh, start_run(spark, wh, ctx.run_id, start, db_target), start, db_target, success_status,
+        LoadOutcome(ctx.run_id, failure_status), tags=tags, tags_of_other_jobs=tags_of_other_jobs,
+    )
+    with _failure_recorded(spark, load, failure_status):
         run_time = as_of_literal(start)
         validated = validate_batch(batch)
-        staged_rows = warehouse.stage_rows(validated.rows, ctx.run_id, run_time)
-        warehouse.write_run_rows(staged_rows, wh.staging, ctx.run_id)
+        warehouse.write_run_rows(warehouse.stage_rows(validated.rows, ctx.run_id, run_time), wh.staging, ctx.run_id)
         if stop_after_staging:
             raise RuntimeError("load stopped after staging")
-        staged = warehouse.read_run_rows(spark, wh.staging, ctx.run_id)
-        stamped = quality.dq_stamp_status(staged)
+        staged = load.staged = warehouse.read_run_rows(spark, wh.staging, ctx.run_id)
         log_rows = quality.issue_log_rows(
             ctx.run_id,
             run_time,
@@ -485,29 +567,7 @@ def load_batch(
         )
         warehouse.write_run_rows(log_rows, wh.dq_log, ctx.run_id)
         counts = quality.issue_counts(warehouse.read_run_rows(spark, wh.dq_log, ctx.run_id)).first()
-        outcome.errors, outcome.warnings = int(counts["error_count"]), int(counts["warning_count"])
-
-        mergeable = stamped.filter(F.col("dq_status").isin("valid", "warning")).withColumn("last_seen_at", run_time)
-        current = read_jobs(spark, wh)
-        batch_cols = [c for c in current.columns if c in mergeable.columns]
-        merged = warehouse.merge_postings(current, mergeable.select(*batch_cols))
-        # One write: the new files keep merge_action, which readers of the
-        # declared jobs schema do not see, and the counts come from them.
-        new_path = warehouse.write_unpublished(merged, wh.jobs)
-        written = {"jobs": new_path}
-        mc = warehouse.merge_counts(spark.read.parquet(new_path)).first()
-        outcome.rows_inserted, outcome.rows_updated = int(mc["inserted"]), int(mc["updated"])
-
-        if tags is not None:
-            batch_ids = staged.select("job_id")
-            if tags_of_other_jobs:
-                incoming, scope = tags, batch_ids.unionByName(tags.select("job_id"))
-            else:
-                incoming, scope = tags.join(batch_ids, "job_id", "left_semi"), batch_ids
-            replaced = replace_tags_scoped(read_tags(spark, wh), incoming, scope)
-            written["job_skills"] = warehouse.write_unpublished(replaced, wh.job_skills)
-            outcome.skill_tags = spark.read.parquet(written["job_skills"]).join(scope.distinct(), "job_id", "left_semi").count()
-
+        load.outcome.errors, load.outcome.warnings = int(counts["error_count"]), int(counts["warning_count"])
         summary = staged.agg(
             F.count(F.lit(1)).alias("n"),
             pct(F.count_if(F.col("salary_aed_monthly") > 0), F.count(F.lit(1))).alias("cov"),
@@ -515,30 +575,60 @@ def load_batch(
                 exact_mean(F.col("completeness_score") if "completeness_score" in staged.columns else F.lit(None)), 1
             ).alias("comp"),
         ).first()
-        outcome.jobs_total = int(summary["n"])
-        outcome.salary_coverage = summary["cov"]
-        outcome.avg_completeness = summary["comp"]
-        warehouse.publish(spark, wh.root, written)
-        outcome.status = success_status
-    except Exception as exc:  # the run is recorded as failed, then re-raised
-        outcome.status = failure_status
-        outcome.error_message = f"{type(exc).__name__}: {exc}"[:1000]
-        finish_run(spark, wh, ledger_id, outcome, start, db_target)
-        raise
-    finish_run(spark, wh, ledger_id, outcome, start, db_target)
-    return outcome
+        load.outcome.jobs_total = int(summary["n"])
+        load.outcome.salary_coverage = summary["cov"]
+        load.outcome.avg_completeness = summary["comp"]
+        _merge(spark, load)
+    return load
+
+
+def finish_load(spark: SparkSession, load: PendingLoad, failure_status: str = "failed") -> LoadOutcome:
+    """Publish a merged batch and close its run.
+
+    If another run has published since the merge, the batch is merged again with the newest tables, so neither undoes the other.
+    """
+    with _failure_recorded(spark, load, failure_status):
+        while True:
+            try:
+                warehouse.publish(spark, load.wh.root, load.base, load.changed)
+                break
+            except warehouse.OverlappingPublication as overlap:
+                log.info("%s; merging run %s again", overlap, load.outcome.run_id)
+                _merge(spark, load)
+    load.outcome.status = load.success_status
+    finish_run(spark, load.wh, load.ledger_id, load.outcome, load.start, load.db_target)
+    return load.outcome
+
+
+def load_batch(
+    spark: SparkSession,
+    wh: Warehouse,
+    batch: DataFrame,
+    tags: DataFrame | None,
+    ctx: RunContext,
+    failure_status: str = "failed",
+    **options,
+) -> LoadOutcome:
+    """Validate, stage, check, merge, replace tags and record the run; `options` are those of `begin_load`.
+
+    Each step reads what the previous one wrote, so a rerun with the same
+    run id replaces that run's staging and issue rows instead of adding to them.
+    The merged postings and tags are published together at the end: a load that
+    fails at any step leaves both tables as they were. `tags_of_other_jobs` also
+    loads tags of jobs outside the batch.
+    """
+    load = begin_load(spark, wh, batch, tags, ctx, failure_status=failure_status, **options)
+    return finish_load(spark, load, failure_status)
 
 
-def replace_tags_scoped(existing: DataFrame, incoming: DataFrame, scope_ids: DataFrame) -> DataFrame:
+def replace_tags_scoped(existing: DataFrame, incoming: DataFrame, scope_ids: DataFrame, largest_id: int) -> DataFrame:
     """Replace the stored tags of every job in scope; new tags get fresh unique ids.
 
     Fresh ids are the table's largest id plus a per-partition unique number,
     so no global ordering of the tags is needed.
     """
     kept = existing.join(scope_ids.distinct(), "job_id", "left_anti")
-    max_id = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
-    fresh = incoming.crossJoin(F.broadcast(max_id)).select(
-        (F.col("_m") + 1 + F.monotonically_increasing_id()).cast("bigint").alias("id"),
-        *[F.col(c) for c in TAG_COLUMNS],
+    fresh = incoming.select(
+        (F.lit(largest_id) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("id"), *[F.col(c) for c in TAG_COLUMNS]
     )
     return kept.select(*TAG_TABLE_COLUMNS).unionByName(fresh.select(*TAG_TABLE_COLUMNS))

@@ -156,3 +156,71 @@ def test_sync_copies_every_tag(spark, sf0001):
     ctx = pipeline.RunContext(run_id="sync-1", ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
     loading.sync_tables(spark, sf0001, target, ctx)
     assert pipeline.read_tags(spark, target).count() == read_table(spark, sf0001, "job_skills").count()
+
+
+def _new_posting(spark, wh, job_id, salary=1.0):
+    row = pipeline.read_jobs(spark, wh).limit(1)
+    return row.withColumns({"job_id": F.lit(job_id), "salary_aed_monthly": F.lit(salary)})
+
+
+def _new_tag(spark, wh, job_id, skill="SQL"):
+    return pipeline.read_tags(spark, wh).limit(1).drop("id").withColumns({"job_id": F.lit(job_id), "skill": F.lit(skill)})
+
+
+def _ctx(run_id):
+    return pipeline.RunContext(run_id=run_id, ingestion_timestamp=REPORT_AS_OF, as_of=REPORT_AS_OF)
+
+
+def test_small_batch_leaves_other_parts_untouched(spark, sf0001):
+    wh = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-wh-"), parts=64)
+    pipeline.seed_warehouse(spark, sf0001, wh)
+    before, jobs = warehouse.published(spark, wh.root), pipeline.read_jobs(spark, wh)
+    ids = jobs.select("job_id").orderBy("job_id").limit(5)
+    batch = jobs.join(ids, "job_id", "left_semi").withColumn("salary_aed_monthly", F.lit(7.0)).unionByName(_new_posting(spark, wh, "new-1"))
+    batch = batch.checkpoint()
+    want = sorted(map(str, warehouse.merge_postings(jobs.select("job_id", "title", "salary_aed_monthly"), batch.select("job_id", "title", "salary_aed_monthly")).drop("merge_action").collect()))
+    done = pipeline.load_batch(spark, wh, batch, _new_tag(spark, wh, "new-1"), _ctx("r1"))
+    after = warehouse.published(spark, wh.root)
+    assert (done.rows_inserted, done.rows_updated, done.skill_tags) == (1, 5, 1)
+    for table in ("jobs", "job_skills"):
+        old, new = before.tables[table].folders, after.tables[table].folders
+        assert 1 <= sum(new[part] != old.get(part) for part in new) <= 6
+        assert set(old) <= set(new) or table == "job_skills"
+    assert sorted(map(str, pipeline.read_jobs(spark, wh).select("job_id", "title", "salary_aed_monthly").collect())) == want
+    tags = pipeline.read_tags(spark, wh)
+    assert tags.select("id").distinct().count() == tags.count()
+
+
+def test_overlapping_loads_keep_both_batches(spark, sf0001):
+    wh = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-wh-"), parts=2)
+    pipeline.seed_warehouse(spark, sf0001, wh)
+    jobs, tags = pipeline.read_jobs(spark, wh).count(), pipeline.read_tags(spark, wh).count()
+    pending = [
+        pipeline.begin_load(spark, wh, _new_posting(spark, wh, f"new-{i}"), _new_tag(spark, wh, f"new-{i}"), _ctx(f"run-{i}"))
+        for i in range(2)
+    ]
+    assert pipeline.read_jobs(spark, wh).count() == jobs
+    for load in pending:
+        done = pipeline.finish_load(spark, load)
+        assert (done.status, done.rows_inserted, done.rows_updated, done.skill_tags) == ("success", 1, 0, 1)
+    assert pipeline.read_jobs(spark, wh).filter("job_id LIKE 'new-%'").count() == 2
+    assert pipeline.read_jobs(spark, wh).count() == jobs + 2
+    after = pipeline.read_tags(spark, wh)
+    assert after.count() == tags + 2 == after.select("id").distinct().count()
+
+
+def test_load_that_fails_after_its_merge_counts_no_rows(spark, sf0001, monkeypatch):
+    wh = pipeline.Warehouse(tempfile.mkdtemp(prefix="mizan-wh-"))
+    pipeline.seed_warehouse(spark, sf0001, wh)
+    load = pipeline.begin_load(spark, wh, _new_posting(spark, wh, "new-1"), None, _ctx("run-1"))
+    assert load.outcome.rows_inserted == 1
+
+    def full(*args):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(warehouse, "publish", full)
+    with pytest.raises(OSError):
+        pipeline.finish_load(spark, load)
+    row = pipeline.read_ledger(spark, wh).filter("run_id = 'run-1'").first()
+    assert (row["status"], row["rows_inserted"], row["rows_updated"], row["jobs_total"]) == ("failed", 0, 0, 0)
+    assert pipeline.read_jobs(spark, wh).filter("job_id = 'new-1'").isEmpty()
