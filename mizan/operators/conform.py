@@ -7,6 +7,8 @@ many landings never lands whole in one sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,12 @@ def posting_currency(currency: Column) -> Column:
     return F.when(F.coalesce(up, F.lit("")) == "", F.lit("USD")).otherwise(up)
 
 
-def flat_shape(raw: DataFrame) -> DataFrame:
+def flat_shape(raw: DataFrame, *kept: str) -> DataFrame:
     """Flat-feed landings in the common posting shape (one row per landing, region not yet set).
 
     Text is trimmed of any white space with NULL as ''; the city is trimmed
     too. Salaries are parsed as plain decimal numbers (anything else NULL);
-    the currency is upper-cased with NULL or '' as USD.
+    the currency is upper-cased with NULL or '' as USD. Columns named in `kept` stay.
     """
     return raw.select(
         F.col("job_id"),
@@ -69,10 +71,11 @@ def flat_shape(raw: DataFrame) -> DataFrame:
         F.col("job_posted_at_datetime_utc").alias("posted_at"),
         F.col("job_apply_link").alias("apply_link"),
         F.col("landing_seq"),
+        *kept,
     )
 
 
-def nested_shape(raw: DataFrame) -> DataFrame:
+def nested_shape(raw: DataFrame, *kept: str) -> DataFrame:
     """Nested-feed landings in the common posting shape.
 
     The id gets the prefix 'adzuna_' (a NULL id gives the bare prefix, so
@@ -94,6 +97,7 @@ def nested_shape(raw: DataFrame) -> DataFrame:
         F.col("created").alias("posted_at"),
         F.col("redirect_url").alias("apply_link"),
         F.col("landing_seq"),
+        *kept,
     )
 
 
@@ -140,8 +144,8 @@ def content_key(*cols: Column) -> list[Column]:
     return [F.lower(trim_or_empty(c)) for c in cols]
 
 
-def dedup_by_content(postings: DataFrame, rules: RuleSet | None = None) -> DataFrame:
-    """Keep one posting per (normalised title, company, emirate).
+def dedup_by_content(postings: DataFrame, rules: RuleSet | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Keep one posting per (normalised title, company, emirate), also for each value of the columns in `within`.
 
     Prefers the flat feed, then the nested feed, then others; ties go to the
     smallest job_id. Rows of one feed and rows differing only in seniority
@@ -154,12 +158,12 @@ def dedup_by_content(postings: DataFrame, rules: RuleSet | None = None) -> DataF
         if rules is None:
             raise ValueError("rules are needed to normalise titles")
         postings = postings.withColumn("title_normalized", normalize_title(F.col("title"), rules))
+    parts = [*content_key(F.col("title_normalized"), F.col("company"), F.col("emirate")), *map(F.col, within)]
+    keys = [f"_k{i}" for i in range(len(parts))]
     keyed = postings.select(
-        *content_key(F.col("title_normalized"), F.col("company"), F.col("emirate")),
-        F.struct(*postings.columns).alias("_row"),
-        source_rank(F.col("source")).alias("_rank"),
-    ).toDF("_k1", "_k2", "_k3", "_row", "_rank")
-    kept = keyed.groupBy("_k1", "_k2", "_k3").agg(
+        *parts, F.struct(*postings.columns).alias("_row"), source_rank(F.col("source")).alias("_rank")
+    ).toDF(*keys, "_row", "_rank")
+    kept = keyed.groupBy(*keys).agg(
         F.min_by("_row", F.struct("_rank", F.col("_row.job_id"))).alias("_row"),
         (F.count(F.lit(1)) - 1).alias("dropped_in_key"),
     )

@@ -8,7 +8,10 @@ group) joined back to the rows that still lack a salary.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -263,14 +266,18 @@ def peer_median_cascade(
     levels: list[tuple[str, list[str]]] = PEER_LEVELS,
     checkpoint: bool = True,
     count_fills: bool = False,
+    within: Sequence[str] = (),
 ) -> CascadeResult:
     """Fill missing salaries level by level, then from benchmarks, then reconcile labels.
 
+    Only postings with equal values in the columns of `within` are peers.
+
     Donors at each level include rows filled by earlier levels, so the
     levels run in sequence. The narrow working frame is checkpointed
     between levels so each level reads a materialised input instead of
     recomputing every earlier level.
     """
+    levels = [(label, [*within, *cols]) for label, cols in levels]
     key_cols = sorted({c for _, cols in levels for c in cols} | {"title_normalized", "seniority_band"})
     extra = [c for c in ("title",) if c in jobs.columns]
     work = with_salary_basis(jobs).select("job_id", *key_cols, *extra, "salary_aed_monthly", "salary_source")
@@ -285,7 +292,7 @@ def peer_median_cascade(
         if count_fills:
             counts[label] = work.filter(F.col("salary_source") == label).count()
     if benchmarks is not None:
-        work = benchmark_fill(work, benchmarks)
+        work = benchmark_fill(work, benchmarks, within=within)
         if count_fills:
             counts[IMPUTED_BENCHMARK] = work.filter(F.col("salary_source") == IMPUTED_BENCHMARK).count()
     work = work.withColumn(
@@ -334,6 +341,7 @@ def _best_benchmark(benchmarks: list[dict], threshold: int):
                 {
                     "title_normalized": pdf["title_normalized"],
                     "seniority_band": pdf["seniority_band"],
+                    "raw_title": pdf["raw_title"],
                     "bench_median": pd.Series(medians, dtype="float64"),
                 }
             )
@@ -342,11 +350,15 @@ def _best_benchmark(benchmarks: list[dict], threshold: int):
 
 
 def benchmark_fill(
-    work: DataFrame, benchmarks: DataFrame, threshold: int = TITLE_MATCH_THRESHOLD, max_rows: int = MAX_BENCHMARKS
+    work: DataFrame,
+    benchmarks: DataFrame,
+    threshold: int = TITLE_MATCH_THRESHOLD,
+    max_rows: int = MAX_BENCHMARKS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Fill remaining zero salaries from published benchmarks.
 
-    One lookup per distinct (title_normalized, seniority_band) of the rows
+    One lookup per distinct (title_normalized, seniority_band, columns in `within`) of the rows
     still missing; its raw title is the title of the pair's smallest job_id.
     Candidates are the benchmarks of that band, or all if the band has
     none. An exact lower-cased title wins (smallest bench_id), else the best
@@ -365,16 +377,17 @@ def benchmark_fill(
         return work
     gaps = work.filter(~(F.col("salary_aed_monthly") > 0))
     title_col = F.col("title") if "title" in work.columns else F.col("title_normalized")
-    pairs = gaps.groupBy("title_normalized", "seniority_band").agg(
-        F.min_by(title_col, F.col("job_id")).alias("raw_title")
-    )
-    picked = over_all_cores(pairs, "title_normalized", "seniority_band").mapInPandas(
+    keys = ["title_normalized", "seniority_band", *within]
+    pairs = gaps.groupBy(*keys).agg(F.min_by(title_col, F.col("job_id")).alias("raw_title"))
+    looked_up = ["title_normalized", "seniority_band", "raw_title"]
+    picked = over_all_cores(pairs.select(*looked_up).distinct() if within else pairs, *looked_up).mapInPandas(
         _best_benchmark(bench, threshold),
-        "title_normalized string, seniority_band string, bench_median double",
+        "title_normalized string, seniority_band string, raw_title string, bench_median double",
     ).filter(F.col("bench_median").isNotNull())
-    cond = F.col("g.title_normalized").eqNullSafe(F.col("p.title_normalized")) & F.col(
-        "g.seniority_band"
-    ).eqNullSafe(F.col("p.seniority_band"))
+    if within:
+        same = [pairs[c].eqNullSafe(picked[c]) for c in looked_up]
+        picked = pairs.join(picked, reduce(and_, same)).select(*[pairs[c] for c in keys], "bench_median")
+    cond = reduce(and_, [F.col(f"g.{c}").eqNullSafe(F.col(f"p.{c}")) for c in keys])
     filled = (
         gaps.alias("g")
         .join(picked.alias("p"), cond, "left")

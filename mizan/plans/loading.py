@@ -289,8 +289,12 @@ class RefreshOptions:
     params: ModelParams = ModelParams()
 
 
-def _transformed(
-    spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, ctx: pipeline.RunContext, options: RefreshOptions
+def transformed_batch(
+    spark: SparkSession,
+    data_dir: str,
+    wh: pipeline.Warehouse,
+    ctx: pipeline.RunContext,
+    options: RefreshOptions = RefreshOptions(),
 ) -> tuple[DataFrame, DataFrame]:
     """The run's postings and tags as written, with its profile and the refreshed company cache."""
     inputs = pipeline.load_inputs(spark, data_dir)
@@ -324,7 +328,7 @@ def weekly_refresh(
     pipeline.seed_warehouse(spark, data_dir, wh)
     ledger_id = pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
     try:
-        postings, tags = _transformed(spark, data_dir, wh, ctx, options)
+        postings, tags = transformed_batch(spark, data_dir, wh, ctx, options)
     except Exception as exc:  # recorded in the ledger as a failed run
         failed = pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
         pipeline.finish_run(spark, wh, ledger_id, failed, ctx.as_of_value)

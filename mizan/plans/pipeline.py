@@ -20,6 +20,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +52,36 @@ class RunContext:
         default_factory=lambda: dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     )
     as_of: str | None = None
+    # Columns of the landings that tell runs apart: none, as all belong to this one.
+    within: ClassVar[list[str]] = []
 
     @property
     def as_of_value(self) -> str:
         return self.as_of or self.ingestion_timestamp
 
+    def as_of_column(self) -> Column:
+        return as_of_literal(self.as_of_value)
 
-def stamp_lineage(df: DataFrame, ctx: RunContext) -> DataFrame:
+    def lineage(self) -> dict[str, Column]:
+        """The run id and ingestion time of a posting."""
+        return {"run_id": F.lit(self.run_id), "ingestion_timestamp": as_of_literal(self.ingestion_timestamp)}
+
+
+class WeeklyRuns:
+    """Many runs at once, one for each value of the landings' `week` column, as if each ran when its week was over."""
+
+    within: ClassVar[list[str]] = ["week"]
+
+    def as_of_column(self) -> Column:
+        return (F.col("week") + F.expr("INTERVAL 7 DAYS")).cast("timestamp")
+
+    def lineage(self) -> dict[str, Column]:
+        return {"run_id": F.concat(F.lit("run-"), F.col("week").cast("string")), "ingestion_timestamp": self.as_of_column()}
+
+
+def stamp_lineage(df: DataFrame, ctx: RunContext | WeeklyRuns) -> DataFrame:
     """Every row of a run gets the same run id and ingestion time."""
-    return df.withColumns(
-        {"run_id": F.lit(ctx.run_id), "ingestion_timestamp": as_of_literal(ctx.ingestion_timestamp)}
-    )
+    return df.withColumns(ctx.lineage())
 
 
 @dataclass
@@ -88,8 +110,8 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
-def surviving_postings(inputs: Inputs, as_of: Column) -> DataFrame:
-    """Both feeds classified per landing, then de-duplicated on narrow rows.
+def surviving_postings(inputs: Inputs, as_of: Column, within: list[str]) -> DataFrame:
+    """Both feeds classified per landing, then de-duplicated on narrow rows, for each value of the columns in `within`.
 
     Everything that needs the long description (region, sector, skills) is
     computed map-side on each landing, and the description is dropped before
@@ -98,16 +120,16 @@ def surviving_postings(inputs: Inputs, as_of: Column) -> DataFrame:
     landing order, else the nested one: the same row as conforming each feed
     and then preferring the flat feed.
     """
-    shaped = conform.flat_shape(inputs.flat).unionByName(conform.nested_shape(inputs.nested))
+    shaped = conform.flat_shape(inputs.flat, *within).unionByName(conform.nested_shape(inputs.nested, *within))
     classified = classify.classify_frame(shaped, inputs.rules, "title", "description", "city")
     rates = salary.fx_rate_map(inputs.fx)
     narrow = salary.with_monthly_salary(
         classified, "salary_min", "salary_max", "salary_currency", rates, parsed=True
     ).drop("description")
     by_id = conform.first_row_per_key(
-        narrow, ["job_id"], [conform.source_rank(F.col("source")), F.col("landing_seq")]
+        narrow, ["job_id", *within], [conform.source_rank(F.col("source")), F.col("landing_seq")]
     )
-    kept = conform.dedup_by_content(by_id)
+    kept = conform.dedup_by_content(by_id, within=within)
     posted = parse_posting_time(F.col("posted_at"))
     return kept.withColumn("posted_at", posted).withColumns(
         {
@@ -134,25 +156,27 @@ class TransformResult:
     fill_counts: dict[str, int]
 
 
-def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_fills: bool = False) -> TransformResult:
-    """Both landed feeds to one clean batch of postings, with tags.
+def transform_batch(
+    spark: SparkSession, inputs: Inputs, ctx: RunContext | WeeklyRuns, count_fills: bool = False
+) -> TransformResult:
+    """Both landed feeds to one clean batch of postings for each run, with tags.
 
     The clean batch keeps description, skills and emirate_source as working
     columns; write_clean_outputs drops them.
     """
-    as_of = as_of_literal(ctx.as_of_value)
-    classified = surviving_postings(inputs, as_of)
+    classified = surviving_postings(inputs, ctx.as_of_column(), ctx.within)
     enriched, resolved = enrich_postings(classified, inputs)
     enriched = enriched.checkpoint(eager=True)
-    cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills)
+    cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills, within=ctx.within)
+    keys = ["job_id", *ctx.within]
     filled = cascade.postings.select(
-        F.col("job_id").alias("_id"), F.col("salary_aed_monthly").alias("_salary"), F.col("salary_source").alias("_source")
+        *[F.col(c).alias(f"_{c}") for c in keys], F.col("salary_aed_monthly").alias("_salary"), F.col("salary_source").alias("_source")
     )
     batch = (
-        enriched.join(filled, enriched["job_id"].eqNullSafe(filled["_id"]), "left")
+        enriched.join(filled, reduce(and_, [enriched[c].eqNullSafe(filled[f"_{c}"]) for c in keys]), "left")
         .withColumn("salary_aed_monthly", F.coalesce("_salary", "salary_aed_monthly"))
         .withColumn("salary_source", F.coalesce("_source", "salary_source"))
-        .drop("_id", "_salary", "_source")
+        .drop(*[f"_{c}" for c in keys], "_salary", "_source")
     )
     batch = batch.withColumns(
         {
@@ -170,12 +194,12 @@ def transform_batch(spark: SparkSession, inputs: Inputs, ctx: RunContext, count_
     return TransformResult(batch, tags, resolved, cascade.filled_per_level)
 
 
-def explode_tags(postings: DataFrame) -> DataFrame:
-    """One tag row per (posting, non-blank skill) with job attributes copied in."""
+def explode_tags(postings: DataFrame, *kept: str) -> DataFrame:
+    """One tag row per (posting, non-blank skill) with job attributes, and the columns named in `kept`, copied in."""
     return (
-        postings.select(*[c for c in TAG_COLUMNS if c != "skill"], F.explode("skills").alias("skill"))
+        postings.select(*kept, *[c for c in TAG_COLUMNS if c != "skill"], F.explode("skills").alias("skill"))
         .filter(F.col("skill").isNotNull() & (trim_or_empty(F.col("skill")) != ""))
-        .select(*TAG_COLUMNS)
+        .select(*kept, *TAG_COLUMNS)
     )
 
 
