@@ -31,8 +31,8 @@ from mizan.session import checkpoint_dir
 BANDS = 64
 BAND_VALUES = 7
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-# Leaders that each group is compared with, round by round.
-LEADERS = (1, 8)
+# Leaders that each group is compared with after the first one.
+LEADERS = 8
 # Sets in a block of exhaustive comparisons; a text counts once more for each BLOCK_TEXT bytes.
 BLOCK_SETS = 512
 BLOCK_TEXT = 8192
@@ -112,17 +112,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.mapInPandas(compared, "a_group long, b_group long").distinct()
 
 
-def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of buckets with the groups that links have joined."""
-    joined = connected_components(links, "a_group", "b_group").checkpoint()
-    named = small_side(joined.withColumnRenamed("vertex", "group"))
+def _regrouped(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of buckets with new groups; `joined` holds (vertex, component)."""
+    named = small_side(joined.checkpoint().withColumnRenamed("vertex", "group"))
     return members.join(named, "group", "left").select("bucket", "node", F.coalesce("component", "group").alias("group"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _followed(links: DataFrame) -> DataFrame:
+    """(vertex, component) that goes up to four links from group to leader; each group has one leader at most."""
+    steps = links.select(F.col("a_group").alias("vertex"), F.col("b_group").alias("component"))
+    for _ in range(2):
+        ahead = small_side(steps.select(F.col("vertex").alias("component"), F.col("component").alias("next")))
+        steps = steps.join(ahead, "component", "left").select("vertex", F.coalesce("next", "component").alias("component"))
+    return steps
+
+
+def _unsettled(members: DataFrame, group: str = "group") -> DataFrame:
     """Members of buckets where different groups stand."""
-    mixed_buckets = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return members.join(mixed_buckets.filter("low <> high").select("bucket"), "bucket").checkpoint()
+    varied = members.groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).filter("low <> high")
+    return members.join(varied.select("bucket"), "bucket").checkpoint()
 
 
 def _leader_pairs(members: DataFrame, count: int) -> DataFrame:
@@ -195,10 +203,11 @@ def link_sets(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     `members` holds (bucket, node, group), each node its own group at first;
     `texts` holds (node, text) for these nodes.
     """
-    links = []
-    for count in LEADERS:
-        links.append(_confirmed(_leader_pairs(members, count), texts, percent).checkpoint())
-        members = _unsettled(_regrouped(members, links[-1]))
+    led = _confirmed(_leader_pairs(members, 1), texts, percent).checkpoint()
+    members = _unsettled(_regrouped(members, _followed(led)))
+    met = _confirmed(_leader_pairs(members, LEADERS), texts, percent).checkpoint()
+    members = _unsettled(_regrouped(members, connected_components(met, "a_group", "b_group")))
+    links = [led, met]
     links.append(_compared_blocks(_blocks(members, texts), texts, percent).checkpoint())
     return connected_components(reduce(DataFrame.unionByName, links), "a_group", "b_group")
 
@@ -221,7 +230,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     sets = marked.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min_by("bands", "row").alias("bands"), F.min("row").alias("row")
     ).checkpoint()
-    members = _unsettled(sets.select(F.explode("bands").alias("bucket"), "node", F.col("node").alias("group")))
+    members = _unsettled(sets.select(F.explode("bands").alias("bucket"), "node"), "node").withColumn("group", F.col("node"))
     compared = sets.join(small_side(members.select("node").distinct().checkpoint()), "node").select("row", "node").checkpoint()
     text_of = docs.select(F.xxhash64(F.col(text_col), F.col(id_col).cast("long")).alias("row"), F.col(text_col).alias("text"))
     texts = text_of.join(small_side(compared), "row").select("node", "text").checkpoint()
