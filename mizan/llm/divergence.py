@@ -25,7 +25,7 @@ from mizan.session import checkpoint_dir
 SCALE = 1_000_000_000
 SMOOTHING = 5
 # Distinct terms and matrix cells that a task holds at once.
-_HELD_TERMS = 500_000
+_HELD_TERMS = 150_000
 _HELD_CELLS = 4_000_000
 # Terms are made of ASCII letters and everything beyond ASCII; A-Z count as lower case.
 _FOLD = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
@@ -46,17 +46,20 @@ def _counted(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(columns | {"term": [t.decode() for t in columns["term"]]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, documents = defaultdict(Counter), defaultdict(Counter)
+        counts, documents, held = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                terms = terms_of(text)
-                counts[lang, source].update(terms)
-                documents[lang, source].update(set(terms))
-            if sum(map(len, counts.values())) > _HELD_TERMS:
-                yield rows(counts, documents)
-                counts.clear()
-                documents.clear()
-        if any(counts.values()):
+            for group in zip(batch["lang"], batch["source"], batch["text"]):
+                terms, known = terms_of(group[2]), documents[group[:2]]
+                held -= len(known)
+                counts[group[:2]].update(terms)
+                known.update(set(terms))
+                held += len(known)
+                if held > _HELD_TERMS:
+                    yield rows(counts, documents)
+                    counts.clear()
+                    documents.clear()
+                    held = 0
+        if held:
             yield rows(counts, documents)
 
     partial = docs.mapInPandas(count, "lang string, source string, term string, n long, docs long")
