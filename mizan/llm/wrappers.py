@@ -30,7 +30,8 @@ from mizan.session import checkpoint_dir
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<svg(?![\w:-])[^>]*/>
+    |<(?P<raw>script|style|template|noscript|svg|iframe|textarea|title)(?![\w:-])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[a-z/!?][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -65,6 +66,9 @@ ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s
 STATE = re.compile("(?:has|with|without|no|is)[-_]")
 # Blocks whose class tells templates apart; on list items and paragraphs it often marks the current entry.
 CLASSED = frozenset("div section ul ol dl table".split())
+# Fewer pages do not tell a template from an article; nor do pages that share more than this part of their text.
+TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.7
 # Text that a page marks as its article outweighs other text when its main body is looked for.
 MARKED_WEIGHT = 10
 
@@ -367,9 +371,11 @@ def content_path(wrapper: list[dict]) -> str:
 def fixed_texts(wrapper: list[dict]) -> list[int]:
     """Hashes of the texts that belong to the template, each with its place.
 
-    These are the same on all pages that have their element. Copies of one page
+    These are the same on all pages that have their element. Few pages or copies of one
     do not tell template from article, nor do elements that most pages lack.
     """
+    if wrapper[0]["pages"] < TEMPLATE_PAGES:
+        return []
     known = [n for n in wrapper if n["texts"] and n["page"] == "*" and 2 * n["pages"] >= wrapper[0]["pages"]]
     return [t for n in known for t in n["texts"]]
 
@@ -396,7 +402,8 @@ def extract(page: str | None, path: str, fixed: Collection[int] = ()) -> str:
     """Text of all elements at `path`.
 
     A page of another template is read at its own article or main element;
-    without any, its text is all that is not `fixed`.
+    without any, its text is all that is not `fixed`. Where that leaves only a small part,
+    the host's pages are near copies rather than one template, and the whole text stays.
     """
     root = parse(page)
     found = _elements_at(root, path) if path else []
@@ -404,7 +411,8 @@ def extract(page: str | None, path: str, fixed: Collection[int] = ()) -> str:
         own = content_path(wrapper_of(root))
         found = _elements_at(root, own) if own else []
     if not found:
-        return text_of(root, fixed)
+        whole, own = text_of(root), text_of(root, fixed)
+        return own if len(own) >= (1 - TEMPLATE_SHARE) * len(whole) else whole
     return " ".join(t for t in map(text_of, found) if t)
 
 
@@ -452,8 +460,9 @@ def extract_main_text(
     Returns one row per input row: page_id, url and text, in which character
     references are decoded and white space and block borders are one space. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out. An article or main element is taken whole otherwise; on
-    pages with neither, text that is the same on all pages of the host is left out too.
+    comments are left out, also a `header` element inside the article and a title
+    that stands before its element. An article or main element is taken whole otherwise; on
+    pages with neither, text that is the same on all pages of the host is left out too, unless it is most of a page.
     Null and empty pages, and pages without an article,
     give an empty text. Pages without a host share one wrapper. Repeated rows
     each give a row. Other columns are ignored. An empty table gives no rows.

@@ -62,5 +62,18 @@ def test_equals_brute_force(spark, monkeypatch, length, core, broadcast_rows, bl
     assert sorted((-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in got) == sorted(want)
 
 
+def test_default_length_equals_brute_force(spark):
+    """Made-up texts with shared passages just below, at and above the default 400 bytes."""
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghé") for _ in range(rng.randint(2, 9))) for _ in range(n))
+    passages = [words(200)[:size] for size in (398, 399, 400, 401, 640, 900)]
+    texts = [f"{words(60)} {rng.choice(passages)} {words(rng.randint(0, 90))}" for _ in range(60)] + passages + [words(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = sorted(tuple(r) for r in repeat_digests(remove_repeats(docs)).collect())
+    want = [(i, *p) for i, p in enumerate(_plain(texts, 400))]
+    assert got == want
+    assert 20 < sum(r[2] > 0 for r in want) < len(want)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

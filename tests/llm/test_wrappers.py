@@ -91,3 +91,23 @@ def test_deeply_nested_page(spark):
     for around in ("<article>{}</article>", "<p>{}"):
         page = "<div>" + around.format("<div>" * 200 + "Deep {0}<form>Mail</form>" + "</div>" * 200 + "<p>After {0}</p>") + "</div>"
         assert _texts(spark, page.format) == [f"Deep {i} After {i}" for i in range(4)]
+
+
+def test_tags_that_begin_like_scripts_keep_the_article():
+    """Made-up pages: custom elements and a closed drawing stand before text."""
+    for tag in ("<svg-icon name='x'></svg-icon>", "<svg-icon>", "<template-x>", "<svg/>", "<svg width='1' />", "<title-bar></title-bar>", "<svg><path/></svg>"):
+        assert extract(f"<body><article><p>One.</p>{tag}<p>Two.</p></article></body>", "") == "One. Two."
+    assert extract("<article>a<script>b</script><style>c</style><template>d</template>e</article>", "") == "ae"
+
+
+def test_near_copies_on_a_host_keep_their_text(spark):
+    """Made-up recipes that differ in a few words, on a host that marks no article."""
+    page = "<div class='story'><h1>Bread</h1><p>Mix flour, water and salt well.</p><p>Let the dough rest for an hour.</p><p>Bake it {}.</p></div>"
+    rows = [(i, f"http://few.test/{i}", page.format(w)) for i, w in enumerate(("hot", "long"))]
+    rows += [(10 + i, f"http://more.test/{i}", page.format(w)) for i, w in enumerate(("hot", "long", "twice", "today"))]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Bread Mix flour, water and salt well. Let the dough rest for an hour. Bake it {h[h.index('Bake it ') + 8 : h.index('.</p></div>')]}." for i, _, h in rows}
+
+
+def test_title_in_a_header_is_left_out():
+    assert extract("<h1>Site</h1><article><header><h1>Title</h1></header><h2>Part</h2><p>Text.</p></article>", "") == "Part Text."
