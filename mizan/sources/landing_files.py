@@ -29,7 +29,10 @@ FEED_FIELDS = {
 
 
 def csv_records(body: str | None) -> list[dict[str, str | None]] | None:
-    """The records of a CSV text by header name, empty fields as None; None if it cannot be read to its end."""
+    """The records of a CSV text by header name, empty fields as None.
+
+    None if the text cannot be read to its end or a record has fewer fields than the header, as in a file cut off.
+    """
     if not body or not body.strip():
         return None
     csv.field_size_limit(max(csv.field_size_limit(), len(body)))
@@ -37,13 +40,17 @@ def csv_records(body: str | None) -> list[dict[str, str | None]] | None:
         rows = [r for r in csv.reader(io.StringIO(body, newline=""), strict=True) if r]
     except csv.Error:
         return None
+    if any(len(row) < len(rows[0]) for row in rows):
+        return None
     return [{name: value or None for name, value in zip(rows[0], row)} for row in rows[1:]]
 
 
 def _json_postings(body: Column, fields: dict[str, str]) -> Column:
     """Postings of a JSON array of objects, every field as landed text; NULL for anything else."""
     top = sorted({path.split(".")[0] for path in fields.values()})
-    rows = F.from_json(body, "array<struct<" + ", ".join(f"{name}: string" for name in top) + ">>")
+    # As a field of an object, an array with anything after it cannot be read; on its own, the rest would be ignored.
+    kind = "struct<rows: array<struct<" + ", ".join(f"{name}: string" for name in top) + ">>>"
+    rows = F.from_json(F.concat(F.lit('{"rows":'), body, F.lit("}")), kind)["rows"]
 
     def value(row: Column, path: str) -> Column:
         name, _, inner = path.partition(".")
@@ -57,8 +64,9 @@ def _json_postings(body: Column, fields: dict[str, str]) -> Column:
 def read_landing_files(files: DataFrame) -> DataFrame:
     """(file_id, feed, postings, reason) of each file; a rejected file has a reason instead of postings.
 
-    `files` holds file_id, feed, format and body.
+    `files` holds file_id, feed, format and body. A byte order mark is no part of the text.
     """
+    files = files.withColumn("body", F.regexp_replace("body", "^\\uFEFF", ""))
     records = F.udf(csv_records, "array<map<string,string>>")
     rows = records(F.when(F.col("format") == "csv", F.col("body")))
     postings = F.lit(None)

@@ -34,6 +34,11 @@ def test_whole_files_are_read_and_others_set_aside(spark):
         (14, None, "json", "[]"),
         (15, "jsearch", None, "[]"),
         (16, "jsearch", "json", '[{"job_id": "a"}, null]'),
+        (17, "jsearch", "csv", "job_id,job_title\n1,x\n2"),
+        (18, "jsearch", "json", '[{"job_id": "a"}][{"job_id": "b"}]'),
+        (19, "jsearch", "json", '[{"job_id": "a"}] and more'),
+        (20, "jsearch", "csv", "\ufeffjob_id,job_title\n3,y\n"),
+        (21, "jsearch", "json", '\ufeff[{"job_id": "c"}]'),
     ]
     read = landing_files.read_landing_files(spark.createDataFrame(files, "file_id long, feed string, format string, body string"))
     got = sorted(map(tuple, landing_files.file_postings(read).collect()))
@@ -44,8 +49,10 @@ def test_whole_files_are_read_and_others_set_aside(spark):
         (2, 1, "adzuna", "8", None, None, None, None, None),
         (3, 0, "jsearch", "1", 'Cook, "head"\nline', None, None, 5000.0, None),
         (3, 1, "jsearch", "2", None, None, None, None, None),
+        (20, 0, "jsearch", "3", "y", None, None, None, None),
+        (21, 0, "jsearch", "c", None, None, None, None, None),
     ]
-    assert {r["file_id"] for r in landing_files.rejected_files(read).collect()} == set(range(5, 17))
+    assert {r["file_id"] for r in landing_files.rejected_files(read).collect()} == set(range(5, 20))
 
 
 def test_every_landed_json_file_is_read_as_a_plain_parser_reads_it(spark, sf001):
