@@ -7,6 +7,7 @@ warehouse tables, so they never write over their inputs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -295,9 +296,10 @@ def transformed_batch(
     wh: pipeline.Warehouse,
     ctx: pipeline.RunContext,
     options: RefreshOptions = RefreshOptions(),
+    feeds: tuple[DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The run's postings and tags as written, with its profile and the refreshed company cache."""
-    inputs = pipeline.load_inputs(spark, data_dir)
+    inputs = pipeline.load_inputs(spark, data_dir, feeds)
     inputs.cache = warehouse.read_latest(spark, wh.company_cache, schemas.COMPANY_CACHE)
     result = pipeline.transform_batch(spark, inputs, ctx)
     batch_dir = f"{wh.root}/_batches/{ctx.run_id}"
@@ -323,12 +325,17 @@ def weekly_refresh(
     wh: pipeline.Warehouse,
     ctx: pipeline.RunContext,
     options: RefreshOptions = RefreshOptions(),
+    feeds: tuple[DataFrame, DataFrame] | None = None,
+    also: dict[str, dict[str, str]] | None = None,
 ) -> pipeline.LoadOutcome:
-    """Transform then load one weekly run into a warehouse; failures are recorded, not raised."""
+    """Transform then load one weekly run into a warehouse; failures are recorded, not raised.
+
+    `feeds` replaces the feed tables of the data folder; `also` is published with the postings (see `begin_load`).
+    """
     pipeline.seed_warehouse(spark, data_dir, wh)
     ledger_id = pipeline.start_run(spark, wh, ctx.run_id, ctx.as_of_value)
     try:
-        postings, tags = transformed_batch(spark, data_dir, wh, ctx, options)
+        postings, tags = transformed_batch(spark, data_dir, wh, ctx, options, feeds)
     except Exception as exc:  # recorded in the ledger as a failed run
         failed = pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
         pipeline.finish_run(spark, wh, ledger_id, failed, ctx.as_of_value)
@@ -338,11 +345,44 @@ def weekly_refresh(
         pipeline.finish_run(spark, wh, ledger_id, stopped, ctx.as_of_value)
         return stopped
     try:
-        return pipeline.load_batch(spark, wh, postings, tags, ctx)
+        return pipeline.load_batch(spark, wh, postings, tags, ctx, also=also)
     except Exception as exc:  # load_batch has already recorded the failure
         return pipeline.LoadOutcome(ctx.run_id, "failed", error_message=f"{type(exc).__name__}: {exc}"[:1000])
 
 
+TAKEN_FILES = "landing_files"
+
+
+def refresh_from_files(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse, ctx: pipeline.RunContext) -> pipeline.LoadOutcome:
+    """A weekly run over the raw files that landed before it and that no earlier run has taken in.
+
+    What was read, with the reason for each rejected file, is published together with
+    the postings: a failed run leaves its files to the next one.
+    """
+    known = warehouse.read_published(spark, wh.root, TAKEN_FILES, "file_id long")
+    files = read_table(spark, data_dir, "landing_files").filter(F.col("landed_at") < as_of_literal(ctx.as_of_value))
+    new = files.join(known, "file_id", "left_anti")
+    read = landing_files.read_landing_files(new, landing_files.RUN_FIELDS, "landed_at")
+    # One write under a fresh name: the run reads it several times, and a rerun never writes over it.
+    path = f"{wh.root}/{TAKEN_FILES}/{uuid.uuid4().hex}"
+    read.write.parquet(path)
+    feeds = landing_files.landed_feeds(spark.read.parquet(path))
+    return weekly_refresh(spark, data_dir, wh, ctx, feeds=feeds, also={TAKEN_FILES: {path.rsplit("/", 1)[1]: path}})
+
+
+def refresh_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two weekly runs in a row over raw files; returns the postings that stand in the warehouse afterwards."""
+    wh = pipeline.Warehouse(new_run_dir(spark, "warehouse"))
+    for day in ("2026-04-01", "2026-07-01"):
+        ctx = pipeline.RunContext(f"run-{day}", f"{day} 00:00:00", f"{day} 00:00:00")
+        outcome = refresh_from_files(spark, data_dir, wh, ctx)
+        if outcome.status != "success":
+            raise RuntimeError(f"run {outcome.run_id} failed: {outcome.error_message}")
+    return pipeline.read_jobs(spark, wh).select(
+        "job_id", "title", "company", "emirate", "sector", "salary_aed_monthly", "salary_source", "run_id"
+    )
+
+
 def register_warehouse_views(spark: SparkSession, wh: pipeline.Warehouse) -> DataFrame:
     """Register the KPI views over the tables that a warehouse publishes now."""
     return register_views(

@@ -96,11 +96,12 @@ class Inputs:
     benchmarks: DataFrame
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Landed feeds and dimensions of one weekly run from a folder of tables."""
+def load_inputs(spark: SparkSession, data_dir: str, feeds: tuple[DataFrame, DataFrame] | None = None) -> Inputs:
+    """Landed feeds and dimensions of one weekly run from a folder of tables; `feeds` replaces the two feed tables."""
+    flat, nested = feeds or (read_table(spark, data_dir, "feed_flat"), read_table(spark, data_dir, "feed_nested"))
     return Inputs(
-        flat=read_table(spark, data_dir, "feed_flat"),
-        nested=read_table(spark, data_dir, "feed_nested"),
+        flat=flat,
+        nested=nested,
         fx=fx_rate_table(spark, read_table(spark, data_dir, "fx_rates")),
         rules=RuleSet.from_table(read_table(spark, data_dir, "rule_terms")),
         profiles=read_table(spark, data_dir, "company_profiles"),
@@ -487,7 +488,10 @@ def validate_batch(batch: DataFrame) -> quality.Validated:
 
 @dataclass
 class PendingLoad:
-    """A staged and checked batch, merged with the tables as they were, which readers do not see yet."""
+    """A staged and checked batch, merged with the tables as they were, which readers do not see yet.
+
+    `also` names folders of other tables' parts that are published with it.
+    """
 
     wh: Warehouse
     ledger_id: int
@@ -498,6 +502,7 @@ class PendingLoad:
     staged: DataFrame | None = None
     tags: DataFrame | None = None
     tags_of_other_jobs: bool = False
+    also: dict[str, dict[str, str]] = field(default_factory=dict)
     base: warehouse.Snapshot | None = None
     changed: dict[str, warehouse.PublishedTable] = field(default_factory=dict)
 
@@ -534,7 +539,9 @@ def _merge(spark: SparkSession, load: PendingLoad) -> None:
     merged = warehouse.merge_postings(current, mergeable.select(*[c for c in current.columns if c in mergeable.columns]))
     # The new files keep merge_action, which readers of the declared schema do not see, and the counts come from them.
     written = warehouse.write_unpublished(merged.withColumn("_part", warehouse.part_of("job_id", jobs.parts)), load.wh.jobs)
-    load.changed = {"jobs": jobs.with_parts(touched, written)}
+    load.changed = {"jobs": jobs.with_parts(touched, written)} | {
+        name: load.base.tables.get(name, empty).with_parts(set(folders), folders) for name, folders in load.also.items()
+    }
     counts = warehouse.merge_counts(load.changed["jobs"].read(spark, "merge_action string", touched)).first()
     load.outcome.rows_inserted, load.outcome.rows_updated = int(counts["inserted"]), int(counts["updated"])
     if load.tags is None:
@@ -567,12 +574,13 @@ def begin_load(
     failure_status: str = "failed",
     stop_after_staging: bool = False,
     tags_of_other_jobs: bool = False,
+    also: dict[str, dict[str, str]] | None = None,
 ) -> PendingLoad:
-    """Validate, stage, check and merge a batch; readers see nothing of it before `finish_load`."""
+    """Validate, stage, check and merge a batch; readers see nothing of it, nor of `also`, before `finish_load`."""
     start = ctx.as_of_value
     load = PendingLoad(
         wh, start_run(spark, wh, ctx.run_id, start, db_target), start, db_target, success_status,
-        LoadOutcome(ctx.run_id, failure_status), tags=tags, tags_of_other_jobs=tags_of_other_jobs,
+        LoadOutcome(ctx.run_id, failure_status), tags=tags, tags_of_other_jobs=tags_of_other_jobs, also=also or {},
     )
     with _failure_recorded(spark, load, failure_status):
         run_time = as_of_literal(start)

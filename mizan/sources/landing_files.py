@@ -28,6 +28,19 @@ FEED_FIELDS = {
 }
 
 
+# All fields that a weekly run uses. The nested feed says nothing on remote work and currency.
+RUN_FIELDS = {
+    FLAT_SOURCE: FEED_FIELDS[FLAT_SOURCE] | {
+        "city": "job_city", "employment_type": "job_employment_type", "remote": "job_is_remote", "description": "job_description",
+        "currency": "job_salary_currency", "apply_link": "job_apply_link",
+    },
+    NESTED_SOURCE: FEED_FIELDS[NESTED_SOURCE] | {
+        "city": "location.display_name", "employment_type": "contract_time", "remote": "remote", "description": "description",
+        "currency": "currency", "apply_link": "redirect_url",
+    },
+}
+
+
 def csv_records(body: str | None) -> list[dict[str, str | None]] | None:
     """The records of a CSV text by header name, empty fields as None.
 
@@ -61,16 +74,17 @@ def _json_postings(body: Column, fields: dict[str, str]) -> Column:
     return F.when(whole, shaped)
 
 
-def read_landing_files(files: DataFrame) -> DataFrame:
+def read_landing_files(files: DataFrame, feed_fields: dict[str, dict[str, str]] = FEED_FIELDS, *kept: str) -> DataFrame:
     """(file_id, feed, postings, reason) of each file; a rejected file has a reason instead of postings.
 
-    `files` holds file_id, feed, format and body. A byte order mark is no part of the text.
+    `files` holds file_id, feed, format, body and the columns named in `kept`, which stay. A byte order
+    mark is no part of the text.
     """
     files = files.withColumn("body", F.regexp_replace("body", "^\\uFEFF", ""))
     records = F.udf(csv_records, "array<map<string,string>>")
     rows = records(F.when(F.col("format") == "csv", F.col("body")))
     postings = F.lit(None)
-    for feed, fields in FEED_FIELDS.items():
+    for feed, fields in feed_fields.items():
         of_csv = F.transform("records", lambda row: F.struct(*[row[path].alias(out) for out, path in fields.items()]))
         of_feed = F.when(F.col("format") == "json", _json_postings(F.col("body"), fields)).when(F.col("format") == "csv", of_csv)
         postings = F.when(F.col("feed") == feed, of_feed).otherwise(postings)
@@ -82,8 +96,8 @@ def read_landing_files(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("records", rows)
-        .select("file_id", "feed", "format", "body", postings.alias("postings"))
-        .select("file_id", "feed", "postings", reason.alias("reason"))
+        .select("file_id", "feed", "format", "body", *kept, postings.alias("postings"))
+        .select("file_id", "feed", *kept, "postings", reason.alias("reason"))
     )
 
 
@@ -96,6 +110,27 @@ def file_postings(read: DataFrame) -> DataFrame:
     )
 
 
+def landed_feeds(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat and the nested feed, as their tables hold them, from files read with RUN_FIELDS and their landed_at.
+
+    landing_seq orders postings by landing time, file and position.
+    """
+    rows = read.select("feed", "landed_at", "file_id", F.posexplode("postings").alias("position", "p")).select(
+        "feed", F.struct("landed_at", "file_id", "position").alias("landing_seq"), "p.*"
+    )
+    names = {out: path for out, path in RUN_FIELDS[FLAT_SOURCE].items() if out != "remote"}
+    flat = rows.filter(F.col("feed") == FLAT_SOURCE).select(
+        *[F.col(out).alias(name) for out, name in names.items()], F.col("remote").try_cast("boolean").alias("job_is_remote"), "landing_seq"
+    )
+    names = {out: path for out, path in RUN_FIELDS[NESTED_SOURCE].items() if path not in ("remote", "currency") and "." not in path}
+    nested = rows.filter(F.col("feed") == NESTED_SOURCE).select(
+        *[F.col(out).alias(name) for out, name in names.items()],
+        F.struct(F.col("company").alias("display_name")).alias("company"), F.struct(F.col("city").alias("display_name")).alias("location"),
+        "landing_seq",
+    )
+    return flat, nested
+
+
 def rejected_files(read: DataFrame) -> DataFrame:
     """(file_id, reason) of the files that could not be read."""
     return read.filter(F.col("reason").isNotNull()).select("file_id", "reason")
