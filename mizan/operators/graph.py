@@ -4,8 +4,8 @@ Each pass hooks every vertex's neighbours to the smallest vertex it can see
 (first its larger neighbours, then its smaller ones). Paths shorten
 geometrically, so a chain of n vertices settles in a number of passes that
 grows with the logarithm of n; there is no cap on passes. Minima are partially
-aggregated before the shuffle and no vertex's neighbourhood is gathered in one
-place. Every pass is checkpointed to the shared checkpoint folder, so a lost
+aggregated before the shuffle. The neighbours of a component's smallest vertex do meet
+under one key, as short rows in joins that Spark can split where they are uneven. Every pass is checkpointed to the shared checkpoint folder, so a lost
 executor recomputes one pass at most.
 """
 
