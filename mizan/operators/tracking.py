@@ -47,6 +47,17 @@ def stale_postings(jobs: DataFrame, landings: DataFrame, as_of: Column, weeks: i
     )
 
 
+def open_spans(jobs: DataFrame) -> DataFrame:
+    """(employer, title_normalized, emirate, sector, start, end): from when until when each posting is open, in microseconds.
+
+    Employers are compared by their tidied name. Postings without a company or either time are left out.
+    """
+    return jobs.filter(F.col("posted_at").isNotNull() & F.col("last_seen_at").isNotNull()).select(
+        F.lower(collapse_ws(trim_ws(F.col("company")))).alias("employer"), "title_normalized", "emirate", "sector",
+        F.unix_micros("posted_at").alias("start"), F.unix_micros(F.greatest("posted_at", "last_seen_at")).alias("end"),
+    ).filter(F.col("employer") != "")
+
+
 def vacancy_episodes(jobs: DataFrame, gap_days: int = 30) -> DataFrame:
     """Postings of one role joined into vacancies if at most `gap_days` days lie between them.
 
@@ -58,10 +69,7 @@ def vacancy_episodes(jobs: DataFrame, gap_days: int = 30) -> DataFrame:
     """
     gap = gap_days * 24 * 3600 * 1_000_000
     role = ["employer", "title_normalized", "emirate"]
-    spans = jobs.select(
-        F.lower(collapse_ws(trim_ws(F.col("company")))).alias("employer"), "title_normalized", "emirate",
-        F.unix_micros("posted_at").alias("start"), F.unix_micros(F.greatest("posted_at", "last_seen_at")).alias("end"),
-    ).filter((F.col("employer") != "") & jobs["posted_at"].isNotNull() & jobs["last_seen_at"].isNotNull())
+    spans = open_spans(jobs)
     stretches = spans.groupBy(*role, F.floor(F.col("start") / gap).alias("stretch")).agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("postings")
     )
@@ -79,6 +87,33 @@ def vacancy_episodes(jobs: DataFrame, gap_days: int = 30) -> DataFrame:
     )
 
 
+def employer_growth(jobs: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
+    """Employers of each sector by how many more roles they have open at `as_of` than `days` days before.
+
+    A role is a title in an emirate, however often it is advertised. Equal growth
+    shares a rank. Ranks come from counts per growth value, so no sector is sorted as a whole.
+    """
+    now = F.unix_micros(as_of)
+    before = now - days * 24 * 3600 * 1_000_000
+    employer = ["sector", "employer"]
+    roles = open_spans(jobs).groupBy(*employer, "title_normalized", "emirate").agg(
+        F.max(now.between(F.col("start"), F.col("end"))).alias("open"),
+        F.max(before.between(F.col("start"), F.col("end"))).alias("was_open"),
+    )
+    grown = (
+        roles.filter("open OR was_open")
+        .groupBy(*employer)
+        .agg(F.count_if("open").alias("open_roles"), F.count_if("was_open").alias("open_roles_before"))
+        .withColumn("growth", F.col("open_roles") - F.col("open_roles_before"))
+    )
+    higher = F.sum("n").over(Window.partitionBy("sector").orderBy(F.desc("growth")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = grown.groupBy("sector", "growth").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("sector").alias("ranked_sector"), F.col("growth").alias("ranked_growth"), (1 + F.coalesce(higher, F.lit(0))).alias("growth_rank")
+    )
+    same = F.col("sector").eqNullSafe(F.col("ranked_sector")) & (F.col("growth") == F.col("ranked_growth"))
+    return grown.join(ranks, same).select(*employer, "open_roles", "open_roles_before", "growth", "growth_rank")
+
+
 def _distinct_skills(job_skills: DataFrame) -> DataFrame:
     """Each job's distinct trimmed skills."""
     return (

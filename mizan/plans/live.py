@@ -29,3 +29,9 @@ def stream_skill_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_landings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_weekly")
     return feeds.run_weekly_landings(spark, table_path(data_dir, "feed_flat"), out, ckpt)
+
+
+def stream_closed_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that no fetch has returned for over four weeks, once for each time they went away."""
+    out, ckpt = _dirs(spark, "stream_closed")
+    return feeds.run_closed_postings(spark, table_path(data_dir, "feed_flat"), out, ckpt)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.operators import reports
+from mizan.operators import reports, trailing
 from mizan.plans.params import REPORT_AS_OF
+from mizan.session import new_run_dir
 from mizan.sources.tables import read_table
 
 
@@ -71,3 +72,10 @@ def approx_salary_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_employers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_employers(read_table(spark, data_dir, "jobs"))
+
+
+def trailing_quarter_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hiring employers and median pay of the last 13 weeks, from stored weekly summaries."""
+    folder = new_run_dir(spark, "weekly_summaries")
+    trailing.store_summaries(trailing.weekly_summaries(read_table(spark, data_dir, "jobs")), folder)
+    return trailing.trailing_report(trailing.read_summaries(spark, folder))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,7 @@ from mizan.sources import schemas
 
 _GENERATION = re.compile(r"^gen=(\d+)$")
 _BATCH = T.StructField("micro_batch", T.LongType())
+_FOUR_WEEKS = 4 * 7 * 24 * 3600 * 1_000_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -154,6 +155,42 @@ def weekly_landing_stream(flat: DataFrame) -> DataFrame:
     )
 
 
+def posting_stretch_stream(flat: DataFrame) -> DataFrame:
+    """First and last fetch and landings of each posting in each stretch of four weeks (job_id NULL: no id)."""
+    landings = flat.select("landing_seq", "fetched_at", _non_blank_id().alias("job_id")).dropDuplicates(["landing_seq"])
+    return landings.groupBy("job_id", F.floor(F.unix_micros("fetched_at") / _FOUR_WEEKS).alias("stretch")).agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"), F.count(F.lit(1)).alias("landings")
+    )
+
+
+def closed_spells(stretches: DataFrame) -> DataFrame:
+    """Spells in which a posting kept being fetched, if over four weeks have passed since.
+
+    Fetches within one stretch always belong to one spell, so only the gaps
+    between stretches are looked at. A late landing can join or reopen spells.
+    """
+
+    def since(earlier: Column, later: Column) -> Column:
+        return F.unix_micros(later) - F.unix_micros(earlier)
+
+    in_order = Window.partitionBy("job_id").orderBy("stretch")
+    gap = since(F.lag("last_fetched_at").over(in_order), F.col("first_fetched_at"))
+    opens = F.when(gap <= _FOUR_WEEKS, 0).otherwise(1)
+    spells = (
+        stretches.filter("job_id IS NOT NULL")
+        .withColumn("opens", opens)
+        .withColumn("spell", F.sum("opens").over(in_order))
+        .groupBy("job_id", "spell")
+        .agg(F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"), F.sum("landings").alias("landings"))
+    )
+    latest = stretches.agg(F.max("last_fetched_at").alias("latest"))
+    return (
+        spells.crossJoin(F.broadcast(latest))  # one row
+        .filter(since(F.col("last_fetched_at"), F.col("latest")) > _FOUR_WEEKS)
+        .select("job_id", "first_fetched_at", "last_fetched_at", "landings")
+    )
+
+
 def _run(
     spark: SparkSession, source: str, view: Callable[[DataFrame], DataFrame], keys: list[str], out_dir: str, checkpoint: str
 ) -> DataFrame:
@@ -173,3 +210,7 @@ def run_skill_mentions(spark: SparkSession, source: str, rules: RuleSet, out_dir
 
 def run_weekly_landings(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
     return _run(spark, source, weekly_landing_stream, ["search_query", "week_start"], out_dir, checkpoint)
+
+
+def run_closed_postings(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
+    return closed_spells(_run(spark, source, posting_stretch_stream, ["job_id", "stretch"], out_dir, checkpoint))

@@ -86,3 +86,22 @@ def test_skill_mentions_count_distinct_postings(spark, sf001):
         F.count_distinct("landing_seq").alias("landings"),
     )
     assert rows_of_spark(got.select("skill", "postings", "landings")) == rows_of_spark(want)
+
+
+def test_closed_postings_survive_restart_and_redelivery(spark, sf001):
+    flat = read_table(spark, sf001, "feed_flat")
+    whole = feeds.closed_spells(feeds.posting_stretch_stream(flat))
+    got = _in_two_runs(spark, flat, lambda source, out, ckpt: feeds.run_closed_postings(spark, source, out, ckpt))
+    assert got and got == rows_of_spark(whole)
+
+
+def test_four_weeks_exactly_neither_split_nor_close_a_spell(spark):
+    # Landings made up for the test: days since the first fetch.
+    days = {"exact": [0, 28, 56], "split": [0, 29], "late": [0, 40, 20], " ": [84]}
+    rows = [(job, seq, day) for seq, (job, day) in enumerate((job, day) for job, own in days.items() for day in own)]
+    flat = spark.createDataFrame(rows, "job_id string, landing_seq long, day int").withColumn(
+        "fetched_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("day") * 86400)
+    )
+    got = feeds.closed_spells(feeds.posting_stretch_stream(flat.unionByName(flat)))
+    day_of = [((F.unix_seconds(c) - 1_700_000_000) / 86400).cast("int") for c in ("first_fetched_at", "last_fetched_at")]
+    assert sorted(map(tuple, got.select("job_id", *day_of, "landings").collect())) == [("late", 0, 40, 3), ("split", 0, 0, 1), ("split", 29, 29, 1)]
