@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizan.llm.joins import small_side
+from mizan.llm.joins import is_small, small_side
 from mizan.session import checkpoint_dir
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,6 +56,16 @@ def _coverage(spans: Column) -> Column:
     return F.aggregate(spans, zero, step, lambda acc: acc["covered"])
 
 
+def _with_words_around(aligned: DataFrame, run_words: Column) -> DataFrame:
+    """Looked-up runs with only the words that a window around them can hold, not the whole document."""
+    first = F.greatest(F.lit(0), F.col("at") - F.col("length") + run_words)
+    own = F.when(F.col("at") < 0, F.array().cast("array<string>")).otherwise(
+        F.slice("words", first + 1, F.col("at") + F.col("length") - first)
+    )
+    at = F.when(F.col("at") < 0, F.col("at")).otherwise(F.col("at") - first)
+    return aligned.select("row", "doc_id", "n_words", "length", "run", own.alias("words"), first.alias("skipped"), at.alias("at"))
+
+
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -104,20 +114,25 @@ def contamination(
         )
         for n in lengths
     ]
+    # `skipped` words of the document come before the list in `words`.
     aligned = read.select("row", "doc_id", "n_words", "words", F.explode(F.concat(own, *looked_up)).alias("look")).select(
-        "row", "doc_id", "n_words", "words", "look.*"
+        "row", "doc_id", "n_words", "words", F.lit(0).alias("skipped"), "look.*"
     )
+    run_words = F.expr("div(length + 1, 2)").cast("int")
     if runs:
-        known = small_side(reduce(DataFrame.union, runs).distinct().withColumn("known", F.lit(True)).checkpoint())
+        known = reduce(DataFrame.union, runs).distinct().withColumn("known", F.lit(True)).checkpoint()
+        if is_small(known):
+            known = F.broadcast(known)
+        else:
+            aligned = _with_words_around(aligned, run_words)
         aligned = aligned.join(known, "run", "left").filter("known OR at = -1")
 
     # Windows of `length` words that contain the run which starts at `at`.
-    run_words = F.expr("div(length + 1, 2)").cast("int")
     first = F.greatest(F.lit(0), F.col("at") - F.col("length") + run_words)
     last = F.least(F.col("at"), F.size("words") - F.col("length"))
     starts = F.when((F.col("at") >= 0) & (last >= first), F.sequence(first, last)).otherwise(F.array(F.lit(-1)))
     around = aligned.select(
-        "row", "doc_id", "n_words", "length",
+        "row", "doc_id", "n_words", "length", "skipped",
         F.explode(
             F.transform(
                 starts,
@@ -128,11 +143,11 @@ def contamination(
                 ),
             )
         ).alias("seen"),
-    ).select("row", "doc_id", "n_words", "length", "seen.*")
+    ).select("row", "doc_id", "n_words", "length", "skipped", "seen.*")
     found = around.join(small_side(windows.select("window", "items")), "window", "left")
     hit = F.col("items").isNotNull() & (F.col("start") >= 0)
     per_document = found.groupBy("row", "doc_id", "n_words").agg(
-        F.sort_array(F.collect_set(F.when(hit, F.struct("start", "length")))).alias("spans"),
+        F.sort_array(F.collect_set(F.when(hit, F.struct((F.col("start") + F.col("skipped")).alias("start"), "length")))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("items"))))).alias("items"),
     )
     n_hit = _coverage(F.col("spans"))

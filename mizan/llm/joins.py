@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def small_side(df: DataFrame, elements: str | None = None) -> DataFrame:
-    """Mark a table (checkpointed, so that counting is cheap) for broadcasting if it is small.
+def is_small(df: DataFrame, elements: str | None = None) -> bool:
+    """Whether a table (checkpointed, so that counting is cheap) may be broadcast.
 
     `elements` names an array column whose elements count as rows.
     """
     size = F.lit(1) if elements is None else F.size(elements) + 1
-    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_ROWS else df
+    return (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_ROWS
+
+
+def small_side(df: DataFrame, elements: str | None = None) -> DataFrame:
+    """Mark a checkpointed table for broadcasting if it is small."""
+    return F.broadcast(df) if is_small(df, elements) else df

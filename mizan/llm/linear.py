@@ -8,9 +8,11 @@ it is logistic regression.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,35 @@ def labelled_examples(
     """(text, label) of at most most[0] distinct texts with label 0 and most[1] with label 1.
 
     Rows are taken in the order of a hash of their id, so the same tables give the same examples.
+    A text that has both labels counts as 1.
     """
     known = labels.select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
     ordered = known.filter(F.col("labelled_id").isNotNull()).orderBy(F.xxhash64("labelled_id"), "labelled_id")
     taken = ordered.filter("label = 0").limit(most[0]).unionByName(ordered.filter("label = 1").limit(most[1]))
     texts = docs.select(F.col(id_col).alias("labelled_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(taken), "labelled_id").select("text", "label").dropDuplicates(["text"])
+    return texts.join(F.broadcast(taken), "labelled_id").groupBy("text").agg(F.max("label").alias("label"))
+
+
+def example_features(examples: DataFrame, features: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """(label, places, counts) of every example, in an order that rests on labels and texts alone.
+
+    `features` gives the distinct features of a text and how often it has each.
+    They are counted where the texts are, so that no text reaches the driver.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [[np.asarray(part, dtype=np.int32).tobytes() for part in features(t)] for t in batch["text"]]
+            yield pd.DataFrame({
+                "key": batch["key"], "label": batch["label"], "places": [p for p, _ in found], "counts": [n for _, n in found],
+            })
+
+    keyed = examples.select(F.md5("text").alias("key"), "label", "text")
+    rows = keyed.mapInPandas(counted, "key string, label int, places binary, counts binary").toPandas()
+    rows = rows.sort_values(["label", "key"]).reset_index(drop=True)
+    for name in ("places", "counts"):
+        rows[name] = [np.frombuffer(values, dtype=np.int32) for values in rows[name]]
+    return rows[["label", "places", "counts"]]
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mizan.llm.linear import fit_cumulative_link, hashed_ngrams, labelled_examples
+from mizan.llm.linear import example_features, fit_cumulative_link, hashed_ngrams, labelled_examples
 from mizan.llm.statistics import text_counts
 
 ORDER = 4
@@ -38,26 +38,22 @@ class NgramQuality:
         return float(1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -50, 50))))
 
 
-def _sparse(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, columns, values = [0], [], []
-    for text in texts:
-        found, n = np.unique(hashed_ngrams(text, ORDER, BITS), return_counts=True)
-        columns.append(found.astype(np.int32))
-        values.append((n * (SHARE_SCALE / max(1, n.sum()))).astype(np.float32))
-        starts.append(starts[-1] + len(found))
-    return np.array(starts), np.concatenate(columns), np.concatenate(values)
+def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text's n-grams and how many fall into each."""
+    return np.unique(hashed_ngrams(text, ORDER, BITS), return_counts=True)
 
 
 def fit_quality(examples: pd.DataFrame, good_share: float) -> NgramQuality | None:
-    """Fit on (text, label); None without several examples of both labels."""
-    examples = examples.sort_values(["label", "text"], kind="stable").reset_index(drop=True)
+    """Fit on (label, places, counts); None without several examples of both labels."""
     held = examples.index % 3 == 0
     fit, rest = examples[~held], examples[held]
     if fit["label"].nunique() < 2 or rest["label"].nunique() < 2:
         return None
-    model = fit_cumulative_link(*_sparse(fit["text"]), fit["label"].to_numpy(), 1 << BITS, 2)
+    starts = np.concatenate([[0], np.cumsum([len(p) for p in fit["places"]])])
+    shares = np.concatenate([n * (SHARE_SCALE / max(1, n.sum())) for n in fit["counts"]]).astype(np.float32)
+    model = fit_cumulative_link(starts, np.concatenate(list(fit["places"])), shares, fit["label"].to_numpy(), 1 << BITS, 2)
     weights = (model.weights * SHARE_SCALE).astype(np.float32)
-    raw = np.array([weights[b].mean() if len(b) else 0.0 for b in (hashed_ngrams(t, ORDER, BITS) for t in rest["text"])])
+    raw = np.array([float(weights[p] @ n) / max(1, n.sum()) for p, n in zip(rest["places"], rest["counts"])])
     n = len(rest)
     line = fit_cumulative_link(np.arange(n + 1), np.zeros(n, int), raw, rest["label"].to_numpy(), 1, 2, penalty=1e-3)
     in_rest = rest["label"].mean()
@@ -88,10 +84,10 @@ def apply_quality_rules(
     labels the probability is null and the counts alone decide. Other columns
     are ignored. An empty table gives no rows.
     """
-    examples = labelled_examples(docs, labels, label_col, (examples_per_label,) * 2, id_col, text_col).toPandas()
+    examples = labelled_examples(docs, labels, label_col, (examples_per_label,) * 2, id_col, text_col)
     known = labels.agg(F.avg(F.when(F.col(label_col).isin(0, 1), F.col(label_col).cast("double"))).alias("good")).first()
     good_share = min(0.999, max(0.001, known["good"] if known["good"] is not None else 0.5))
-    model = fit_quality(examples, good_share)
+    model = fit_quality(example_features(examples, ngram_counts), good_share)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

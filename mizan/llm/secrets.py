@@ -10,7 +10,7 @@ live-looking credentials, while widely copied ones are taken for published examp
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import xxhash
@@ -44,6 +44,19 @@ def _looks_random(value: str) -> bool:
     return bool(re.search("[0-9]", value) and re.search("[a-z]", value) and re.search("[A-Z]", value))
 
 
+def _apart(candidates: Iterable[tuple], spans: list[tuple]) -> Iterator[tuple]:
+    """Candidates that overlap no span. Both come by start, and each list is walked once."""
+    at, covered_to = 0, 0
+    for candidate in candidates:
+        _, start, end, _ = candidate
+        # Of the spans that begin before the candidate ends, only the farthest end matters.
+        while at < len(spans) and spans[at][1] < end:
+            covered_to = max(covered_to, spans[at][2])
+            at += 1
+        if covered_to <= start:
+            yield candidate
+
+
 def find_spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
     """Spans of telling shape, and opaque candidates beside them: (kind, start, end, value hash).
 
@@ -58,12 +71,8 @@ def find_spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
     for kind, pattern in (("access", ACCESS), ("hex", HEX)):
         spans += [(kind, m.start(), m.end(), _hash(m[0])) for m in pattern.finditer(text)]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    candidates = [
-        ("opaque", m.start(), m.end(), _hash(m[0]))
-        for m in OPAQUE.finditer(text)
-        if _looks_random(m[0]) and not any(a < m.end() and m.start() < b for _, a, b, _ in spans)
-    ]
-    return spans, candidates
+    opaque = (("opaque", m.start(), m.end(), _hash(m[0])) for m in OPAQUE.finditer(text) if _looks_random(m[0]))
+    return spans, list(_apart(opaque, spans))
 
 
 def scan_secrets(

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mizan.llm.linear import CumulativeLink, fit_cumulative_link, hashed_ngrams, labelled_examples
+from mizan.llm.linear import CumulativeLink, example_features, fit_cumulative_link, hashed_ngrams, labelled_examples
 
 ORDER = 5
 BITS = 20
@@ -68,18 +68,16 @@ def features_of(text: str | None, telling: np.ndarray) -> tuple[np.ndarray, np.n
     return places, n
 
 
-def fit_severity(examples: pd.DataFrame, telling: np.ndarray) -> CumulativeLink:
-    """Fit on (text, label 0 or 1)."""
-    examples = examples.sort_values(["label", "text"], kind="stable")
-    found = [features_of(t, telling) for t in examples["text"]]
-    held = np.array([n.sum() for _, n in found])
+def fit_severity(examples: pd.DataFrame, n_features: int) -> CumulativeLink:
+    """Fit on (label 0 or 1, places, counts)."""
+    held = np.array([n.sum() for n in examples["counts"]])
     toxic = examples["label"].to_numpy() == 1
     cuts = np.quantile(held[toxic], [1 / 3, 2 / 3])
     grades = np.where(toxic, 1 + np.searchsorted(cuts, held, side="left"), 0)
-    starts = np.concatenate([[0], np.cumsum([len(p) for p, _ in found])])
-    columns = np.concatenate([p for p, _ in found]).astype(np.int64)
-    values = np.log1p(np.concatenate([n for _, n in found]).astype(float))
-    return fit_cumulative_link(starts, columns, values, grades, len(telling), GRADES, penalty=1e-5, passes=2000, nonnegative=True)
+    starts = np.concatenate([[0], np.cumsum([len(p) for p in examples["places"]])])
+    columns = np.concatenate(list(examples["places"])).astype(np.int64)
+    values = np.log1p(np.concatenate(list(examples["counts"])).astype(float))
+    return fit_cumulative_link(starts, columns, values, grades, n_features, GRADES, penalty=1e-5, passes=2000, nonnegative=True)
 
 
 def grade_toxicity(
@@ -104,7 +102,7 @@ def grade_toxicity(
     """
     examples = labelled_examples(docs, labels, label_col, (other_examples, toxic_examples), id_col, text_col)
     telling = telling_features(examples)
-    model = fit_severity(examples.toPandas(), telling) if len(telling) else None
+    model = fit_severity(example_features(examples, lambda t: features_of(t, telling)), len(telling)) if len(telling) else None
     shared = docs.sparkSession.sparkContext.broadcast((telling, model))
 
     def graded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from mizan.llm.linear import fit_cumulative_link
+from mizan.llm.linear import example_features, fit_cumulative_link, labelled_examples
+from mizan.llm.quality_rules import ngram_counts
 from mizan.llm.quality_rules import apply_quality_rules
 from mizan.llm.toxicity import grade_toxicity
 
@@ -83,3 +84,18 @@ def test_accuracy_beside_the_examples(spark):
     toxic = grades.y == 1
     assert rules.kept[good].mean() > 0.98 and rules.kept[~good].mean() < 0.1
     assert grades.toxic[toxic].mean() > 0.9 and grades.toxic[~toxic].mean() < 0.01
+
+
+def test_examples_do_not_depend_on_the_order_of_rows(spark):
+    # Equal texts with both labels count as 1, whichever row is read first.
+    rows = [(i, f"text {i % 7} with words", i % 2) for i in range(40)]
+    seen = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame([r[:2] for r in order], "doc_id long, text string").repartition(3)
+        labels = spark.createDataFrame([(r[0], r[2]) for r in order], "doc_id long, quality int").repartition(5)
+        found = example_features(labelled_examples(docs, labels, "quality", (100, 100), "doc_id", "text"), ngram_counts)
+        seen.append([(label, places.tolist(), counts.tolist()) for label, places, counts in found.itertuples(index=False)])
+    assert seen[0] == seen[1]
+    assert [label for label, _, _ in seen[0]] == [1] * 7
+    places, counts = ngram_counts("text 0 with words")
+    assert (1, places.tolist(), counts.tolist()) in seen[0]

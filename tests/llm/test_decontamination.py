@@ -55,3 +55,14 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit, r.contaminated) for r in contamination(docs, none).collect()] == [(3, 0, False)]
     assert contamination(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_a_long_document_is_looked_up_without_its_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(10_000)}" for _ in range(60_000)]
+    passages = [(i, " ".join(words[at : at + 20])) for i, at in enumerate((0, 31_007, 59_980))]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    [row] = contamination(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (60_000, 60, ["0", "1", "2"])
+    assert [s["start"] for s in row.spans] == [at + k for at in (0, 31_007, 59_980) for k in range(8)]
