@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 
-from mizan.operators import model, salary, warehouse
+from mizan.operators import intervals, model, salary, warehouse
 from mizan.operators.reports import as_of_literal
 from mizan.plans import pipeline
 from mizan.plans.params import REPORT_AS_OF, RUN_ID
@@ -233,3 +233,8 @@ def salary_model_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = pipeline.run_profile(written, tags, RUN_ID, as_of_literal(REPORT_AS_OF)).withColumns(pipeline.model_figures(s))
     profile.write.json(f"{path}/run_profile")
     return summary
+
+
+def salary_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pay range for each posting, whether its salary is known or missing."""
+    return intervals.salary_intervals(read_table(spark, data_dir, "jobs"))
