@@ -58,3 +58,11 @@ def test_own_salary_does_not_matter_and_few_rows_give_none(spark):
     ]
     assert ranges[0]["job0"] == ranges[1]["job0"]
     assert salary_intervals(spark.createDataFrame(rows[:29], SCHEMA)).count() == 0
+
+
+def test_rows_with_nulls_and_repeated_values(spark, odd_dir):
+    jobs = read_table(spark, odd_dir, "jobs")
+    rows = salary_intervals(jobs).collect()
+    known = jobs.filter("salary_source = 'reported' AND salary_aed_monthly BETWEEN 2000 AND 200000").count()
+    assert sum(r["role"] == "train" for r in rows) == (known if known >= 30 else 0)
+    assert all(2000 <= r["low_aed"] <= r["high_aed"] <= 200000 for r in rows)
