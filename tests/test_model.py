@@ -75,6 +75,22 @@ def test_model_learns_salaries_that_follow_from_the_sector(spark, sf001):
     assert model.cross_validated_mae(train, model.ModelParams(trees=60)) < 0.5 * _median_error(train)
 
 
+def test_rows_with_equal_features_are_merged_with_their_weight(spark, sf001):
+    train = model.training_rows(read_table(spark, sf001, "jobs")).withColumn("_fold", model.fold_column(F.col("job_id")))
+    copies = train.crossJoin(spark.range(40)).withColumn("job_id", F.concat_ws("-", "job_id", "id")).cache()
+    few = copies.withColumns({f"f_{c}": F.lit("x") for c in model.CATEGORY_FEATURES} | {"f_skills_count": F.lit(1)})
+    for rows in (copies, few):
+        merged = model.weighted_rows(rows, single_rows=2_000).cache()
+        assert merged.count() < rows.count() / 5
+        sums = merged.groupBy("_fold").agg(F.sum("weight"), F.round(F.sum(F.col("weight") * F.col("salary_aed_monthly"))))
+        assert {tuple(r) for r in sums.collect()} == {
+            tuple(r) for r in rows.groupBy("_fold").agg(F.count("*").cast("double"), F.round(F.sum("salary_aed_monthly"))).collect()
+        }
+    # Of few features, many parts remain to draw from.
+    assert merged.count() > 1_000
+    assert model.weighted_rows(train).count() == train.count()
+
+
 def test_importances_rank_seven_features(spark, sf001, trained):
     rows = salaries.feature_importances_job(spark, sf001).collect()
     assert sorted(r["feature"] for r in rows) == sorted(model.FEATURE_NAMES)
