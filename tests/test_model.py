@@ -91,6 +91,14 @@ def test_rows_with_equal_features_are_merged_with_their_weight(spark, sf001):
     assert model.weighted_rows(train).count() == train.count()
 
 
+def test_error_is_that_of_single_rows_after_merging(spark, sf001, monkeypatch):
+    train = model.training_rows(read_table(spark, sf001, "jobs"))
+    params = model.ModelParams(trees=10)
+    single = model.cross_validated_mae(train, params)
+    monkeypatch.setattr(model, "SINGLE_ROWS", 100)
+    assert abs(model.cross_validated_mae(train, params) / single - 1) < 0.1
+
+
 def test_importances_rank_seven_features(spark, sf001, trained):
     rows = salaries.feature_importances_job(spark, sf001).collect()
     assert sorted(r["feature"] for r in rows) == sorted(model.FEATURE_NAMES)
