@@ -166,8 +166,9 @@ def transform_batch(
     columns; write_clean_outputs drops them.
     """
     classified = surviving_postings(inputs, ctx.as_of_column(), ctx.within)
-    enriched, resolved = enrich_postings(classified, inputs)
-    enriched = enriched.checkpoint(eager=True)
+    enriched = enrich_postings(classified, inputs)[0].checkpoint(eager=True)
+    # From the stored postings, so that saving the names does not read and classify all landings again.
+    resolved = enrich_postings(enriched.select("company"), inputs)[1]
     cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills, within=ctx.within)
     keys = ["job_id", *ctx.within]
     filled = cascade.postings.select(
