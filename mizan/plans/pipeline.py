@@ -141,9 +141,12 @@ def surviving_postings(inputs: Inputs, as_of: Column, within: list[str]) -> Data
     )
 
 
-def enrich_postings(postings: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Employer profile columns joined onto postings; also the resolved names."""
-    names = postings.select(trim_or_empty(F.col("company")).alias("company")).distinct()
+def enrich_postings(postings: DataFrame, inputs: Inputs, named: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Employer profile columns joined onto postings; also the resolved names.
+
+    Names are taken from `named` if given, which must hold every company of the postings.
+    """
+    names = (postings if named is None else named).select(trim_or_empty(F.col("company")).alias("company")).distinct()
     resolved = enrich.enrich_companies(names, inputs.cache, inputs.profiles, inputs.registry, inputs.rules)
     joined = postings.join(resolved, "company", "left")
     return joined, resolved
@@ -166,7 +169,9 @@ def transform_batch(
     columns; write_clean_outputs drops them.
     """
     classified = surviving_postings(inputs, ctx.as_of_column(), ctx.within)
-    enriched = enrich_postings(classified, inputs)[0].checkpoint(eager=True)
+    # Names of all landings are read on their own; those of the surviving postings would need a second de-duplication.
+    landed = conform.flat_shape(inputs.flat).select("company").unionByName(conform.nested_shape(inputs.nested).select("company"))
+    enriched = enrich_postings(classified, inputs, landed)[0].checkpoint(eager=True)
     # From the stored postings, so that saving the names does not read and classify all landings again.
     resolved = enrich_postings(enriched.select("company"), inputs)[1]
     cascade = salary.peer_median_cascade(enriched, inputs.benchmarks, count_fills=count_fills, within=ctx.within)
