@@ -91,6 +91,16 @@ def test_rows_with_equal_features_are_merged_with_their_weight(spark, sf001):
     assert model.weighted_rows(train).count() == train.count()
 
 
+def test_tasks_of_a_tree_follow_its_rows_not_the_cores(spark, sf001, monkeypatch):
+    train = model.training_rows(read_table(spark, sf001, "jobs")).withColumn("_fold", model.fold_column(F.col("job_id")))
+    train = train.repartition(6).cache()
+    assert model.weighted_rows(train).rdd.getNumPartitions() == 1
+    assert model.weighted_rows(train, single_rows=100).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 100)
+    merged = model.weighted_rows(train, single_rows=100)
+    assert merged.rdd.getNumPartitions() >= merged.count() / 100 > 1
+
+
 def test_error_is_that_of_single_rows_after_merging(spark, sf001, monkeypatch):
     train = model.training_rows(read_table(spark, sf001, "jobs"))
     params = model.ModelParams(trees=10)
