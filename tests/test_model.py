@@ -91,6 +91,19 @@ def test_rows_with_equal_features_are_merged_with_their_weight(spark, sf001):
     assert model.weighted_rows(train).count() == train.count()
 
 
+def test_a_fit_merges_rows_with_equal_features_across_folds(spark, sf001):
+    train = model.training_rows(read_table(spark, sf001, "jobs")).withColumn("_fold", model.fold_column(F.col("job_id")))
+    copies = train.crossJoin(spark.range(40)).withColumn("_fold", F.pmod(F.col("id"), F.lit(5)).cast("int"))
+    rows = model.weighted_rows(copies, single_rows=100).cache()
+    names = [f"f_{c}" for c in model.CATEGORY_FEATURES + model.NUMERIC_FEATURES]
+    sums = lambda r: tuple(r.agg(F.sum("weight"), F.round(F.sum(F.col("weight") * F.col("salary_aed_monthly")))).first())
+    for fold, kept in ((None, rows), (2, rows.filter("_fold <> 2"))):
+        merged = model.fit_rows(rows, single_rows=100)(fold)
+        assert merged.count() == kept.select(*names).distinct().count() < kept.count()
+        assert sums(merged) == sums(kept)
+        assert model.fit_rows(rows)(fold).count() == kept.count()
+
+
 def test_tasks_of_a_tree_follow_its_rows_not_the_cores(spark, sf001, monkeypatch):
     train = model.training_rows(read_table(spark, sf001, "jobs")).withColumn("_fold", model.fold_column(F.col("job_id")))
     train = train.repartition(6).cache()
