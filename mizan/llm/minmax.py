@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mizan.llm.joins import small_side
 from mizan.llm.words import mixed, word_hashes
 from mizan.operators.graph import connected_components
-from mizan.session import checkpoint_dir
+from mizan.session import checkpoint_dir, free_unused_files
 
 BANDS = 64
 BAND_VALUES = 7
@@ -203,12 +203,17 @@ def link_sets(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     `members` holds (bucket, node, group), each node its own group at first;
     `texts` holds (node, text) for these nodes.
     """
+    spark = members.sparkSession
     led = _confirmed(_leader_pairs(members, 1), texts, percent).checkpoint()
     members = _unsettled(_regrouped(members, _followed(led)))
+    free_unused_files(spark)
     met = _confirmed(_leader_pairs(members, LEADERS), texts, percent).checkpoint()
+    free_unused_files(spark)
     members = _unsettled(_regrouped(members, connected_components(met, "a_group", "b_group")))
+    free_unused_files(spark)
     links = [led, met]
     links.append(_compared_blocks(_blocks(members, texts), texts, percent).checkpoint())
+    free_unused_files(spark)
     return connected_components(reduce(DataFrame.unionByName, links), "a_group", "b_group")
 
 
@@ -234,6 +239,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     compared = sets.join(small_side(members.select("node").distinct().checkpoint()), "node").select("row", "node").checkpoint()
     text_of = docs.select(F.xxhash64(F.col(text_col), F.col(id_col).cast("long")).alias("row"), F.col(text_col).alias("text"))
     texts = text_of.join(small_side(compared), "row").select("node", "text").checkpoint()
+    free_unused_files(docs.sparkSession)
     groups = link_sets(members, texts, percent).select(F.col("vertex").alias("node"), F.col("component").alias("group"))
     grouped = sets.select("node", "first_id").join(groups, "node", "left").select(
         "node", "first_id", F.coalesce("group", "node").alias("group")
