@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,38 +32,43 @@ _HELD_CELLS = 4_000_000
 _FOLD = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
 
-def terms_of(text: str) -> list[bytes]:
-    """The terms of a text as UTF-8 bytes, in order."""
-    return text.encode("utf-8", "replace").translate(_FOLD).split()
+def terms_of(text: str | bytes) -> list[bytes]:
+    """The terms of a text (a string or its UTF-8 bytes) as UTF-8 bytes, in order."""
+    data = text.encode("utf-8", "replace") if isinstance(text, str) else text
+    return data.translate(_FOLD).split()
 
 
 def _counted(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences of each term in each source, and documents with it."""
 
-    def rows(counts: dict, documents: dict) -> pd.DataFrame:
-        found = [(*group, t, n) for group, terms in counts.items() for t, n in terms.items()]
-        columns = {c: [r[i] for r in found] for i, c in enumerate(("lang", "source", "term", "n"))}
-        columns["docs"] = [documents[lang, source][t] for lang, source, t, _ in found]
-        return pd.DataFrame(columns | {"term": [t.decode() for t in columns["term"]]})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Terms stay UTF-8 bytes on their way from Arrow and back, so no text is decoded.
+    def rows(counts: dict, documents: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            columns = {
+                "lang": pa.repeat(lang, len(terms)), "source": pa.repeat(source, len(terms)),
+                "term": pa.array(terms.keys(), pa.binary()).cast(pa.string()), "n": pa.array(terms.values(), pa.int64()),
+                "docs": pa.array(map(documents[lang, source].__getitem__, terms), pa.int64()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, documents, held = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
-            for group in zip(batch["lang"], batch["source"], batch["text"]):
-                terms, known = terms_of(group[2]), documents[group[:2]]
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for *group, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
+                terms, known = terms_of(text), documents[tuple(group)]
                 held -= len(known)
-                counts[group[:2]].update(terms)
+                counts[tuple(group)].update(terms)
                 known.update(set(terms))
                 held += len(known)
                 if held > _HELD_TERMS:
-                    yield rows(counts, documents)
+                    yield from rows(counts, documents)
                     counts.clear()
                     documents.clear()
                     held = 0
-        if held:
-            yield rows(counts, documents)
+        yield from rows(counts, documents)
 
-    partial = docs.mapInPandas(count, "lang string, source string, term string, n long, docs long")
+    partial = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
     return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 

@@ -42,5 +42,10 @@ def test_terms_are_letters_and_what_is_beyond_ascii():
     assert [t.decode() for t in terms_of("Ab1cÉ_Ü- é\x7fz")] == ["ab", "cÉ", "Ü", " é", "z"]
 
 
+def test_terms_of_bytes_need_no_decoding():
+    text = "Ab1cÉ_Ü x"
+    assert terms_of(text.encode()) == terms_of(text)
+
+
 def test_empty_table(spark):
     assert audit_sources(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
