@@ -122,6 +122,24 @@ def test_error_is_that_of_single_rows_after_merging(spark, sf001, monkeypatch):
     assert abs(model.cross_validated_mae(train, params) / single - 1) < 0.1
 
 
+def test_rows_with_equal_features_go_through_the_trees_once(spark, sf001):
+    jobs = read_table(spark, sf001, "jobs")
+    fitted, _ = model.fit_with_cv(model.training_rows(jobs), model.ModelParams(trees=3), error=False)
+    seen = []
+
+    class Counted:
+        def transform(self, rows):
+            seen.append(rows.count())
+            return fitted.transform(rows)
+
+    copies = jobs.crossJoin(spark.range(20)).withColumn("job_id", F.concat_ws("-", "job_id", "id"))
+    targets = model.model_features(model.row_roles(copies, override=True)).filter("role = 'target'")
+    expected = fitted.transform(targets).select("job_id", model.clipped_prediction(F.col("prediction")))
+    got = model.predict_targets(Counted(), copies, override=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert 0 < seen[0] <= targets.count() / 20
+
+
 def test_importances_rank_seven_features(spark, sf001, trained):
     rows = salaries.feature_importances_job(spark, sf001).collect()
     assert sorted(r["feature"] for r in rows) == sorted(model.FEATURE_NAMES)
