@@ -140,6 +140,22 @@ def test_rows_with_equal_features_go_through_the_trees_once(spark, sf001):
     assert 0 < seen[0] <= targets.count() / 20
 
 
+def test_fold_errors_use_one_prediction_for_rows_with_equal_features(spark, sf001, monkeypatch):
+    train = model.training_rows(read_table(spark, sf001, "jobs"))
+    copies = train.crossJoin(spark.range(20)).withColumn("job_id", F.concat_ws("-", "job_id", "id"))
+    predict, sizes = model.with_predictions, []
+
+    def counted(fitted, rows):
+        predicted = predict(fitted, rows)
+        sizes.append((rows.count(), predicted.count()))
+        return predicted
+
+    monkeypatch.setattr(model, "with_predictions", counted)
+    assert model.cross_validated_mae(copies, model.ModelParams(trees=2)) > 0
+    assert len(sizes) == model.FOLDS and all(held == predicted for held, predicted in sizes)
+    assert sum(held for held, _ in sizes) == copies.count()
+
+
 def test_importances_rank_seven_features(spark, sf001, trained):
     rows = salaries.feature_importances_job(spark, sf001).collect()
     assert sorted(r["feature"] for r in rows) == sorted(model.FEATURE_NAMES)
