@@ -156,6 +156,14 @@ def test_fold_errors_use_one_prediction_for_rows_with_equal_features(spark, sf00
     assert sum(held for held, _ in sizes) == copies.count()
 
 
+def test_the_stage_keeps_no_copy_of_the_postings_in_memory(spark, sf001):
+    jobs = read_table(spark, sf001, "jobs").limit(20)
+    _, summary = salaries.model_stage(jobs)
+    assert summary["mode"] == "skipped"
+    level = model.row_roles(jobs).storageLevel
+    assert not level.useMemory and not level.useDisk
+
+
 def test_importances_rank_seven_features(spark, sf001, trained):
     rows = salaries.feature_importances_job(spark, sf001).collect()
     assert sorted(r["feature"] for r in rows) == sorted(model.FEATURE_NAMES)
